@@ -7,17 +7,25 @@ repeats, and rows that break staging rules.
 
 from __future__ import annotations
 
+import sys
+
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from ordermart.functions import exact_sum
 from ordermart.operators.enrich import ORDER_STATUSES
 from ordermart.sources.raw import NATURAL_KEYS, RAW_COLUMNS
 
+# Functions of this module run inside Python tasks; ship them by value so executors
+# need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _long(row: DataFrame, pairs: list[tuple[str, str]], name_col: str, value_col: str) -> DataFrame:
     """One row per (label, column of a one-row aggregate)."""
@@ -124,7 +132,7 @@ def payment_reconciliation(raw_items: DataFrame, raw_payments: DataFrame,
     )
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def normal_city(city: pd.Series) -> pd.Series:
     """Accents removed (canonical decomposition, combining marks dropped), lower-cased,
     trimmed, inner white space collapsed to one space."""

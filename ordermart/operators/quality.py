@@ -209,3 +209,28 @@ def run_checks(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def row_count_report(tables: Mapping[str, DataFrame], floors: Mapping[str, tuple[int, bool]]) -> DataFrame:
+    """Row floors per table: ``table_name, row_count, minimum, inclusive, failures,
+    passed``; a count below the floor (or equal to it when exclusive) fails."""
+    parts = []
+    for name, (minimum, inclusive) in floors.items():
+        n = F.count(F.lit(1))
+        parts.append(
+            tables[name].agg(n.alias("row_count")).select(
+                F.lit(name).alias("table_name"),
+                "row_count",
+                F.lit(minimum).cast("bigint").alias("minimum"),
+                F.lit(inclusive).alias("inclusive"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    ok = F.when(
+        F.col("inclusive"), F.col("row_count") >= F.col("minimum")
+    ).otherwise(F.col("row_count") > F.col("minimum"))
+    return out.withColumn("failures", F.when(ok, 0).otherwise(1).cast("bigint")).withColumn(
+        "passed", F.col("failures") == 0
+    )

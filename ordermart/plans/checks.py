@@ -108,3 +108,10 @@ def test_checks(
 def full_suite(**floors) -> list[Check]:
     """All 76 checks."""
     return declared_checks() + test_checks(**floors)
+
+# Accepted-value checks on the raw tables: (table, column, values).
+ACCEPTED_VALUES_CHECKS = (
+    ("raw_orders", "order_status", ORDER_STATUSES),
+    ("raw_order_payments", "payment_type", PAYMENT_TYPES),
+    ("raw_order_reviews", "review_score", REVIEW_SCORES),
+)

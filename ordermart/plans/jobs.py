@@ -6,10 +6,32 @@ tables as ``<table>.parquet``, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
 
-from ordermart.operators import enrich, reports
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ordermart.operators import (
+    analytics,
+    approx,
+    enrich,
+    graph,
+    integrity,
+    models,
+    quality,
+    reports,
+)
+from ordermart.operators.quality import Check
+from ordermart.plans import refresh
+from ordermart.plans.checks import (
+    ACCEPTED_VALUES_CHECKS,
+    RAW_ROW_FLOORS,
+    REQUIRED_PAYMENT_TYPES,
+)
 from ordermart.plans.warehouse import Warehouse
+from ordermart.session import work_dir
+from ordermart.sources import catalog
+from ordermart.sources.raw import FIRST_COLUMN, RAW_COLUMNS, RAW_TABLES, read_raw
 
 
 def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
@@ -162,3 +184,287 @@ def days_late_distribution_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def monthly_revenue_growth_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.monthly_revenue_growth(_wh(spark, raw_dir).monthly_revenue)
+
+
+
+# analytics
+def customer_rfm_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return analytics.customer_rfm(
+        wh.raw["raw_orders"], wh.raw["raw_customers"], wh.raw["raw_order_items"]
+    )
+
+
+def cohort_retention_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return analytics.cohort_retention(wh.raw["raw_orders"], wh.raw["raw_customers"])
+
+
+def new_vs_returning_customers_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return analytics.new_vs_returning_customers(wh.raw["raw_orders"], wh.raw["raw_customers"])
+
+
+def seller_monthly_revenue_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return analytics.seller_monthly_revenue(wh.raw["raw_order_items"], wh.raw["raw_orders"])
+
+
+def category_monthly_revenue_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return analytics.category_monthly_revenue(
+        wh.raw["raw_order_items"], wh.raw["raw_orders"], wh.raw["raw_products"],
+        wh.raw["raw_product_category_translation"],
+    )
+
+
+def state_delivery_performance_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.state_delivery_performance(_wh(spark, raw_dir).enriched)
+
+
+def seller_customer_state_flows_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return analytics.seller_customer_state_flows(wh.financials, wh.enriched)
+
+
+def seller_rank_by_state_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.seller_rank_by_state(_wh(spark, raw_dir).seller_performance)
+
+
+def top_products_per_category_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.top_products_per_category(_wh(spark, raw_dir).financials)
+
+
+def review_score_by_delay_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.review_score_by_delay(_wh(spark, raw_dir).order_performance)
+
+
+def shipping_limit_compliance_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return analytics.shipping_limit_compliance(wh.raw["raw_order_items"], wh.raw["raw_orders"])
+
+
+def order_weekday_hour_counts_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.order_weekday_hour_counts(read_raw(spark, raw_dir, "raw_orders"))
+
+
+def basket_size_distribution_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.basket_size_distribution(read_raw(spark, raw_dir, "raw_order_items"))
+
+
+def product_pair_cooccurrence_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.product_pair_cooccurrence(read_raw(spark, raw_dir, "raw_order_items"))
+
+
+def approval_lag_by_payment_type_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return analytics.approval_lag_by_payment_type(
+        wh.raw["raw_orders"], wh.raw["raw_order_payments"]
+    )
+
+
+def review_response_time_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.review_response_time(read_raw(spark, raw_dir, "raw_order_reviews"))
+
+
+def freight_by_weight_band_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return analytics.freight_by_weight_band(wh.raw["raw_order_items"], wh.raw["raw_products"])
+
+
+def review_comment_terms_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.review_comment_terms(read_raw(spark, raw_dir, "raw_order_reviews"))
+
+
+def review_linked_order_groups_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    work_dir(spark)
+    return graph.review_linked_order_groups(_wh(spark, raw_dir).reviews)
+
+
+# approximate aggregates
+def approx_unique_customers_by_month_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return approx.approx_unique_customers_by_month(wh.raw["raw_orders"], wh.raw["raw_customers"])
+
+
+def approx_delivery_days_quantiles_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approx.approx_delivery_days_quantiles(_wh(spark, raw_dir).enriched)
+
+
+def approx_top_products_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approx.approx_top_products(read_raw(spark, raw_dir, "raw_order_items"))
+
+
+def approx_seller_revenue_quantiles_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approx.approx_seller_revenue_quantiles(read_raw(spark, raw_dir, "raw_order_items"))
+
+
+# models
+def _item_features(wh: Warehouse) -> DataFrame:
+    return models.order_item_features(wh.items, wh.products, wh.sellers)
+
+
+def late_delivery_model_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return models.late_delivery_model(wh.order_performance, _item_features(wh))
+
+
+def low_review_model_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return models.low_review_model(wh.order_performance, _item_features(wh))
+
+
+def seller_segments_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    profiles = models.seller_profiles(
+        wh.items, enrich.delivery_kpis(wh.orders), wh.review_scores, wh.sellers
+    )
+    return models.seller_segments(profiles)
+
+
+# integrity
+def referential_integrity_report_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return integrity.referential_integrity_report(_wh(spark, raw_dir).raw)
+
+
+def order_timeline_anomalies_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return integrity.order_timeline_anomalies(read_raw(spark, raw_dir, "raw_orders"))
+
+
+def payment_reconciliation_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return integrity.payment_reconciliation(wh.raw["raw_order_items"], wh.raw["raw_order_payments"])
+
+
+def city_spelling_variants_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return integrity.city_spelling_variants(wh.raw["raw_customers"], wh.raw["raw_sellers"])
+
+
+def raw_duplicate_report_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return integrity.raw_duplicate_report(_wh(spark, raw_dir).raw)
+
+
+def _job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """A folder on shared storage for one job over one source folder."""
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    return f"{work_dir(spark)}/jobs/{job}/{tag}"
+
+
+def validate_and_quarantine_raw_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return catalog.quarantine_raw(
+        spark, _wh(spark, raw_dir).raw, _job_dir(spark, "quarantine", raw_dir)
+    )
+
+
+# quality checks on the raw tables and marts
+def _raw_checks(spark: SparkSession, raw_dir: str, kind: str, columns) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    parts = []
+    for table in RAW_TABLES:
+        checks = [Check(table, c, kind) for c in columns(table)]
+        if kind == "unique":
+            parts += [quality.unique_check(wh.raw[table], ch) for ch in checks]
+        else:
+            parts.append(quality.row_level_checks(wh.raw[table], checks))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def check_not_null_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _raw_checks(spark, raw_dir, "not_null", lambda t: RAW_COLUMNS[t])
+
+
+def check_unique_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _raw_checks(spark, raw_dir, "unique", lambda t: [FIRST_COLUMN[t]])
+
+
+def check_no_duplicates_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _raw_checks(spark, raw_dir, "no_duplicates", lambda t: [FIRST_COLUMN[t]])
+
+
+def check_accepted_values_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    parts = [
+        quality.row_level_checks(wh.raw[table], [Check(table, col, "accepted_values", values)])
+        for table, col, values in ACCEPTED_VALUES_CHECKS
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def check_row_count_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.row_count_report(_wh(spark, raw_dir).raw, RAW_ROW_FLOORS)
+
+
+def check_positive_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return (
+        quality.row_level_checks(
+            wh.raw["raw_order_items"], [Check("raw_order_items", "price", "positive")]
+        )
+        .unionByName(
+            quality.row_level_checks(
+                wh.seller_performance,
+                [Check("seller_performance", "total_revenue", "positive")],
+            )
+        )
+        .unionByName(
+            quality.row_level_checks(
+                wh.monthly_revenue, [Check("monthly_revenue", "total_revenue", "positive")]
+            )
+        )
+    )
+
+
+def check_required_values_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.required_values_present(
+        _wh(spark, raw_dir).payment_analysis, "payment_type", REQUIRED_PAYMENT_TYPES
+    )
+
+
+def check_sorted_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.sorted_check(
+        _wh(spark, raw_dir).monthly_revenue, Check("monthly_revenue", "order_month", "sorted")
+    )
+
+
+def check_tables_exist_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    catalog.register_raw_tables(spark, raw_dir, "raw")
+    return quality.tables_present(spark, "raw", RAW_TABLES)
+
+
+def run_checks_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """All 76 checks over freshly computed layers (nothing stored but catalog entries
+    of the raw tables, which the table-existence check reads)."""
+    catalog.register_raw_tables(spark, raw_dir, "raw")
+    wh = _wh(spark, raw_dir)
+    return refresh.run_suite(spark, wh, wh.marts())
+
+
+# catalog and storage
+def raw_row_counts_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return catalog.row_counts(_wh(spark, raw_dir).raw)
+
+
+def publish_views_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return catalog.publish_views(spark, _wh(spark, raw_dir).staged_views())
+
+
+def write_marts_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return catalog.write_tables(spark, _wh(spark, raw_dir).marts(), "marts")
+
+
+def partitioned_order_mart_write_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return catalog.write_partitioned(
+        spark, _wh(spark, raw_dir).order_performance, "marts", "mart_order_performance",
+        "order_month",
+    )
+
+
+def full_refresh_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return refresh.full_refresh(spark, raw_dir)

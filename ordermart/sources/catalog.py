@@ -101,3 +101,107 @@ def write_partitioned(
 def read_stored(spark: SparkSession, schema: str, table: str, columns: Sequence[str]) -> DataFrame:
     """A stored table with its columns in the given order."""
     return spark.table(f"{schema}.{table}").select(*columns)
+
+
+def upsert_by_key(
+    spark: SparkSession,
+    drop: DataFrame,
+    schema: str,
+    table: str,
+    key: str,
+    partition_col: str | None = None,
+    version_cols: Sequence[str] = (),
+) -> DataFrame:
+    """Merges a drop of rows into a stored table by key: changed rows replace the
+    stored row, new keys are inserted, other stored rows stay.
+
+    Within a drop, exact repeats count once and a key with several rows keeps the one
+    with the greatest ``version_cols`` (then the greatest row), so the result does not
+    depend on row order. With ``partition_col`` only partitions touched by the drop are
+    rewritten (dynamic partition overwrite). The merged rows are checkpointed before
+    the write, so the table is never read while it is being replaced.
+    Returns one row: ``inserted, updated, unchanged, rows_in_touched_partitions``.
+    """
+    ensure_schema(spark, schema)
+    full = f"{schema}.{table}"
+    cols = drop.columns
+    order = F.struct(*[F.col(c) for c in version_cols], *[F.col(c) for c in cols])
+    incoming = (
+        drop.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_row"))
+        .select("_row.*")
+    )
+    if not spark.catalog.tableExists(full):
+        writer = incoming.write.mode("overwrite").format("parquet")
+        if partition_col:
+            writer = writer.partitionBy(partition_col)
+        writer.saveAsTable(full)
+        stored = spark.table(full)
+        return stored.agg(
+            F.count(F.lit(1)).alias("inserted"),
+            F.lit(0).cast("bigint").alias("updated"),
+            F.lit(0).cast("bigint").alias("unchanged"),
+            F.count(F.lit(1)).alias("rows_in_touched_partitions"),
+        )
+    existing = spark.table(full)
+    old = existing.select(key, F.struct(*[F.col(c) for c in cols]).alias("_old"))
+    compared = incoming.join(old, key, "left").withColumn(
+        "_new", F.struct(*[F.col(c) for c in cols])
+    )
+    summary = compared.agg(
+        F.count_if(F.col("_old").isNull()).alias("inserted"),
+        F.count_if(F.col("_old").isNotNull() & (F.col("_old") != F.col("_new"))).alias("updated"),
+        F.count_if(F.col("_old").isNotNull() & (F.col("_old") == F.col("_new"))).alias("unchanged"),
+    ).checkpoint(eager=True)
+    keys = incoming.select(key)
+    if partition_col:
+        touched = incoming.select(partition_col).unionByName(
+            existing.join(keys, key, "left_semi").select(partition_col)
+        ).distinct()
+        base = existing.join(touched, partition_col, "left_semi")
+    else:
+        base = existing
+    merged = (
+        base.join(keys, key, "left_anti")
+        .select(*cols)
+        .unionByName(incoming.select(*cols))
+        .select(*existing.columns)
+        .checkpoint(eager=True)
+    )
+    if partition_col:
+        mode_key = "spark.sql.sources.partitionOverwriteMode"
+        previous = spark.conf.get(mode_key)
+        spark.conf.set(mode_key, "dynamic")
+        try:
+            merged.write.insertInto(full, overwrite=True)
+        finally:
+            spark.conf.set(mode_key, previous)
+    else:
+        merged.write.mode("overwrite").format("parquet").saveAsTable(full)
+    rows = merged.select(F.count(F.lit(1))).scalar()
+    return summary.select(
+        "inserted", "updated", "unchanged", rows.alias("rows_in_touched_partitions")
+    )
+
+
+def quarantine_raw(spark: SparkSession, raw: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
+    """Splits each raw table into clean and quarantined rows and counts rule breaches.
+
+    Each table is written once, partitioned by ``quarantined``: clean rows under
+    ``quarantined=false``, rows breaking any staging rule under ``quarantined=true``
+    with every broken rule in ``reasons``. Counts are read back from what was stored,
+    so clean plus quarantined rows always equal the raw rows.
+    """
+    from ordermart.operators.integrity import rule_breach_counts, tag_rule_breaches
+
+    parts = []
+    for table, df in raw.items():
+        path = f"{out_dir.rstrip('/')}/{table}"
+        tagged = tag_rule_breaches(df, table).withColumn("quarantined", F.size("reasons") > 0)
+        tagged.write.mode("overwrite").partitionBy("quarantined").parquet(path)
+        parts.append(rule_breach_counts(spark.read.parquet(path), table))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

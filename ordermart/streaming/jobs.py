@@ -11,12 +11,16 @@ state store; no row is dropped for arriving late. ``trigger`` defaults to
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.functions import exact_sum, round_half_up
 from ordermart.operators.analytics import distinct_orders
+from ordermart.session import work_dir
+from ordermart.sources.raw import raw_path, read_raw
 
 DEFAULT_TRIGGER = {"availableNow": True}
 # Files read per micro-batch: bounds each batch's size on a large backlog.
@@ -239,3 +243,46 @@ def hourly_revenue(
             round_half_up(exact_sum("price"), 2).alias("revenue"),
         )
     )
+
+
+def _stream_dir(spark: SparkSession, job: str, source: str) -> str:
+    """Progress and sink folder of one streaming job over one source folder, on the
+    session's shared work folder; a rerun resumes from it."""
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    return f"{work_dir(spark)}/streams/{job}/{tag}"
+
+
+def stream_daily_order_intake_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return daily_order_intake(
+        spark, raw_path(raw_dir, "raw_orders"), _stream_dir(spark, "daily_order_intake", raw_dir)
+    )
+
+
+def stream_dedupe_orders_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return dedupe_orders(
+        spark, raw_path(raw_dir, "raw_orders"), _stream_dir(spark, "dedupe_orders", raw_dir)
+    )
+
+
+def stream_seller_revenue_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return seller_revenue(
+        spark, raw_path(raw_dir, "raw_order_items"), _stream_dir(spark, "seller_revenue", raw_dir)
+    )
+
+
+def stream_review_alerts_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return review_alerts(
+        spark,
+        raw_path(raw_dir, "raw_order_reviews"),
+        read_raw(spark, raw_dir, "raw_orders"),
+        _stream_dir(spark, "review_alerts", raw_dir),
+    )
+
+
+def stream_hourly_revenue_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return hourly_revenue(
+        spark,
+        raw_path(raw_dir, "raw_order_items"),
+        raw_path(raw_dir, "raw_orders"),
+        _stream_dir(spark, "hourly_revenue", raw_dir),
+    )
