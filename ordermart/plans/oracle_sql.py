@@ -68,3 +68,218 @@ GROUP BY e.order_month
 HAVING COALESCE(SUM(r.rev_cents), 0) > 0
 ORDER BY e.order_month
 """
+
+
+_STAGED = """
+stg_orders AS (
+    SELECT order_id, customer_id, order_status,
+           order_purchase_timestamp AS purchased,
+           order_approved_at AS approved,
+           order_delivered_customer_date AS delivered,
+           order_estimated_delivery_date AS estimate
+    FROM raw_orders WHERE order_id IS NOT NULL
+), stg_customers AS (
+    SELECT * FROM raw_customers WHERE customer_id IS NOT NULL
+), stg_items AS (
+    SELECT * FROM raw_order_items WHERE order_id IS NOT NULL
+), stg_payments AS (
+    SELECT * FROM raw_order_payments WHERE order_id IS NOT NULL
+), stg_reviews AS (
+    SELECT * FROM raw_order_reviews WHERE review_id IS NOT NULL AND order_id IS NOT NULL
+), stg_products AS (
+    SELECT * FROM raw_products WHERE product_id IS NOT NULL
+), stg_categories AS (
+    SELECT * FROM raw_product_category_translation
+    WHERE product_category_name IS NOT NULL AND product_category_name_english IS NOT NULL
+), stg_sellers AS (
+    SELECT * FROM raw_sellers WHERE seller_id IS NOT NULL
+)"""
+
+_ENRICHED = f"""{_STAGED},
+scores AS (
+    SELECT order_id,
+           {_round_ratio('SUM(review_score)', 'COUNT(review_score)', 2)} AS avg_review_score
+    FROM stg_reviews GROUP BY order_id
+), enriched AS (
+    SELECT o.order_id, c.customer_unique_id, c.customer_state, o.order_status, o.purchased,
+           CAST(date_trunc('month', o.purchased) AS DATE) AS order_month,
+           date_diff('day', CAST(o.purchased AS DATE), CAST(o.delivered AS DATE))
+               AS actual_delivery_days,
+           date_diff('day', CAST(o.purchased AS DATE), CAST(o.estimate AS DATE))
+               AS estimated_delivery_days,
+           CASE WHEN o.delivered IS NULL OR o.estimate IS NULL THEN NULL
+                ELSE o.delivered <= o.estimate END AS is_on_time,
+           date_diff('day', CAST(o.estimate AS DATE), CAST(o.delivered AS DATE)) AS days_late,
+           s.avg_review_score
+    FROM stg_orders o
+    LEFT JOIN stg_customers c ON o.customer_id = c.customer_id
+    LEFT JOIN scores s ON o.order_id = s.order_id
+), financials AS (
+    SELECT i.order_id, i.order_item_id, i.product_id, i.seller_id, s.seller_state,
+           s.seller_city, p.product_category_name,
+           COALESCE(t.product_category_name_english, p.product_category_name)
+               AS product_category_english,
+           i.price, i.freight_value
+    FROM stg_items i
+    LEFT JOIN stg_products p ON i.product_id = p.product_id
+    LEFT JOIN stg_categories t ON p.product_category_name = t.product_category_name
+    LEFT JOIN stg_sellers s ON i.seller_id = s.seller_id
+)"""
+
+ORDER_PERFORMANCE_SQL = f"""
+WITH {_ENRICHED}
+SELECT order_id, customer_unique_id, customer_state, order_status, purchased AS order_purchase_at,
+       order_month, actual_delivery_days, estimated_delivery_days, is_on_time, days_late,
+       avg_review_score,
+       CASE WHEN order_status = 'delivered' AND is_on_time THEN 'On Time'
+            WHEN order_status = 'delivered' AND NOT is_on_time THEN 'Late'
+            WHEN order_status IN ('canceled', 'unavailable') THEN 'Cancelled'
+            WHEN order_status IN ('shipped', 'processing', 'invoiced', 'approved', 'created')
+                THEN 'In Progress'
+            ELSE 'Unknown' END AS delivery_status
+FROM enriched
+"""
+
+SELLER_PERFORMANCE_SQL = f"""
+WITH {_ENRICHED},
+seller_orders AS (
+    SELECT f.seller_id, f.seller_state, f.seller_city, f.order_id,
+           SUM({_cents('f.price')}) AS rev, SUM({_cents('f.freight_value')}) AS freight,
+           COUNT(f.order_item_id) AS items,
+           MAX(e.avg_review_score) AS score, BOOL_OR(e.is_on_time) AS on_time
+    FROM financials f LEFT JOIN enriched e ON f.order_id = e.order_id
+    GROUP BY f.seller_id, f.seller_state, f.seller_city, f.order_id
+)
+SELECT seller_id, seller_state, seller_city,
+       COUNT(DISTINCT order_id) AS total_orders,
+       CAST(SUM(items) AS BIGINT) AS total_items_sold,
+       SUM(rev) / 100.0 AS total_revenue,
+       {_round_ratio('SUM(rev)', '100 * COUNT(rev)', 2)} AS avg_order_revenue,
+       SUM(freight) / 100.0 AS total_freight,
+       {_round_ratio(_cents('SUM(score)'), '100 * COUNT(score)', 2)} AS avg_review_score,
+       {_round_ratio('100 * COUNT(*) FILTER (WHERE on_time)', 'COUNT(on_time)', 2)}
+           AS on_time_delivery_pct
+FROM seller_orders
+GROUP BY seller_id, seller_state, seller_city
+"""
+
+CATEGORY_PERFORMANCE_SQL = f"""
+WITH {_ENRICHED}
+SELECT product_category_english AS category,
+       COUNT(DISTINCT order_id) AS total_orders,
+       COUNT(DISTINCT product_id) AS unique_products,
+       COUNT(order_item_id) AS total_items_sold,
+       SUM({_cents('price')}) / 100.0 AS total_revenue,
+       {_round_ratio(f"SUM({_cents('price')})", '100 * COUNT(price)', 2)} AS avg_item_price,
+       SUM({_cents('freight_value')}) / 100.0 AS total_freight,
+       {_round_ratio(f"SUM({_cents('freight_value')})", '100 * COUNT(freight_value)', 2)}
+           AS avg_freight,
+       {_round_ratio(f"100 * SUM({_cents('freight_value')})", f"SUM({_cents('price')})", 2)}
+           AS freight_to_revenue_pct
+FROM financials
+WHERE product_category_english IS NOT NULL
+GROUP BY product_category_english
+ORDER BY total_revenue DESC, category
+"""
+
+PAYMENT_ANALYSIS_SQL = f"""
+WITH {_STAGED}
+SELECT payment_type, payment_installments,
+       COUNT(DISTINCT order_id) AS order_count,
+       SUM({_cents('payment_value')}) / 100.0 AS total_value,
+       {_round_ratio(f"SUM({_cents('payment_value')})", '100 * COUNT(payment_value)', 2)}
+           AS avg_value
+FROM stg_payments
+GROUP BY payment_type, payment_installments
+ORDER BY payment_type NULLS LAST, payment_installments NULLS LAST
+"""
+
+ORDER_PAYMENT_TOTALS_SQL = f"""
+WITH {_STAGED}
+SELECT order_id, SUM({_cents('payment_value')}) / 100.0 AS total_payment_value,
+       MAX(payment_installments) AS max_installments,
+       COUNT(DISTINCT payment_type) AS payment_types_count
+FROM stg_payments GROUP BY order_id
+"""
+
+CUSTOMER_RFM_SQL = f"""
+WITH orders AS (
+    SELECT DISTINCT * FROM raw_orders WHERE order_id IS NOT NULL
+), people AS (
+    SELECT DISTINCT customer_id, customer_unique_id FROM raw_customers
+), revenue AS (
+    SELECT order_id, SUM({_cents('price')}) AS rev
+    FROM (SELECT DISTINCT * FROM raw_order_items WHERE order_id IS NOT NULL)
+    GROUP BY order_id
+), latest AS (
+    SELECT MAX(order_purchase_timestamp) AS ts FROM raw_orders
+)
+SELECT p.customer_unique_id,
+       MAX(o.order_purchase_timestamp) AS last_purchase_at,
+       CAST(date_diff('day', CAST(MAX(o.order_purchase_timestamp) AS DATE),
+                      CAST((SELECT ts FROM latest) AS DATE)) AS INTEGER) AS recency_days,
+       COUNT(DISTINCT o.order_id) AS frequency,
+       COALESCE(SUM(r.rev), 0) / 100.0 AS monetary
+FROM orders o
+JOIN people p ON o.customer_id = p.customer_id
+LEFT JOIN revenue r ON o.order_id = r.order_id
+GROUP BY p.customer_unique_id
+"""
+
+COHORT_RETENTION_SQL = """
+WITH purchases AS (
+    SELECT DISTINCT p.customer_unique_id AS person,
+           CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS m
+    FROM (SELECT DISTINCT * FROM raw_orders WHERE order_id IS NOT NULL) o
+    JOIN (SELECT DISTINCT customer_id, customer_unique_id FROM raw_customers) p
+      ON o.customer_id = p.customer_id
+), firsts AS (
+    SELECT person, MIN(m) AS cohort_month FROM purchases GROUP BY person
+), sizes AS (
+    SELECT cohort_month, COUNT(*) AS cohort_size FROM firsts GROUP BY cohort_month
+)
+SELECT f.cohort_month,
+       CAST(date_diff('month', f.cohort_month, p.m) AS INTEGER) AS months_since,
+       s.cohort_size,
+       COUNT(*) AS active_customers,
+       ROUND(CAST(100 * COUNT(*) AS DECIMAL(38, 6)) / s.cohort_size, 2)::DOUBLE AS retention_pct
+FROM purchases p JOIN firsts f ON p.person = f.person
+JOIN sizes s ON f.cohort_month = s.cohort_month
+GROUP BY f.cohort_month, months_since, s.cohort_size
+"""
+
+REFERENTIAL_INTEGRITY_SQL = """
+WITH rel(relation, child_key) AS (
+    SELECT 'items_to_orders', order_id FROM raw_order_items
+    WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM raw_orders WHERE order_id IS NOT NULL)
+    UNION ALL
+    SELECT 'payments_to_orders', order_id FROM raw_order_payments
+    WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM raw_orders WHERE order_id IS NOT NULL)
+    UNION ALL
+    SELECT 'reviews_to_orders', order_id FROM raw_order_reviews
+    WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM raw_orders WHERE order_id IS NOT NULL)
+    UNION ALL
+    SELECT 'orders_to_customers', customer_id FROM raw_orders
+    WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM raw_customers WHERE customer_id IS NOT NULL)
+    UNION ALL
+    SELECT 'items_to_products', product_id FROM raw_order_items
+    WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM raw_products WHERE product_id IS NOT NULL)
+    UNION ALL
+    SELECT 'items_to_sellers', seller_id FROM raw_order_items
+    WHERE seller_id IS NOT NULL AND seller_id NOT IN (SELECT seller_id FROM raw_sellers WHERE seller_id IS NOT NULL)
+    UNION ALL
+    SELECT 'products_to_categories', product_category_name FROM raw_products
+    WHERE product_category_name IS NOT NULL AND product_category_name NOT IN
+        (SELECT product_category_name FROM raw_product_category_translation WHERE product_category_name IS NOT NULL)
+    UNION ALL
+    SELECT 'orders_without_items', order_id FROM raw_orders
+    WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM raw_order_items WHERE order_id IS NOT NULL)
+), names(relation) AS (
+    VALUES ('items_to_orders'), ('payments_to_orders'), ('reviews_to_orders'),
+           ('orders_to_customers'), ('items_to_products'), ('items_to_sellers'),
+           ('products_to_categories'), ('orders_without_items')
+)
+SELECT n.relation, COUNT(r.child_key) AS orphan_rows, COUNT(DISTINCT r.child_key) AS orphan_keys
+FROM names n LEFT JOIN rel r ON n.relation = r.relation
+GROUP BY n.relation
+"""
