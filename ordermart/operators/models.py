@@ -1,7 +1,8 @@
 """Predictive models and seller segmentation with Spark ML.
 
-Training and scoring run as distributed Spark ML stages (tree and k-means statistics
-are aggregated across partitions); features are built with DataFrame operations.
+Training and scoring run as distributed Spark ML stages (logistic-regression gradients
+and k-means statistics are aggregated across partitions); features are built with
+DataFrame operations.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions import exact_mean, pct, round_half_up
+from ordermart.session import work_dir
 
 # Orders purchased before this day train the models; later orders are scored.
 DEFAULT_CUTOFF = dt.datetime(2024, 7, 1)
@@ -61,9 +63,9 @@ def _classifier(label: str, numeric: list[str], categorical: list[str], seed: in
         outputCol="features",
         handleInvalid="keep",
     )
-    gbt = GBTClassifier(labelCol=label, featuresCol="features", maxIter=40, maxDepth=4,
-                        stepSize=0.1, seed=seed)
-    return Pipeline(stages=[*indexers, encoder, assembler, gbt])
+    logistic = LogisticRegression(labelCol=label, featuresCol="features", maxIter=100,
+                                  regParam=0.001, standardization=True)
+    return Pipeline(stages=[*indexers, encoder, assembler, logistic])
 
 
 def _fill_categories(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -79,7 +81,14 @@ def _train_and_score(
     cutoff: dt.datetime,
     seed: int,
 ) -> DataFrame:
-    data = _fill_categories(labelled, categorical).withColumn(label, F.col(label).cast("double"))
+    # The labelled rows feed several fitting passes and the scoring: materialise them
+    # once on shared storage instead of recomputing their joins for every pass.
+    work_dir(labelled.sparkSession)
+    data = (
+        _fill_categories(labelled, categorical)
+        .withColumn(label, F.col(label).cast("double"))
+        .checkpoint(eager=True)
+    )
     train = data.where(F.col("order_purchase_at") < F.lit(cutoff))
     score = data.where(F.col("order_purchase_at") >= F.lit(cutoff))
     model = _classifier(label, numeric, categorical, seed).fit(train)
@@ -113,13 +122,16 @@ def late_delivery_model(
     labelled = orders.join(item_features, "order_id", "left").withColumns(
         {
             "est_days": F.coalesce(F.col("estimated_delivery_days").cast("double"), F.lit(-1.0)),
+            "est_days_log": F.log1p(F.greatest(F.col("estimated_delivery_days"), F.lit(0))),
+            "est_days_sq": F.pow(F.coalesce(F.col("estimated_delivery_days"), F.lit(0)), 2),
             "month": F.month(ts).cast("double"),
             "weekday": F.weekday(ts).cast("double"),
             "hour": F.hour(ts).cast("double"),
         }
     ).fillna(0.0, subset=["n_items", "items_price", "items_freight", "items_weight",
                           "items_volume", "n_categories", "n_sellers"])
-    numeric = ["est_days", "month", "weekday", "hour", "n_items", "items_price",
+    numeric = ["est_days", "est_days_log", "est_days_sq", "month", "weekday", "hour",
+               "n_items", "items_price",
                "items_freight", "items_weight", "items_volume", "n_categories", "n_sellers"]
     categorical = ["customer_state", "seller_state", "main_category"]
     return _train_and_score(labelled, "late", numeric, categorical, "late_probability",
@@ -154,12 +166,15 @@ def low_review_model(
             "actual_days": F.coalesce(F.col("_actual").cast("double"), F.lit(-1.0)),
             "est_days": F.coalesce(F.col("_estimated").cast("double"), F.lit(-1.0)),
             "days_late": F.coalesce(F.col("_late").cast("double"), F.lit(0.0)),
+            "days_late_pos": F.greatest(F.coalesce(F.col("_late").cast("double"), F.lit(0.0)),
+                                        F.lit(0.0)),
+            "days_late_log": F.log1p(F.greatest(F.coalesce(F.col("_late"), F.lit(0)), F.lit(0))),
             "late_known": F.col("_late").isNotNull().cast("double"),
             "on_time": F.coalesce(F.col("_on_time").cast("double"), F.lit(-1.0)),
         }
     ).fillna(0.0, subset=["n_items", "items_price", "items_freight"])
-    numeric = ["actual_days", "est_days", "days_late", "late_known", "on_time", "n_items",
-               "items_price", "items_freight"]
+    numeric = ["actual_days", "est_days", "days_late", "days_late_pos", "days_late_log",
+               "late_known", "on_time", "n_items", "items_price", "items_freight"]
     categorical = ["order_status", "delivery_status", "customer_state", "seller_state",
                    "main_category"]
     return _train_and_score(labelled, "low", numeric, categorical, "low_probability",
