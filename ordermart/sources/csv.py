@@ -29,6 +29,28 @@ def _reader(spark: SparkSession):
     )
 
 
+def line_separator(spark: SparkSession, path: str) -> str:
+    """The record separator of a CSV drop, read from the end of its header line.
+
+    Spark must be told the separator: otherwise a quoted CR-LF inside a field of a
+    CR-LF file is rewritten to LF. Only the first bytes of one file are read.
+    """
+    from pyarrow import fs
+
+    files = sorted(spark.read.text(path).inputFiles())
+    if not files:
+        return "\n"
+    filesystem, file_path = fs.FileSystem.from_uri(files[0])
+    with filesystem.open_input_stream(file_path) as stream:
+        head = stream.read(1 << 16)
+    for i, byte in enumerate(head):
+        if byte == 0x0A:
+            return "\n"
+        if byte == 0x0D:
+            return "\r\n" if head[i + 1:i + 2] == b"\n" else "\r"
+    return "\n"
+
+
 def _strip_bom(df: DataFrame) -> DataFrame:
     first = df.columns[0] if df.columns else None
     if first and first.startswith("﻿"):
@@ -45,9 +67,10 @@ def read_raw_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFra
     A multi-line CSV is not splittable: each file is read by one task, so parallelism
     comes from the number of files.
     """
+    sep = line_separator(spark, path)
     if not infer:
-        return _strip_bom(_reader(spark).csv(path))
-    inferred = _reader(spark).option("inferSchema", True).csv(path).schema
+        return _strip_bom(_reader(spark).option("lineSep", sep).csv(path))
+    inferred = _reader(spark).option("lineSep", sep).option("inferSchema", True).csv(path).schema
     schema = StructType(
         [
             StructField(f.name, TimestampNTZType() if isinstance(f.dataType, TimestampType)
@@ -55,7 +78,7 @@ def read_raw_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFra
             for f in inferred
         ]
     )
-    return _strip_bom(_reader(spark).schema(schema).csv(path))
+    return _strip_bom(_reader(spark).option("lineSep", sep).schema(schema).csv(path))
 
 
 def load_raw(
