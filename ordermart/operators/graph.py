@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.session import work_dir
+
 MAX_ROUNDS = 200
 
 
@@ -38,6 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each round every node takes the smallest label among itself and its neighbours;
     the loop stops when no label changes. Rounds are bounded by the graph's diameter.
     """
+    work_dir(edges.sparkSession)
     labels = edges.select(F.col("src").alias("node")).distinct().withColumn(
         "component", F.col("node")
     )

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.session import work_dir
+
 
 def top_k_within(
     df: DataFrame,
@@ -59,6 +61,7 @@ def rank_within(
     them see the same partitioning and positions. ``order_cols`` must define a total
     order (end with a unique tie-break).
     """
+    work_dir(df.sparkSession)
     keys = [F.col(c) for c in group_cols]
     tagged = (
         df.orderBy(*[F.asc_nulls_first(c) for c in group_cols], *order_cols)

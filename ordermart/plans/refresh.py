@@ -18,6 +18,7 @@ from ordermart.operators import quality, reports
 from ordermart.plans.checks import full_suite
 from ordermart.plans.warehouse import Warehouse
 from ordermart.sources.catalog import register_raw_tables, write_tables
+from ordermart.sources.csv import load_raw
 from ordermart.sources.raw import RAW_TABLES
 
 MART_NAMES = (
@@ -62,14 +63,21 @@ def full_refresh(
     raw_dir: str,
     marts_schema: str = "marts",
     raw_schema: str = "raw",
+    manifest: Mapping[str, str] | None = None,
     **floors,
 ) -> DataFrame:
     """Rebuilds and stores the marts, runs the check suite, returns the run summary.
 
+    ``raw_dir`` holds the raw tables as Parquet datasets, which are registered in
+    the raw schema; with a ``manifest`` (file name -> table name) it holds a drop of
+    header CSV files instead, which is loaded into the raw schema first.
     Raises ``ChecksFailed`` after storing when any check fails. Running it again
     replaces the stored marts with the same rows.
     """
-    register_raw_tables(spark, raw_dir, raw_schema)
+    if manifest is None:
+        register_raw_tables(spark, raw_dir, raw_schema)
+    else:
+        load_raw(spark, raw_dir, manifest, raw_schema)
     wh = Warehouse({n: spark.table(f"{raw_schema}.{n}") for n in RAW_TABLES})
     # The enriched orders and item financials feed several marts: keep them for the
     # duration of the refresh instead of recomputing them for every stored mart.

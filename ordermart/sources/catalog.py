@@ -122,6 +122,7 @@ def upsert_by_key(
     the write, so the table is never read while it is being replaced.
     Returns one row: ``inserted, updated, unchanged, rows_in_touched_partitions``.
     """
+    work_dir(spark)
     ensure_schema(spark, schema)
     full = f"{schema}.{table}"
     cols = drop.columns
