@@ -213,6 +213,9 @@ def seller_segments(profiles: DataFrame, k: int = 4, seed: int = 3) -> DataFrame
     Missing rates (a seller without known outcomes or reviews) take the overall mean,
     so they do not pull a seller into its own segment. Volume is log-scaled.
     """
+    # k-means makes many passes over the profiles: materialise them once.
+    work_dir(profiles.sparkSession)
+    profiles = profiles.checkpoint(eager=True)
     means = profiles.agg(*[F.avg(c).alias(c) for c in SEGMENT_FEATURES])
     filled = profiles
     for c in SEGMENT_FEATURES:

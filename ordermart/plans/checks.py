@@ -1,5 +1,8 @@
 """The warehouse's check suite: 54 declared checks on models and 22 test checks.
 
+Checks name the results they read: the raw tables (``raw_*``), the staged tables
+(``stage_*``), ``orders_enriched``, ``item_financials`` and the five marts by their
+result names (``monthly_revenue`` ... ``payment_analysis``).
 Declared checks guard the staging, intermediate and mart models. Test checks guard the
 raw load and the marts; their row floors suit a full production drop and are
 parameters.
@@ -30,10 +33,10 @@ RAW_ROW_FLOORS = {
 }
 # Row floors of the marts: (minimum, inclusive).
 MART_ROW_FLOORS = {
-    "mart_order_performance": (90000, False),
-    "mart_seller_performance": (2500, False),
-    "mart_product_performance": (60, True),
-    "mart_monthly_revenue": (20, True),
+    "order_performance": (90000, False),
+    "seller_performance": (2500, False),
+    "category_performance": (60, True),
+    "monthly_revenue": (20, True),
 }
 
 
@@ -44,35 +47,35 @@ def _nn(table, *cols):
 def declared_checks() -> list[Check]:
     """The 54 checks declared on the models."""
     return [
-        *_nn("stg_orders", "order_id", "customer_id", "order_status", "order_purchase_at"),
-        Check("stg_orders", "order_id", "unique"),
-        Check("stg_orders", "order_status", "accepted_values", ORDER_STATUSES),
-        *_nn("stg_order_items", "order_id", "product_id", "seller_id", "price"),
-        *_nn("stg_order_payments", "order_id", "payment_type", "payment_value"),
-        Check("stg_order_payments", "payment_type", "accepted_values", PAYMENT_TYPES),
-        *_nn("stg_order_reviews", "review_id", "order_id", "review_score"),
-        Check("stg_order_reviews", "review_score", "accepted_values", REVIEW_SCORES),
-        *_nn("stg_customers", "customer_id", "customer_unique_id", "customer_state"),
-        Check("stg_customers", "customer_id", "unique"),
-        *_nn("stg_sellers", "seller_id", "seller_state"),
-        Check("stg_sellers", "seller_id", "unique"),
-        *_nn("stg_products", "product_id"),
-        Check("stg_products", "product_id", "unique"),
-        *_nn("stg_product_categories", "product_category_name", "product_category_name_english"),
-        Check("stg_product_categories", "product_category_name", "unique"),
-        *_nn("int_orders_enriched", "order_id", "customer_unique_id", "order_status"),
-        Check("int_orders_enriched", "order_id", "unique"),
-        *_nn("int_order_financials", "order_id", "order_item_id", "seller_id", "price"),
-        *_nn("mart_monthly_revenue", "order_month", "total_revenue"),
-        Check("mart_monthly_revenue", "order_month", "unique"),
-        *_nn("mart_order_performance", "order_id", "order_status", "delivery_status"),
-        Check("mart_order_performance", "order_id", "unique"),
-        Check("mart_order_performance", "delivery_status", "accepted_values", DELIVERY_STATUSES),
-        *_nn("mart_seller_performance", "seller_id", "total_revenue", "total_orders"),
-        Check("mart_seller_performance", "seller_id", "unique"),
-        *_nn("mart_product_performance", "category", "total_revenue"),
-        Check("mart_product_performance", "category", "unique"),
-        *_nn("mart_payment_analysis", "payment_type"),
+        *_nn("stage_orders", "order_id", "customer_id", "order_status", "order_purchase_at"),
+        Check("stage_orders", "order_id", "unique"),
+        Check("stage_orders", "order_status", "accepted_values", ORDER_STATUSES),
+        *_nn("stage_order_items", "order_id", "product_id", "seller_id", "price"),
+        *_nn("stage_payments", "order_id", "payment_type", "payment_value"),
+        Check("stage_payments", "payment_type", "accepted_values", PAYMENT_TYPES),
+        *_nn("stage_reviews", "review_id", "order_id", "review_score"),
+        Check("stage_reviews", "review_score", "accepted_values", REVIEW_SCORES),
+        *_nn("stage_customers", "customer_id", "customer_unique_id", "customer_state"),
+        Check("stage_customers", "customer_id", "unique"),
+        *_nn("stage_sellers", "seller_id", "seller_state"),
+        Check("stage_sellers", "seller_id", "unique"),
+        *_nn("stage_products", "product_id"),
+        Check("stage_products", "product_id", "unique"),
+        *_nn("stage_categories", "product_category_name", "product_category_name_english"),
+        Check("stage_categories", "product_category_name", "unique"),
+        *_nn("orders_enriched", "order_id", "customer_unique_id", "order_status"),
+        Check("orders_enriched", "order_id", "unique"),
+        *_nn("item_financials", "order_id", "order_item_id", "seller_id", "price"),
+        *_nn("monthly_revenue", "order_month", "total_revenue"),
+        Check("monthly_revenue", "order_month", "unique"),
+        *_nn("order_performance", "order_id", "order_status", "delivery_status"),
+        Check("order_performance", "order_id", "unique"),
+        Check("order_performance", "delivery_status", "accepted_values", DELIVERY_STATUSES),
+        *_nn("seller_performance", "seller_id", "total_revenue", "total_orders"),
+        Check("seller_performance", "seller_id", "unique"),
+        *_nn("category_performance", "category", "total_revenue"),
+        Check("category_performance", "category", "unique"),
+        *_nn("payment_analysis", "payment_type"),
     ]
 
 
@@ -88,15 +91,15 @@ def test_checks(
                             suite="test"))
     checks += [
         Check("raw_orders", "order_id", "not_null", suite="test"),
-        Check("mart_seller_performance", "total_revenue", "not_null", suite="test"),
+        Check("seller_performance", "total_revenue", "not_null", suite="test"),
         Check("raw_order_items", "price", "positive", suite="test"),
-        Check("mart_seller_performance", "total_revenue", "positive", suite="test"),
-        Check("mart_monthly_revenue", "total_revenue", "positive", suite="test"),
-        Check("mart_order_performance", "delivery_status", "accepted_values",
+        Check("seller_performance", "total_revenue", "positive", suite="test"),
+        Check("monthly_revenue", "total_revenue", "positive", suite="test"),
+        Check("order_performance", "delivery_status", "accepted_values",
               DELIVERY_STATUSES, suite="test"),
-        Check("mart_product_performance", "category", "no_duplicates", suite="test"),
-        Check("mart_monthly_revenue", "order_month", "sorted", suite="test"),
-        Check("mart_payment_analysis", "payment_type", "required_values",
+        Check("category_performance", "category", "no_duplicates", suite="test"),
+        Check("monthly_revenue", "order_month", "sorted", suite="test"),
+        Check("payment_analysis", "payment_type", "required_values",
               REQUIRED_PAYMENT_TYPES, suite="test"),
     ]
     return [

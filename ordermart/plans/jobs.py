@@ -443,7 +443,7 @@ def run_checks_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     of the raw tables, which the table-existence check reads)."""
     catalog.register_raw_tables(spark, raw_dir, "raw")
     wh = _wh(spark, raw_dir)
-    return refresh.run_suite(spark, wh, wh.marts())
+    return refresh.run_suite(spark, wh)
 
 
 # catalog and storage

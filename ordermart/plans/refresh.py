@@ -21,15 +21,6 @@ from ordermart.sources.catalog import register_raw_tables, write_tables
 from ordermart.sources.csv import load_raw
 from ordermart.sources.raw import RAW_TABLES
 
-MART_NAMES = (
-    "mart_monthly_revenue",
-    "mart_order_performance",
-    "mart_seller_performance",
-    "mart_product_performance",
-    "mart_payment_analysis",
-)
-
-
 class ChecksFailed(RuntimeError):
     """Raised when at least one data check fails; carries the failing verdicts."""
 
@@ -43,19 +34,22 @@ class ChecksFailed(RuntimeError):
         super().__init__(f"{len(failures)} data checks failed: {lines}")
 
 
-def check_tables(
-    spark: SparkSession, wh: Warehouse, marts: Mapping[str, DataFrame]
-) -> dict[str, DataFrame]:
-    """Every table a check of the suite reads, by the name the suite uses."""
-    return {**wh.raw, **wh.staged_views(), **marts}
+# Stored table name of each mart, by the mart's result name.
+STORED_MARTS = {
+    "monthly_revenue": "mart_monthly_revenue",
+    "order_performance": "mart_order_performance",
+    "seller_performance": "mart_seller_performance",
+    "category_performance": "mart_product_performance",
+    "payment_analysis": "mart_payment_analysis",
+}
 
 
-def run_suite(spark: SparkSession, wh: Warehouse, marts: Mapping[str, DataFrame],
-              raw_schema: str = "raw", **floors) -> DataFrame:
-    """All 76 verdict rows over the given marts and the warehouse's other layers."""
-    return quality.run_checks(
-        spark, check_tables(spark, wh, marts), full_suite(**floors), with_suite=True
-    )
+def run_suite(spark: SparkSession, wh: Warehouse,
+              marts: Mapping[str, DataFrame] | None = None, **floors) -> DataFrame:
+    """All 76 verdict rows over the warehouse's layers; ``marts`` (by result name)
+    replaces the computed marts, for example with stored ones."""
+    tables = {**wh.raw, **wh.results(), **(marts or {})}
+    return quality.run_checks(spark, tables, full_suite(**floors), with_suite=True)
 
 
 def full_refresh(
@@ -85,10 +79,13 @@ def full_refresh(
             wh.financials.persist(StorageLevel.MEMORY_AND_DISK)]
     try:
         write_tables(spark, wh.marts(), marts_schema)
-        stored = {name: spark.table(f"{marts_schema}.{name}") for name in MART_NAMES}
+        stored = {
+            result: spark.table(f"{marts_schema}.{table}")
+            for result, table in STORED_MARTS.items()
+        }
         # Order is a property of the delivered result, not of a stored table.
-        checked = {**stored, "mart_monthly_revenue": wh.monthly_revenue}
-        verdicts = run_suite(spark, wh, checked, raw_schema, **floors)
+        checked = {**stored, "monthly_revenue": wh.monthly_revenue}
+        verdicts = run_suite(spark, wh, checked, **floors)
         failed = [r.asDict() for r in verdicts.where(~F.col("passed")).collect()]
     finally:
         for df in kept:
@@ -96,9 +93,9 @@ def full_refresh(
     if failed:
         raise ChecksFailed(failed)
     return reports.run_summary(
-        stored["mart_order_performance"],
-        stored["mart_monthly_revenue"],
-        stored["mart_seller_performance"],
-        stored["mart_product_performance"],
+        stored["order_performance"],
+        stored["monthly_revenue"],
+        stored["seller_performance"],
+        stored["category_performance"],
     )
 

@@ -121,6 +121,26 @@ class Warehouse:
             "int_order_financials": self.financials,
         }
 
+    def results(self) -> dict[str, DataFrame]:
+        """Staged, intermediate and mart results under their result names."""
+        return {
+            "stage_orders": self.orders,
+            "stage_order_items": self.items,
+            "stage_payments": self.payments,
+            "stage_reviews": self.reviews,
+            "stage_customers": self.customers,
+            "stage_sellers": self.sellers,
+            "stage_products": self.products,
+            "stage_categories": self.categories,
+            "orders_enriched": self.enriched,
+            "item_financials": self.financials,
+            "monthly_revenue": self.monthly_revenue,
+            "order_performance": self.order_performance,
+            "seller_performance": self.seller_performance,
+            "category_performance": self.category_performance,
+            "payment_analysis": self.payment_analysis,
+        }
+
     def marts(self) -> dict[str, DataFrame]:
         """The five marts under their stored table names."""
         return {
