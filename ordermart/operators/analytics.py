@@ -467,3 +467,70 @@ def review_comment_terms(raw_reviews: DataFrame) -> DataFrame:
     return per_review.groupBy("score_group", "term").agg(
         F.sum("_n").alias("occurrences"), F.count(F.lit(1)).alias("reviews")
     )
+
+
+def delivery_promise_accuracy(enriched: DataFrame) -> DataFrame:
+    """How well delivery promises hold, per customer state and purchase month.
+
+    Over delivered orders with both a delivery and an estimate: promised and actual
+    days, the mean margin (promised minus actual, negative when the promise was
+    missed) and the late share. Each order counts once however many enriched rows it
+    has; states are trimmed and upper-cased.
+    """
+    delivered = (
+        enriched.where(
+            (F.col("order_status") == "delivered")
+            & F.col("actual_delivery_days").isNotNull()
+            & F.col("estimated_delivery_days").isNotNull()
+            & F.col("is_on_time").isNotNull()
+        )
+        .select(
+            _state("customer_state").alias("state"),
+            month_start("order_purchase_at").alias("order_month"),
+            "order_id",
+            "estimated_delivery_days",
+            "actual_delivery_days",
+            "is_on_time",
+        )
+        .distinct()
+    )
+    margin = F.col("estimated_delivery_days") - F.col("actual_delivery_days")
+    return delivered.groupBy("state", "order_month").agg(
+        F.count_distinct("order_id").alias("delivered_orders"),
+        round_half_up(exact_mean("estimated_delivery_days", scale=0), 1).alias("avg_promised_days"),
+        round_half_up(exact_mean("actual_delivery_days", scale=0), 1).alias("avg_actual_days"),
+        round_half_up(exact_mean(margin, scale=0), 1).alias("avg_margin_days"),
+        pct(~F.col("is_on_time")).alias("late_pct"),
+    )
+
+
+def seller_handover_time(
+    raw_items: DataFrame, raw_orders: DataFrame, target_hours: int = 48
+) -> DataFrame:
+    """Per seller: hours from payment approval to carrier hand-over of its orders.
+
+    Distinct orders with both times, joined to the sellers of their distinct items;
+    each seller-order pair counts once. The 90th percentile is approximate
+    (Greenwald-Khanna, rank error under 0.01% of the seller's orders); the share over
+    ``target_hours`` is exact.
+    """
+    lag = F.timestamp_diff("MICROSECOND", "order_approved_at", "order_delivered_carrier_date")
+    handed = (
+        distinct_orders(raw_orders)
+        .where(
+            F.col("order_approved_at").isNotNull()
+            & F.col("order_delivered_carrier_date").isNotNull()
+        )
+        .select("order_id", lag.alias("_lag"))
+    )
+    pairs = distinct_items(raw_items).select("seller_id", "order_id").distinct()
+    rows = pairs.join(handed, "order_id", "inner").dropDuplicates(["seller_id", "order_id"])
+    hours = F.col("_lag") / F.lit(_HOUR_MICROS)
+    return rows.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        round_half_up(_hours_mean("_lag"), 2).alias("avg_handover_hours"),
+        F.round(F.percentile_approx(hours, 0.9, 10_000), 2).alias("p90_handover_hours"),
+        ratio_pct(
+            F.count_if(F.col("_lag") > target_hours * _HOUR_MICROS), F.count(F.lit(1)), 2
+        ).alias("over_target_pct"),
+    )

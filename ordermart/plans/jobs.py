@@ -468,3 +468,12 @@ def partitioned_order_mart_write_job(spark: SparkSession, raw_dir: str) -> DataF
 
 def full_refresh_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return refresh.full_refresh(spark, raw_dir)
+
+
+def delivery_promise_accuracy_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.delivery_promise_accuracy(_wh(spark, raw_dir).enriched)
+
+
+def seller_handover_time_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return analytics.seller_handover_time(wh.raw["raw_order_items"], wh.raw["raw_orders"])

@@ -179,3 +179,36 @@ def test_approximate_bounds(spark, odd_dir):
     for qq, v in q.items():
         ranks = [i + 1 for i, r in enumerate(revs) if abs(r - v) <= 1e-6 * max(1, abs(r))]
         assert any(abs(rk - qq * len(revs)) <= max(1, 0.01 * len(revs)) + 1 for rk in ranks)
+
+
+def test_delivery_promise_accuracy_matches_pandas(spark, odd_dir):
+    wh = Warehouse.from_folder(spark, odd_dir)
+    e = pdf(wh.enriched)
+    e = e[(e["order_status"] == "delivered") & e["actual_delivery_days"].notna()
+          & e["estimated_delivery_days"].notna() & e["is_on_time"].notna()].copy()
+    e["state"] = e["customer_state"].str.strip(" ").str.upper()
+    e["m"] = e["order_purchase_at"].dt.to_period("M").dt.to_timestamp().dt.date
+    e = e.drop_duplicates(["state", "m", "order_id", "estimated_delivery_days",
+                           "actual_delivery_days", "is_on_time"])
+    got = {(r["state"], r["order_month"]): (r["delivered_orders"], r["late_pct"])
+           for r in analytics.delivery_promise_accuracy(wh.enriched).collect()}
+    want = {}
+    for (s, m), g in e.groupby(["state", "m"], dropna=False):
+        late = (~g["is_on_time"].astype(bool)).sum()
+        want[(None if pd.isna(s) else s, m)] = (g["order_id"].nunique(),
+                                                round(100 * late / len(g) + 1e-9, 2))
+    assert got == want
+
+
+def test_seller_handover_time_counts(spark, odd_dir):
+    items = read_raw(spark, odd_dir, "raw_order_items")
+    orders = read_raw(spark, odd_dir, "raw_orders")
+    o = pdf(orders.dropna(subset=["order_id", "order_approved_at",
+                                  "order_delivered_carrier_date"]).distinct())
+    o["lag"] = (o["order_delivered_carrier_date"] - o["order_approved_at"]).dt.total_seconds() / 3600
+    pairs = pdf(items.select("seller_id", "order_id").dropna(subset=["order_id"]).distinct())
+    j = pairs.merge(o[["order_id", "lag"]], on="order_id").drop_duplicates(["seller_id", "order_id"])
+    want = {s: (len(g), int((g["lag"] > 48).sum())) for s, g in j.groupby("seller_id")}
+    got = {r["seller_id"]: (r["orders"], round(r["over_target_pct"] * r["orders"] / 100))
+           for r in analytics.seller_handover_time(items, orders).collect()}
+    assert got == want
