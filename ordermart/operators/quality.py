@@ -234,3 +234,55 @@ def row_count_report(tables: Mapping[str, DataFrame], floors: Mapping[str, tuple
     return out.withColumn("failures", F.when(ok, 0).otherwise(1).cast("bigint")).withColumn(
         "passed", F.col("failures") == 0
     )
+
+
+# --- one check at a time ---------------------------------------------------------
+
+def check_not_null(df: DataFrame, column: str, table: str = "table") -> DataFrame:
+    """Verdict: rows where ``column`` is NULL."""
+    return row_level_checks(df, [Check(table, column, "not_null")])
+
+
+def check_unique(df: DataFrame, column: str, table: str = "table") -> DataFrame:
+    """Verdict: distinct non-NULL values of ``column`` occurring more than once."""
+    return unique_check(df, Check(table, column, "unique"))
+
+
+def check_accepted_values(df: DataFrame, column: str, values: Sequence,
+                          table: str = "table") -> DataFrame:
+    """Verdict: distinct non-NULL values outside ``values``."""
+    return row_level_checks(df, [Check(table, column, "accepted_values", tuple(values))])
+
+
+def check_row_count(df: DataFrame, minimum: int, inclusive: bool = False,
+                    table: str = "table") -> DataFrame:
+    """Verdict: 1 failure when the row count is under the floor."""
+    return row_level_checks(
+        df, [Check(table, None, "row_count", minimum=minimum, inclusive=inclusive)]
+    )
+
+
+def check_positive(df: DataFrame, column: str, table: str = "table") -> DataFrame:
+    """Verdict: rows whose value is 0 or less (NULL passes)."""
+    return row_level_checks(df, [Check(table, column, "positive")])
+
+
+def check_no_duplicates(df: DataFrame, column: str, table: str = "table") -> DataFrame:
+    """Verdict: rows minus distinct non-NULL values."""
+    return row_level_checks(df, [Check(table, column, "no_duplicates")])
+
+
+def check_required_values(df: DataFrame, column: str, values: Sequence,
+                          table: str = "table") -> DataFrame:
+    """Verdict: required values that never occur."""
+    return required_values_check(df, Check(table, column, "required_values", tuple(values)))
+
+
+def check_sorted(df: DataFrame, column: str, table: str = "table") -> DataFrame:
+    """Verdict: rows smaller than the row before them, in delivered order."""
+    return sorted_check(df, Check(table, column, "sorted"))
+
+
+def check_tables_exist(spark: SparkSession, schema: str, names: Iterable[str]) -> DataFrame:
+    """Verdict: expected tables absent from the catalog schema."""
+    return tables_exist_check(spark, Check(schema, None, "tables_exist", expected=tuple(names)))

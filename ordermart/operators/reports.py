@@ -63,6 +63,26 @@ def monthly_trend(monthly: DataFrame, measure: str) -> DataFrame:
     return monthly.select("order_month", measure).orderBy("order_month")
 
 
+def revenue_trend(monthly: DataFrame) -> DataFrame:
+    """Revenue by month, for the trend chart."""
+    return monthly_trend(monthly, "total_revenue")
+
+
+def on_time_trend(monthly: DataFrame) -> DataFrame:
+    """On-time percentage by month."""
+    return monthly_trend(monthly, "on_time_pct")
+
+
+def delivery_days_trend(monthly: DataFrame) -> DataFrame:
+    """Mean delivery days by month."""
+    return monthly_trend(monthly, "avg_delivery_days")
+
+
+def order_volume_trend(monthly: DataFrame) -> DataFrame:
+    """Distinct orders by month."""
+    return monthly_trend(monthly, "total_orders")
+
+
 def delivery_status_mix(order_perf: DataFrame) -> DataFrame:
     """Orders and percentage share per delivery status present."""
     counts = order_perf.groupBy("delivery_status").agg(F.count(F.lit(1)).alias("orders"))

@@ -147,19 +147,19 @@ def kpi_tiles_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def revenue_trend_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.monthly_trend(_wh(spark, raw_dir).monthly_revenue, "total_revenue")
+    return reports.revenue_trend(_wh(spark, raw_dir).monthly_revenue)
 
 
 def on_time_trend_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.monthly_trend(_wh(spark, raw_dir).monthly_revenue, "on_time_pct")
+    return reports.on_time_trend(_wh(spark, raw_dir).monthly_revenue)
 
 
 def delivery_days_trend_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.monthly_trend(_wh(spark, raw_dir).monthly_revenue, "avg_delivery_days")
+    return reports.delivery_days_trend(_wh(spark, raw_dir).monthly_revenue)
 
 
 def order_volume_trend_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.monthly_trend(_wh(spark, raw_dir).monthly_revenue, "total_orders")
+    return reports.order_volume_trend(_wh(spark, raw_dir).monthly_revenue)
 
 
 def delivery_status_mix_job(spark: SparkSession, raw_dir: str) -> DataFrame:

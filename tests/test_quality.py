@@ -78,3 +78,17 @@ def test_full_suite_has_76_checks():
 
     assert len(declared_checks()) == 54
     assert len(test_checks()) == 22
+
+
+def test_single_checks(spark):
+    df = spark.createDataFrame([(1, "a"), (0, "a"), (None, "b")], "v int, k string")
+    assert quality.check_not_null(df, "v").first()["failures"] == 1
+    assert quality.check_unique(df, "k").first()["failures"] == 1
+    assert quality.check_accepted_values(df, "k", ["a"]).first()["failures"] == 1
+    assert quality.check_row_count(df, 3).first()["failures"] == 1
+    assert quality.check_row_count(df, 3, inclusive=True).first()["failures"] == 0
+    assert quality.check_positive(df, "v").first()["failures"] == 1
+    assert quality.check_no_duplicates(df, "k").first()["failures"] == 1
+    assert quality.check_required_values(df, "k", ["a", "z"]).first()["failures"] == 1
+    assert quality.check_sorted(df.coalesce(1), "v").first()["failures"] == 1
+    assert quality.check_tables_exist(spark, "no_such_schema", ["t"]).first()["failures"] == 1
