@@ -64,7 +64,7 @@ def _classifier(label: str, numeric: list[str], categorical: list[str], seed: in
         handleInvalid="keep",
     )
     logistic = LogisticRegression(labelCol=label, featuresCol="features", maxIter=100,
-                                  regParam=0.001, standardization=True)
+                                  regParam=0.01, standardization=True)
     return Pipeline(stages=[*indexers, encoder, assembler, logistic])
 
 
@@ -138,6 +138,14 @@ def late_delivery_model(
                             cutoff, seed)
 
 
+def _band(c: F.Column, edges: list[int], labels: list[str]) -> F.Column:
+    """A categorical band of a day count; NULL becomes 'none'."""
+    band = F.when(c.isNull(), "none")
+    for edge, label in zip(edges, labels):
+        band = band.when(c <= edge, label)
+    return band.otherwise(labels[-1] + "+")
+
+
 def low_review_model(
     order_perf: DataFrame,
     item_features: DataFrame,
@@ -145,7 +153,11 @@ def low_review_model(
     seed: int = 11,
 ) -> DataFrame:
     """Chance that an order gets a low review (mean score at most 2), from its status,
-    delivery outcome, items and customer state; review columns are never features."""
+    delivery outcome, items and customer state; review columns are never features.
+
+    Lateness acts in steps (a day late matters far more than a day early), so day
+    counts enter as bands as well as numbers.
+    """
     orders = (
         order_perf.where(F.col("avg_review_score").isNotNull())
         .groupBy("order_id")
@@ -163,20 +175,20 @@ def low_review_model(
     )
     labelled = orders.join(item_features, "order_id", "left").withColumns(
         {
-            "actual_days": F.coalesce(F.col("_actual").cast("double"), F.lit(-1.0)),
-            "est_days": F.coalesce(F.col("_estimated").cast("double"), F.lit(-1.0)),
-            "days_late": F.coalesce(F.col("_late").cast("double"), F.lit(0.0)),
+            "late_band": _band(F.col("_late"), [-1, 0, 2, 5, 10], ["early", "0", "1-2", "3-5", "6-10"]),
+            "days_band": _band(F.col("_actual"), [4, 9, 14, 19, 24], ["0-4", "5-9", "10-14", "15-19", "20-24"]),
             "days_late_pos": F.greatest(F.coalesce(F.col("_late").cast("double"), F.lit(0.0)),
                                         F.lit(0.0)),
-            "days_late_log": F.log1p(F.greatest(F.coalesce(F.col("_late"), F.lit(0)), F.lit(0))),
-            "late_known": F.col("_late").isNotNull().cast("double"),
-            "on_time": F.coalesce(F.col("_on_time").cast("double"), F.lit(-1.0)),
+            "actual_days": F.coalesce(F.col("_actual").cast("double"), F.lit(-1.0)),
+            "est_days": F.coalesce(F.col("_estimated").cast("double"), F.lit(-1.0)),
+            "has_items": F.col("n_items").isNotNull().cast("double"),
+            "price_log": F.log1p(F.coalesce(F.col("items_price"), F.lit(0.0))),
+            "freight_log": F.log1p(F.coalesce(F.col("items_freight"), F.lit(0.0))),
         }
-    ).fillna(0.0, subset=["n_items", "items_price", "items_freight"])
-    numeric = ["actual_days", "est_days", "days_late", "days_late_pos", "days_late_log",
-               "late_known", "on_time", "n_items", "items_price", "items_freight"]
-    categorical = ["order_status", "delivery_status", "customer_state", "seller_state",
-                   "main_category"]
+    ).fillna(0.0, subset=["n_items"])
+    numeric = ["days_late_pos", "actual_days", "est_days", "has_items", "n_items",
+               "price_log", "freight_log"]
+    categorical = ["order_status", "delivery_status", "late_band", "days_band"]
     return _train_and_score(labelled, "low", numeric, categorical, "low_probability",
                             cutoff, seed)
 
