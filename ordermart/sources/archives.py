@@ -84,11 +84,12 @@ def _unpack_batches(out_dir: str):
 def unpack_archives(spark: SparkSession, zip_glob: str, out_dir: str) -> DataFrame:
     """Unpacks every zip archive matching ``zip_glob`` into ``out_dir`` and returns
     one row per member: archive, member, path written, bytes and status
-    (``written`` or ``rejected``). The listing is stored under ``out_dir/_unpacked``
-    so the returned DataFrame does not unpack again when it is read twice.
+    (``written`` or ``rejected``). The listing is stored in a new folder under
+    ``out_dir/_unpacked`` for each run, so the returned DataFrame does not unpack
+    again when it is read twice and no earlier listing is removed.
     """
     archives = spark.read.format("binaryFile").load(zip_glob).select("path", "content")
     listing = archives.mapInPandas(_unpack_batches(out_dir), UNPACKED_SCHEMA)
-    target = f"{out_dir.rstrip('/')}/_unpacked"
-    listing.write.mode("overwrite").parquet(target)
+    target = f"{out_dir.rstrip('/')}/_unpacked/run-{uuid.uuid4().hex}"
+    listing.write.parquet(target)
     return spark.read.parquet(target)

@@ -6,6 +6,8 @@ yet, so stored tables land on shared storage, never in a driver-local folder.
 
 from __future__ import annotations
 
+import uuid
+
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -189,18 +191,20 @@ def upsert_by_key(
 def quarantine_raw(spark: SparkSession, raw: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
     """Splits each raw table into clean and quarantined rows and counts rule breaches.
 
-    Each table is written once, partitioned by ``quarantined``: clean rows under
-    ``quarantined=false``, rows breaking any staging rule under ``quarantined=true``
-    with every broken rule in ``reasons``. Counts are read back from what was stored,
-    so clean plus quarantined rows always equal the raw rows.
+    Each run writes into a new folder ``out_dir/run-<id>``; each table is written
+    once, partitioned by ``quarantined``: clean rows under ``quarantined=false``, rows
+    breaking any staging rule under ``quarantined=true`` with every broken rule in
+    ``reasons``. Counts are read back from what was stored, so clean plus quarantined
+    rows always equal the raw rows.
     """
     from ordermart.operators.integrity import rule_breach_counts, tag_rule_breaches
 
+    run = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex}"
     parts = []
     for table, df in raw.items():
-        path = f"{out_dir.rstrip('/')}/{table}"
+        path = f"{run}/{table}"
         tagged = tag_rule_breaches(df, table).withColumn("quarantined", F.size("reasons") > 0)
-        tagged.write.mode("overwrite").partitionBy("quarantined").parquet(path)
+        tagged.write.partitionBy("quarantined").parquet(path)
         parts.append(rule_breach_counts(spark.read.parquet(path), table))
     out = parts[0]
     for p in parts[1:]:

@@ -60,16 +60,25 @@ def _run(query: StreamingQuery, trigger: dict) -> None:
             raise query.exception()
 
 
-def _overwrite_sink(path: str):
-    """foreachBatch sink that replaces a Parquet result with the batch's full result;
-    replaying a batch after a restart writes the same rows again."""
+def _snapshot_sink(path: str):
+    """foreachBatch sink writing each batch's full result to its own folder
+    ``batch_id=<n>``; replaying a batch after a restart rewrites only that batch's own
+    folder with the same rows."""
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return write
 
 
+def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The result of the latest committed batch of a snapshot sink; only that batch's
+    folder is read (partition pruning on the largest batch id)."""
+    snapshots = spark.read.parquet(path)
+    last = snapshots.select(F.max("batch_id")).scalar()
+    return snapshots.where(F.col("batch_id") == last).drop("batch_id")
+
+
 def daily_order_intake(
     spark: SparkSession, orders_feed: str, out_dir: str, trigger: dict = DEFAULT_TRIGGER
 ) -> DataFrame:
@@ -90,12 +99,12 @@ def daily_order_intake(
     query = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .foreachBatch(_overwrite_sink(result))
+        .foreachBatch(_snapshot_sink(result))
         .trigger(**trigger)
         .start()
     )
     _run(query, trigger)
-    return spark.read.parquet(result)
+    return latest_snapshot(spark, result)
 
 
 def dedupe_orders(
@@ -146,14 +155,14 @@ def seller_revenue(
         queries.append(
             df.writeStream.outputMode("complete")
             .option("checkpointLocation", f"{out_dir}/checkpoint_{name}")
-            .foreachBatch(_overwrite_sink(f"{out_dir}/{name}"))
+            .foreachBatch(_snapshot_sink(f"{out_dir}/{name}"))
             .trigger(**trigger)
             .start()
         )
     for q in queries:
         _run(q, trigger)
-    m = spark.read.parquet(f"{out_dir}/money")
-    o = spark.read.parquet(f"{out_dir}/orders")
+    m = latest_snapshot(spark, f"{out_dir}/money")
+    o = latest_snapshot(spark, f"{out_dir}/orders")
     return m.join(o, "seller_id", "full").select(
         "seller_id",
         F.coalesce("items", F.lit(0)).cast("bigint").alias("items"),
