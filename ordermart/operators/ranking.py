@@ -22,7 +22,7 @@ def top_k_within(
     k: int,
     rank_name: str = "rank",
     salt_col: str | None = None,
-    salts: int = 16,
+    salts: int = 64,
 ) -> DataFrame:
     """The first ``k`` rows of each group in a total order, numbered 1..k.
 
