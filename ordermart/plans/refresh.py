@@ -1,8 +1,9 @@
 """Storing jobs: publish views, store marts, full refresh.
 
 The full refresh rebuilds the warehouse from the raw tables in the order a data team
-relies on: stage and enrich, store the five marts (replacing earlier contents), run
-the whole check suite, and only then return the run summary. Marts are stored before
+relies on: stage and enrich (storing the two intermediate results once, bucketed by
+order id), store the five marts (replacing earlier contents), run the whole check
+suite, and only then return the run summary. Marts are stored before
 they are checked, so a failed run leaves its results visible for inspection.
 """
 
@@ -10,14 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators import quality, reports
 from ordermart.plans.checks import full_suite
 from ordermart.plans.warehouse import Warehouse
-from ordermart.sources.catalog import register_raw_tables, write_tables
+from ordermart.sources.catalog import ensure_schema, register_raw_tables, write_tables
 from ordermart.sources.csv import load_raw
 from ordermart.sources.raw import RAW_TABLES
 
@@ -34,6 +34,44 @@ class ChecksFailed(RuntimeError):
         super().__init__(f"{len(failures)} data checks failed: {lines}")
 
 
+# Stored table name of each intermediate result, by its warehouse layer.
+STORED_INTERMEDIATE = {
+    "enriched": "int_orders_enriched",
+    "financials": "int_order_financials",
+}
+
+
+def store_intermediate(
+    spark: SparkSession, wh: Warehouse, schema: str = "intermediate",
+    buckets: int | None = None,
+) -> Warehouse:
+    """Stores the enriched orders and item financials as tables bucketed and sorted by
+    order id, and returns a warehouse whose later layers read them.
+
+    Both feed several marts and checks; stored once, they are not recomputed per
+    reader, survive lost executors, and share one bucketing so joining them on order
+    id (seller orders) needs no shuffle. ``buckets`` defaults to the session's shuffle
+    partition count.
+    """
+    ensure_schema(spark, schema)
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = {}
+    for layer, table in STORED_INTERMEDIATE.items():
+        # Hash-partitioning by the bucket key first gives each task one bucket, so
+        # each bucket is one file instead of one per writing task.
+        (
+            getattr(wh, layer)
+            .repartition(n, "order_id")
+            .write.mode("overwrite")
+            .format("parquet")
+            .bucketBy(n, "order_id")
+            .sortBy("order_id")
+            .saveAsTable(f"{schema}.{table}")
+        )
+        stored[layer] = spark.table(f"{schema}.{table}")
+    return wh.with_layers(**stored)
+
+
 # Stored table name of each mart, by the mart's result name.
 STORED_MARTS = {
     "monthly_revenue": "mart_monthly_revenue",
@@ -73,23 +111,16 @@ def full_refresh(
     else:
         load_raw(spark, raw_dir, manifest, raw_schema)
     wh = Warehouse({n: spark.table(f"{raw_schema}.{n}") for n in RAW_TABLES})
-    # The enriched orders and item financials feed several marts: keep them for the
-    # duration of the refresh instead of recomputing them for every stored mart.
-    kept = [wh.enriched.persist(StorageLevel.MEMORY_AND_DISK),
-            wh.financials.persist(StorageLevel.MEMORY_AND_DISK)]
-    try:
-        write_tables(spark, wh.marts(), marts_schema)
-        stored = {
-            result: spark.table(f"{marts_schema}.{table}")
-            for result, table in STORED_MARTS.items()
-        }
-        # Order is a property of the delivered result, not of a stored table.
-        checked = {**stored, "monthly_revenue": wh.monthly_revenue}
-        verdicts = run_suite(spark, wh, checked, **floors)
-        failed = [r.asDict() for r in verdicts.where(~F.col("passed")).collect()]
-    finally:
-        for df in kept:
-            df.unpersist()
+    wh = store_intermediate(spark, wh)
+    write_tables(spark, wh.marts(), marts_schema)
+    stored = {
+        result: spark.table(f"{marts_schema}.{table}")
+        for result, table in STORED_MARTS.items()
+    }
+    # Order is a property of the delivered result, not of a stored table.
+    checked = {**stored, "monthly_revenue": wh.monthly_revenue}
+    verdicts = run_suite(spark, wh, checked, **floors)
+    failed = [r.asDict() for r in verdicts.where(~F.col("passed")).collect()]
     if failed:
         raise ChecksFailed(failed)
     return reports.run_summary(

@@ -25,6 +25,15 @@ class Warehouse:
     def from_folder(cls, spark: SparkSession, folder: str) -> "Warehouse":
         return cls(read_raw_tables(spark, folder))
 
+    def with_layers(self, **layers: DataFrame) -> "Warehouse":
+        """A warehouse over the same raw tables whose named layers (for example
+        ``enriched`` or ``financials``) are replaced, such as by stored tables; later
+        layers are built on the replacements."""
+        other = Warehouse(self.raw)
+        for name, df in layers.items():
+            other.__dict__[name] = df
+        return other
+
     # staging
     @cached_property
     def orders(self) -> DataFrame:
