@@ -153,7 +153,7 @@ def category_monthly_revenue(
         "product_category_name", F.col("product_category_name_english").alias("_en")
     )
     products = raw_products.select("product_id", "product_category_name").join(
-        F.broadcast(names), "product_category_name", "left"
+        names, "product_category_name", "left"
     ).select(
         "product_id", F.coalesce("_en", "product_category_name").alias("category")
     )

@@ -89,14 +89,15 @@ def order_payment_totals(payments: DataFrame) -> DataFrame:
 def translate_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Adds ``product_category_english``: the translation, else the original name.
 
-    The translation table is a fixed list of category names, so it is broadcast.
+    The translation table is a short list of category names; the planner broadcasts
+    it after checking its size, and falls back to a shuffled join if it ever grows.
     """
     names = categories.select(
         "product_category_name",
         F.col("product_category_name_english").alias("_english"),
     )
     return (
-        products.join(F.broadcast(names), "product_category_name", "left")
+        products.join(names, "product_category_name", "left")
         .withColumn(
             "product_category_english",
             F.coalesce("_english", "product_category_name"),

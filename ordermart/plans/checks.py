@@ -108,9 +108,9 @@ def test_checks(
     ]
 
 
-def full_suite(**floors) -> list[Check]:
-    """All 76 checks."""
-    return declared_checks() + test_checks(**floors)
+def full_suite(raw_schema: str = "raw", **floors) -> list[Check]:
+    """All 76 checks; the table-existence check looks in ``raw_schema``."""
+    return declared_checks() + test_checks(raw_schema=raw_schema, **floors)
 
 # Accepted-value checks on the raw tables: (table, column, values).
 ACCEPTED_VALUES_CHECKS = (

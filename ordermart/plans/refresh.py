@@ -83,11 +83,14 @@ STORED_MARTS = {
 
 
 def run_suite(spark: SparkSession, wh: Warehouse,
-              marts: Mapping[str, DataFrame] | None = None, **floors) -> DataFrame:
+              marts: Mapping[str, DataFrame] | None = None, raw_schema: str = "raw",
+              **floors) -> DataFrame:
     """All 76 verdict rows over the warehouse's layers; ``marts`` (by result name)
     replaces the computed marts, for example with stored ones."""
     tables = {**wh.raw, **wh.results(), **(marts or {})}
-    return quality.run_checks(spark, tables, full_suite(**floors), with_suite=True)
+    return quality.run_checks(
+        spark, tables, full_suite(raw_schema=raw_schema, **floors), with_suite=True
+    )
 
 
 def full_refresh(
@@ -119,7 +122,7 @@ def full_refresh(
     }
     # Order is a property of the delivered result, not of a stored table.
     checked = {**stored, "monthly_revenue": wh.monthly_revenue}
-    verdicts = run_suite(spark, wh, checked, **floors)
+    verdicts = run_suite(spark, wh, checked, raw_schema, **floors)
     failed = [r.asDict() for r in verdicts.where(~F.col("passed")).collect()]
     if failed:
         raise ChecksFailed(failed)
