@@ -9,18 +9,20 @@ uniqueness check needs its own grouping and the order check its own pass.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-VERDICT_COLUMNS = ("table_name", "column_name", "check_name", "failures", "passed")
-
-
 @dataclass(frozen=True)
 class Check:
-    """One declared check: ``kind`` is not_null, unique, accepted_values, positive,
-    no_duplicates, row_count, required_values, sorted or tables_exist."""
+    """One check of a suite.
+
+    ``kind`` is not_null, unique, accepted_values, positive, no_duplicates, row_count,
+    required_values, sorted or tables_exist. ``values`` holds accepted or required
+    values, ``minimum``/``inclusive`` a row floor, ``expected`` the table names a
+    tables_exist check looks for in the schema named by ``table``.
+    """
 
     table: str
     column: str | None
@@ -29,7 +31,7 @@ class Check:
     minimum: int | None = None
     inclusive: bool = False
     suite: str = "declared"
-    expected: tuple = field(default=())
+    expected: tuple = ()
 
 
 # --- failure expressions (aggregates over one table) -------------------------------

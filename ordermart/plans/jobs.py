@@ -1,7 +1,9 @@
 """Warehouse jobs: each reads the raw tables of a folder and returns one result.
 
 Every function takes ``(spark, raw_dir)`` where ``raw_dir`` holds the eight raw
-tables as ``<table>.parquet``, and returns a lazy DataFrame.
+tables as ``<table>.parquet``. Query jobs return a lazy DataFrame; storing jobs
+(``write_marts``, ``partitioned_order_mart_write``, ``validate_and_quarantine_raw``,
+``full_refresh``) store first and return what they stored.
 """
 
 from __future__ import annotations
@@ -9,7 +11,6 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermart.operators import (
     analytics,

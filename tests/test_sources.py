@@ -6,7 +6,6 @@ import tempfile
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from ordermart.sources.archives import safe_member_path, unpack_archives
 from ordermart.sources.catalog import (
