@@ -49,7 +49,8 @@ def order_item_features(items: DataFrame, products: DataFrame, sellers: DataFram
     )
 
 
-def _classifier(label: str, numeric: list[str], categorical: list[str], seed: int) -> Pipeline:
+def _classifier(label: str, numeric: list[str], categorical: list[str], seed: int,
+                reg: float = 0.01) -> Pipeline:
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical
     ]
@@ -64,7 +65,7 @@ def _classifier(label: str, numeric: list[str], categorical: list[str], seed: in
         handleInvalid="keep",
     )
     logistic = LogisticRegression(labelCol=label, featuresCol="features", maxIter=100,
-                                  regParam=0.01, standardization=True)
+                                  regParam=reg, standardization=True)
     return Pipeline(stages=[*indexers, encoder, assembler, logistic])
 
 
@@ -80,6 +81,7 @@ def _train_and_score(
     out_col: str,
     cutoff: dt.datetime,
     seed: int,
+    reg: float = 0.01,
 ) -> DataFrame:
     # The labelled rows feed several fitting passes and the scoring: materialise them
     # once on shared storage instead of recomputing their joins for every pass.
@@ -91,7 +93,7 @@ def _train_and_score(
     )
     train = data.where(F.col("order_purchase_at") < F.lit(cutoff))
     score = data.where(F.col("order_purchase_at") >= F.lit(cutoff))
-    model = _classifier(label, numeric, categorical, seed).fit(train)
+    model = _classifier(label, numeric, categorical, seed, reg).fit(train)
     return model.transform(score).select(
         "order_id", vector_to_array("probability")[1].alias(out_col)
     )
@@ -189,8 +191,9 @@ def low_review_model(
     numeric = ["days_late_pos", "actual_days", "est_days", "has_items", "n_items",
                "price_log", "freight_log"]
     categorical = ["order_status", "delivery_status", "late_band", "days_band"]
+    # The review signal is weak and noisy: regularise more strongly.
     return _train_and_score(labelled, "low", numeric, categorical, "low_probability",
-                            cutoff, seed)
+                            cutoff, seed, reg=0.1)
 
 
 SEGMENT_FEATURES = ("orders", "items", "avg_price", "freight_share_pct", "late_pct",
