@@ -8,12 +8,16 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "ordermart", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  partition_bytes: str = "128MB") -> SparkSession:
     """A session with adaptive execution on and the web UI off.
 
-    Adaptive execution coalesces small shuffle partitions, turns joins whose side
-    proves small at run time into broadcast joins, and splits skewed join partitions
-    (one seller may sell a tenth of all items).
+    Adaptive execution coalesces small shuffle partitions toward ``partition_bytes``,
+    turns joins whose side proves small at run time into broadcast joins, and splits
+    skewed join partitions (one seller may sell a tenth of all items). On a large
+    cluster set ``shuffle_partitions`` generously (a few times the executor cores):
+    adaptive execution merges the excess, while too few partitions would spill.
+    Parquet splits are read at ``partition_bytes`` as well.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -22,6 +26,8 @@ def build_session(app_name: str = "ordermart", master: str | None = None,
         builder.config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", partition_bytes)
+        .config("spark.sql.files.maxPartitionBytes", partition_bytes)
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         # Streaming state (seen rows, join buffers, running counts) grows with the
