@@ -2,8 +2,9 @@
 
 Every check yields ``table_name, column_name, check_name, failures, passed``. Row-level
 checks on one table (not-null, accepted values, positive, no-duplicates, row count) are
-folded into a single aggregation per table, so a suite scans each table once; the
-uniqueness check needs its own grouping and the order check its own pass.
+folded into a single aggregation per table, and into the grouping of that table's
+uniqueness check where they allow it, so a suite mostly scans each table once; the
+order check needs its own pass.
 """
 
 from __future__ import annotations
@@ -183,20 +184,71 @@ def tables_exist_check(spark: SparkSession, check: Check, with_suite: bool = Fal
     return _verdicts(row, [check], with_suite)
 
 
+_FOLDABLE = ("not_null", "positive", "row_count")
+
+
+def _foldable(row_checks: Sequence[Check], unique: Check) -> bool:
+    """Whether row-level checks can be answered from a grouping by the unique key."""
+    return all(
+        ch.kind in _FOLDABLE
+        or (ch.kind in ("accepted_values", "no_duplicates") and ch.column == unique.column)
+        for ch in row_checks
+    )
+
+
+def grouped_checks(
+    df: DataFrame, row_checks: Sequence[Check], unique: Check, with_suite: bool = False
+) -> DataFrame:
+    """Evaluates a uniqueness check and row-level checks of the same table in one
+    pass: the rows are grouped by the unique key, carrying partial counts, and every
+    verdict is read off the groups."""
+    key = F.col("_k")
+    partial = [F.count(F.lit(1)).alias("_n")]
+    for i, ch in enumerate(row_checks):
+        if ch.kind == "not_null":
+            partial.append(not_null_failures(ch.column).alias(f"p{i}"))
+        elif ch.kind == "positive":
+            partial.append(positive_failures(ch.column).alias(f"p{i}"))
+    groups = df.groupBy(F.col(unique.column).alias("_k")).agg(*partial)
+    rows = F.coalesce(F.sum("_n"), F.lit(0))
+    finals = []
+    for i, ch in enumerate(row_checks):
+        if ch.kind in ("not_null", "positive"):
+            expr = F.sum(f"p{i}")
+        elif ch.kind == "row_count":
+            ok = rows >= ch.minimum if ch.inclusive else rows > ch.minimum
+            expr = F.when(ok, F.lit(0)).otherwise(F.lit(1))
+        elif ch.kind == "accepted_values":
+            expr = F.count_if(key.isNotNull() & ~key.isin(*ch.values))
+        else:
+            expr = rows - F.count(key)
+        finals.append(F.coalesce(expr, F.lit(0)).alias(f"f{i}"))
+    finals.append(
+        F.count_if(key.isNotNull() & (F.col("_n") > 1)).alias(f"f{len(row_checks)}")
+    )
+    return _verdicts(groups.agg(*finals), [*row_checks, unique], with_suite)
+
+
 def run_checks(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
     checks: Sequence[Check],
     with_suite: bool = True,
 ) -> DataFrame:
-    """Evaluates every check, also when some fail; one verdict row per check."""
+    """Evaluates every check, also when some fail; one verdict row per check.
+
+    Checks of one table share a pass: row-level checks fold into one aggregation,
+    and into the uniqueness check's grouping when the table has one such check whose
+    key the others do not contradict.
+    """
     parts: list[DataFrame] = []
     by_table: dict[str, list[Check]] = {}
+    uniques: dict[str, list[Check]] = {}
     for ch in checks:
         if ch.kind in _ROW_LEVEL:
             by_table.setdefault(ch.table, []).append(ch)
         elif ch.kind == "unique":
-            parts.append(unique_check(tables[ch.table], ch, with_suite))
+            uniques.setdefault(ch.table, []).append(ch)
         elif ch.kind == "sorted":
             parts.append(sorted_check(tables[ch.table], ch, with_suite))
         elif ch.kind == "required_values":
@@ -205,8 +257,15 @@ def run_checks(
             parts.append(tables_exist_check(spark, ch, with_suite))
         else:
             raise ValueError(f"unknown check kind {ch.kind!r}")
-    for table, group in by_table.items():
-        parts.append(row_level_checks(tables[table], group, with_suite))
+    for table in {**by_table, **uniques}:
+        group = by_table.get(table, [])
+        keyed = uniques.get(table, [])
+        if len(keyed) == 1 and _foldable(group, keyed[0]):
+            parts.append(grouped_checks(tables[table], group, keyed[0], with_suite))
+            continue
+        parts += [unique_check(tables[table], ch, with_suite) for ch in keyed]
+        if group:
+            parts.append(row_level_checks(tables[table], group, with_suite))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -92,3 +92,26 @@ def test_single_checks(spark):
     assert quality.check_required_values(df, "k", ["a", "z"]).first()["failures"] == 1
     assert quality.check_sorted(df.coalesce(1), "v").first()["failures"] == 1
     assert quality.check_tables_exist(spark, "no_such_schema", ["t"]).first()["failures"] == 1
+
+
+def test_grouped_checks_equal_separate_checks(spark):
+    df = spark.createDataFrame(
+        [("a", 1.0), ("a", -1.0), ("b", None), (None, 2.0), ("Z", 0.0), ("c", 3.0)],
+        "k string, v double",
+    )
+    unique = Check("t", "k", "unique")
+    row = [
+        Check("t", "k", "not_null"), Check("t", "v", "not_null"), Check("t", "v", "positive"),
+        Check("t", None, "row_count", minimum=6, inclusive=True),
+        Check("t", None, "row_count", minimum=6, inclusive=False),
+        Check("t", "k", "accepted_values", ("a", "b", "c")), Check("t", "k", "no_duplicates"),
+    ]
+    folded = verdicts(quality.grouped_checks(df, row, unique))
+    separate = verdicts(quality.row_level_checks(df, row))
+    separate.update(verdicts(quality.unique_check(df, unique)))
+    assert folded == separate
+    empty = df.where("false")
+    assert verdicts(quality.grouped_checks(empty, row, unique)) == {
+        **verdicts(quality.row_level_checks(empty, row)),
+        **verdicts(quality.unique_check(empty, unique)),
+    }
