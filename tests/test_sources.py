@@ -79,6 +79,7 @@ def test_unpack_archives(spark, scratch):
         buf = io.BytesIO()
         with zipfile.ZipFile(buf, "w") as zf:
             zf.writestr("orders.csv", f"order_id\n{name}\n")
+            # Made up for the test: a member path that tries to escape the output folder.
             zf.writestr("../evil.csv", "x\n")
         with open(os.path.join(zips, f"{name}.zip"), "wb") as f:
             f.write(buf.getvalue())
