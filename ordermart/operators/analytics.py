@@ -20,7 +20,7 @@ from ordermart.functions import (
     round_half_up,
 )
 from ordermart.operators.enrich import on_time_pct
-from ordermart.operators.ranking import rank_within, top_k_within
+from ordermart.operators.ranking import previous_within, rank_within, top_k_within
 
 
 def _state(c: str) -> F.Column:
@@ -534,3 +534,27 @@ def seller_handover_time(
             F.count_if(F.col("_lag") > target_hours * _HOUR_MICROS), F.count(F.lit(1)), 2
         ).alias("over_target_pct"),
     )
+
+
+def repeat_purchase_interval(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """Days between a person's consecutive purchases: per gap length, how many gaps
+    and how many persons show it, to time win-back offers.
+
+    Purchases are ordered by time (then order id) within each person; the previous
+    purchase is found without gathering a person's orders in one task.
+    """
+    p = purchases(raw_orders, raw_customers).select(
+        "customer_unique_id", "order_purchase_timestamp", "order_id"
+    )
+    ordered = previous_within(
+        p, ["customer_unique_id"], ["order_purchase_timestamp", "order_id"],
+        "order_purchase_timestamp", "_prev",
+    )
+    gaps = ordered.where(F.col("_prev").isNotNull()).withColumn(
+        "interval_days",
+        F.datediff(F.to_date("order_purchase_timestamp"), F.to_date("_prev")).cast("int"),
+    )
+    return gaps.groupBy("interval_days").agg(
+        F.count(F.lit(1)).alias("gaps"),
+        F.count_distinct("customer_unique_id").alias("customers"),
+    )

@@ -93,3 +93,48 @@ def rank_within(
         .withColumn(rank_name, rank)
         .select(*df.columns, rank_name)
     )
+
+
+def previous_within(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[str],
+    value_col: str,
+    prev_name: str = "previous",
+) -> DataFrame:
+    """Adds the previous row's ``value_col`` inside each group in a total order (NULL
+    for a group's first row), without a window over whole groups.
+
+    Rows are range-partitioned by (group, order); each row takes its predecessor
+    inside its partition, and a partition's first row takes the last row of the
+    nearest earlier non-empty partition when that row is of the same group. The
+    tagged rows are checkpointed first so every use sees the same layout.
+    ``order_cols`` must define a total order within a group.
+    """
+    work_dir(df.sparkSession)
+    tagged = (
+        df.orderBy(*[F.asc_nulls_first(c) for c in group_cols],
+                   *[F.asc(c) for c in order_cols])
+        .withColumn("_p", F.spark_partition_id())
+        .withColumn("_i", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    group = F.struct(*[F.col(c) for c in group_cols])
+    inner = Window.partitionBy("_p").orderBy("_i")
+    with_inner = tagged.withColumn("_g", group).withColumn(
+        prev_name,
+        F.when(F.lag("_g").over(inner).eqNullSafe(F.col("_g")), F.lag(value_col).over(inner)),
+    ).withColumn("_first", F.lag("_i").over(inner).isNull())
+    ends = tagged.withColumn("_g", group).groupBy("_p").agg(
+        F.max_by("_g", "_i").alias("_last_g"), F.max_by(value_col, "_i").alias("_last_v")
+    )
+    before = ends.withColumn(
+        "_prev_g", F.lag("_last_g").over(Window.orderBy("_p"))
+    ).withColumn("_prev_v", F.lag("_last_v").over(Window.orderBy("_p"))).select(
+        F.col("_p").alias("_bp"), "_prev_g", "_prev_v"
+    )
+    joined = with_inner.join(before, F.col("_p") == F.col("_bp"), "left")
+    boundary = F.col("_first") & F.col("_prev_g").eqNullSafe(F.col("_g"))
+    return joined.withColumn(
+        prev_name, F.when(boundary, F.col("_prev_v")).otherwise(F.col(prev_name))
+    ).select(*df.columns, prev_name)

@@ -478,3 +478,8 @@ def delivery_promise_accuracy_job(spark: SparkSession, raw_dir: str) -> DataFram
 def seller_handover_time_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = _wh(spark, raw_dir)
     return analytics.seller_handover_time(wh.raw["raw_order_items"], wh.raw["raw_orders"])
+
+
+def repeat_purchase_interval_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return analytics.repeat_purchase_interval(wh.raw["raw_orders"], wh.raw["raw_customers"])

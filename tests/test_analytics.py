@@ -212,3 +212,30 @@ def test_seller_handover_time_counts(spark, odd_dir):
     got = {r["seller_id"]: (r["orders"], round(r["over_target_pct"] * r["orders"] / 100))
            for r in analytics.seller_handover_time(items, orders).collect()}
     assert got == want
+
+
+def test_previous_within_matches_window(spark):
+    from ordermart.operators.ranking import previous_within
+
+    rows = [(f"g{i % 3}" if i % 11 else None, i * 7 % 50, f"id{i:03d}") for i in range(90)]
+    df = spark.createDataFrame(rows, "g string, t int, id string").repartition(6)
+    got = {r["id"]: r["previous"] for r in previous_within(df, ["g"], ["t", "id"], "t").collect()}
+    frame = pd.DataFrame(rows, columns=["g", "t", "id"]).fillna({"g": "<null>"})
+    frame = frame.sort_values(["g", "t", "id"])
+    frame["prev"] = frame.groupby("g")["t"].shift(1)
+    want = {i: (None if pd.isna(p) else int(p)) for i, p in zip(frame["id"], frame["prev"])}
+    assert got == want
+
+
+def test_repeat_purchase_interval_matches_pandas(spark, odd_dir):
+    orders = read_raw(spark, odd_dir, "raw_orders")
+    customers = read_raw(spark, odd_dir, "raw_customers")
+    p = analytics.purchases(orders, customers).toPandas().sort_values(
+        ["customer_unique_id", "order_purchase_timestamp", "order_id"])
+    p["d"] = p["order_purchase_timestamp"].dt.normalize()
+    p["gap"] = p.groupby("customer_unique_id")["d"].diff().dt.days
+    g = p.dropna(subset=["gap"])
+    want = {int(k): (len(v), v["customer_unique_id"].nunique()) for k, v in g.groupby("gap")}
+    got = {r["interval_days"]: (r["gaps"], r["customers"]) for r in
+           analytics.repeat_purchase_interval(orders, customers).collect()}
+    assert got == want
