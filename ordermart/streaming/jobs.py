@@ -33,13 +33,14 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     ``path`` is a folder that receives new files, or a single file, which is then
     watched through its folder with a name filter.
     """
-    batch = spark.read.parquet(path)
-    reader = spark.readStream.schema(batch.schema).option(
+    from pyarrow import fs
+
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option(
         "maxFilesPerTrigger", MAX_FILES_PER_TRIGGER
     )
-    files = batch.inputFiles()
     target = path.rstrip("/")
-    if len(files) == 1 and files[0].rstrip("/").endswith(target.split("://")[-1]):
+    filesystem, local = fs.FileSystem.from_uri(target if "://" in target else f"file://{target}")
+    if filesystem.get_file_info(local).type == fs.FileType.File:
         folder, name = target.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
