@@ -10,6 +10,7 @@ they are checked, so a failed run leaves its results visible for inspection.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,8 +56,9 @@ def store_intermediate(
     """
     ensure_schema(spark, schema)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stored = {}
-    for layer, table in STORED_INTERMEDIATE.items():
+
+    def store(item):
+        layer, table = item
         # Hash-partitioning by the bucket key first gives each task one bucket, so
         # each bucket is one file instead of one per writing task.
         (
@@ -68,7 +70,10 @@ def store_intermediate(
             .sortBy("order_id")
             .saveAsTable(f"{schema}.{table}")
         )
-        stored[layer] = spark.table(f"{schema}.{table}")
+        return layer, spark.table(f"{schema}.{table}")
+
+    with ThreadPoolExecutor(max_workers=len(STORED_INTERMEDIATE)) as pool:
+        stored = dict(pool.map(store, STORED_INTERMEDIATE.items()))
     return wh.with_layers(**stored)
 
 

@@ -7,6 +7,7 @@ yet, so stored tables land on shared storage, never in a driver-local folder.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from collections.abc import Mapping, Sequence
 
@@ -69,10 +70,19 @@ def write_tables(
     spark: SparkSession, tables: Mapping[str, DataFrame], schema: str
 ) -> DataFrame:
     """Stores each DataFrame as a Parquet table of the schema, replacing earlier
-    contents, and returns the rows now stored per table."""
+    contents, and returns the rows now stored per table.
+
+    The writes are independent Spark jobs submitted together, so the cluster runs
+    them side by side instead of idling through each job's last tasks.
+    """
     ensure_schema(spark, schema)
-    for name, df in tables.items():
+
+    def store(item):
+        name, df = item
         df.write.mode("overwrite").format("parquet").saveAsTable(f"{schema}.{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        list(pool.map(store, tables.items()))
     return row_counts({name: spark.table(f"{schema}.{name}") for name in tables})
 
 
