@@ -463,7 +463,7 @@ def write_marts_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 def partitioned_order_mart_write_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return catalog.write_partitioned(
         spark, _wh(spark, raw_dir).order_performance, "marts", "mart_order_performance",
-        "order_month",
+        "order_month", within="order_id",
     )
 
 

@@ -87,17 +87,25 @@ def write_tables(
 
 
 def write_partitioned(
-    spark: SparkSession, df: DataFrame, schema: str, table: str, partition_col: str
+    spark: SparkSession,
+    df: DataFrame,
+    schema: str,
+    table: str,
+    partition_col: str,
+    within: str | None = None,
 ) -> DataFrame:
     """Stores a table partitioned by one column, replacing all earlier partitions,
     and returns the stored rows per partition.
 
-    Rows are clustered by the partition value before the write, so each task writes
-    few partitions and each partition gets few files.
+    Rows are range-partitioned by (partition column, ``within``) before the write:
+    each task then holds a contiguous slice, so it writes to one or two partitions and
+    each partition gets few files, while a large partition value (a busy month) is
+    still split across many tasks by the ``within`` key.
     """
     ensure_schema(spark, schema)
+    keys = [partition_col] + ([within] if within else [])
     (
-        df.repartition(partition_col)
+        df.repartitionByRange(*keys)
         .write.mode("overwrite")
         .format("parquet")
         .partitionBy(partition_col)
