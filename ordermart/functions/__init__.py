@@ -8,6 +8,7 @@ from ordermart.functions.money import (
     pct,
     ratio_pct,
     round_half_up,
+    round_quotient,
 )
 from ordermart.functions.dates import day_diff, month_start, ntz
 
@@ -22,4 +23,5 @@ __all__ = [
     "pct",
     "ratio_pct",
     "round_half_up",
+    "round_quotient",
 ]

@@ -53,14 +53,36 @@ def round_half_up(c: Column | str, places: int = 2) -> Column:
     return F.round(_col(c), places).cast("double")
 
 
+# Counts and money sums as ratio operands: 18 integer digits, 2 decimals. Narrow
+# operands keep 14 decimals in the quotient, so rounding it to 2 places is exact
+# unless the denominator exceeds about 10^12.
+_RATIO = DecimalType(20, 2)
+
+
 def ratio_pct(numerator: Column, denominator: Column, places: int = 2) -> Column:
     """``100 * numerator / denominator`` rounded half away from zero; NULL when the
     denominator is 0 or NULL. Both sides may be counts or exact decimals."""
-    num = numerator.cast(DecimalType(38, 2)) * F.lit(100)
-    den = denominator.cast(DecimalType(38, 2))
+    num = numerator.cast(_RATIO) * F.lit(100).cast(DecimalType(3, 0))
+    den = denominator.cast(_RATIO)
     return round_half_up(F.try_divide(num, den), places)
 
 
+def round_quotient(numerator: Column, denominator: Column, places: int = 2) -> Column:
+    """``numerator / denominator`` for whole-number operands, rounded half away from
+    zero with integer arithmetic only, so the result is exact at any size; NULL when
+    the denominator is 0 or NULL. Returns a double."""
+    scale = F.lit(10 ** places).cast(DecimalType(10, 0))
+    num = numerator.cast(DecimalType(38, 0))
+    den = F.nullif(denominator.cast(DecimalType(38, 0)), F.lit(0).cast(DecimalType(38, 0)))
+    two = F.lit(2).cast(DecimalType(1, 0))
+    magnitude = (F.abs(num) * scale * two + den).cast(DecimalType(38, 0))
+    divisor = (den * two).cast(DecimalType(38, 0))
+    # Floor division without a rounded quotient: remove the remainder first, so the
+    # division below is exact.
+    units = ((magnitude - F.pmod(magnitude, divisor)) / divisor).cast(DecimalType(38, 0))
+    return (F.signum(num) * units / scale).cast("double")
+
+
 def pct(flag: Column | str, places: int = 2) -> Column:
     """Percentage of rows where a boolean is true among rows where it is known.
 

@@ -18,6 +18,7 @@ from ordermart.functions import (
     pct,
     ratio_pct,
     round_half_up,
+    round_quotient,
 )
 from ordermart.operators.enrich import on_time_pct
 from ordermart.operators.ranking import previous_within, rank_within, top_k_within
@@ -356,10 +357,12 @@ def product_pair_cooccurrence(raw_items: DataFrame, min_orders: int = 2) -> Data
 _HOUR_MICROS = 3_600_000_000
 
 
-def _hours_mean(micros: str) -> F.Column:
-    return F.try_divide(
+def _hours_mean(micros: str, places: int = 2) -> F.Column:
+    """Mean of a microsecond lag in hours, rounded exactly half away from zero."""
+    return round_quotient(
         F.sum(F.col(micros).cast(DecimalType(20, 0))),
-        (F.count(micros) * F.lit(_HOUR_MICROS)).cast(DecimalType(30, 0)),
+        F.count(micros).cast(DecimalType(20, 0)) * F.lit(_HOUR_MICROS).cast(DecimalType(11, 0)),
+        places,
     )
 
 
@@ -373,11 +376,8 @@ def approval_lag_by_payment_type(raw_orders: DataFrame, raw_payments: DataFrame)
     rows = orders.select("order_id", lag.alias("_lag")).join(first_type, "order_id", "inner")
     return rows.groupBy("payment_type").agg(
         F.count_distinct("order_id").alias("orders"),
-        round_half_up(_hours_mean("_lag"), 2).alias("avg_approval_hours"),
-        round_half_up(
-            F.max("_lag").cast(DecimalType(20, 0)) / F.lit(_HOUR_MICROS).cast(DecimalType(20, 0)),
-            2,
-        ).alias("max_approval_hours"),
+        _hours_mean("_lag").alias("avg_approval_hours"),
+        round_quotient(F.max("_lag"), F.lit(_HOUR_MICROS), 2).alias("max_approval_hours"),
     )
 
 
@@ -394,7 +394,7 @@ def review_response_time(raw_reviews: DataFrame) -> DataFrame:
         .groupBy("review_score")
         .agg(
             F.count(F.lit(1)).alias("reviews"),
-            round_half_up(_hours_mean("_lag"), 2).alias("avg_response_hours"),
+            _hours_mean("_lag").alias("avg_response_hours"),
             ratio_pct(
                 F.count_if(F.col("_lag") <= 24 * _HOUR_MICROS), F.count(F.lit(1)), 2
             ).alias("answered_within_24h_pct"),
@@ -528,7 +528,7 @@ def seller_handover_time(
     hours = F.col("_lag") / F.lit(_HOUR_MICROS)
     return rows.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("orders"),
-        round_half_up(_hours_mean("_lag"), 2).alias("avg_handover_hours"),
+        _hours_mean("_lag").alias("avg_handover_hours"),
         F.round(F.percentile_approx(hours, 0.9, 10_000), 2).alias("p90_handover_hours"),
         ratio_pct(
             F.count_if(F.col("_lag") > target_hours * _HOUR_MICROS), F.count(F.lit(1)), 2

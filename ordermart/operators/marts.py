@@ -50,7 +50,10 @@ def monthly_revenue(enriched: DataFrame, items: DataFrame) -> DataFrame:
             round_half_up(F.coalesce(revenue_sum, F.lit(0).cast(DecimalType(38, 2))), 2)
             .alias("total_revenue"),
             round_half_up(
-                F.try_divide(revenue_sum, F.count("order_revenue").cast(DecimalType(20, 0))),
+                F.try_divide(
+                    revenue_sum.cast(DecimalType(28, 2)),
+                    F.count("order_revenue").cast(DecimalType(20, 0)),
+                ),
                 2,
             ).alias("avg_order_value"),
             round_half_up(exact_mean("actual_delivery_days", scale=0), 1)
