@@ -4,6 +4,7 @@ from ordermart.functions.money import (
     MONEY,
     exact_mean,
     exact_sum,
+    mean_rounded,
     money,
     pct,
     ratio_pct,
@@ -17,6 +18,7 @@ __all__ = [
     "day_diff",
     "exact_mean",
     "exact_sum",
+    "mean_rounded",
     "money",
     "month_start",
     "ntz",

@@ -44,6 +44,16 @@ def exact_mean(c: Column | str, scale: int = 2) -> Column:
     )
 
 
+def mean_rounded(c: Column | str, places: int = 2, scale: int = 2) -> Column:
+    """Mean of the non-NULL values of a ``scale``-place column (cents: 2; integers: 0),
+    rounded half away from zero to ``places`` with integer arithmetic, so the result
+    is exact however many rows are averaged; NULL when all are NULL."""
+    c = _col(c)
+    factor = F.lit(10 ** scale).cast(DecimalType(20, 0))
+    total = F.sum(c.cast(DecimalType(18, scale))) * factor
+    return round_quotient(total, F.count(c).cast(DecimalType(20, 0)) * factor, places)
+
+
 def round_half_up(c: Column | str, places: int = 2) -> Column:
     """Round half away from zero and return a double.
 

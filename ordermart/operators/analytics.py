@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ordermart.functions import (
-    exact_mean,
+    mean_rounded,
     exact_sum,
     month_start,
     pct,
@@ -180,11 +180,11 @@ def state_delivery_performance(enriched: DataFrame) -> DataFrame:
             F.count_distinct(
                 F.when(F.col("order_status") == "delivered", F.col("order_id"))
             ).alias("delivered_orders"),
-            round_half_up(exact_mean("actual_delivery_days", scale=0), 1)
+            mean_rounded("actual_delivery_days", 1, scale=0)
             .alias("avg_delivery_days"),
-            round_half_up(exact_mean("days_late", scale=0), 2).alias("avg_days_late"),
+            mean_rounded("days_late", 2, scale=0).alias("avg_days_late"),
             on_time_pct().alias("on_time_pct"),
-            round_half_up(exact_mean("avg_review_score", scale=2), 2).alias("avg_review_score"),
+            mean_rounded("avg_review_score", 2, scale=2).alias("avg_review_score"),
         )
     )
 
@@ -212,10 +212,10 @@ def seller_customer_state_flows(financials: DataFrame, enriched: DataFrame) -> D
     return per_order.groupBy(*route).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("_items").alias("items"),
-        round_half_up(
-            F.try_divide(F.sum("_freight"), F.sum("_freight_n").cast(DecimalType(20, 0))), 2
+        round_quotient(
+            F.sum("_freight") * F.lit(100).cast(DecimalType(3, 0)), F.sum("_freight_n") * 100, 2
         ).alias("avg_freight"),
-        round_half_up(exact_mean("_days", scale=0), 1).alias("avg_delivery_days"),
+        mean_rounded("_days", 1, scale=0).alias("avg_delivery_days"),
         pct("_on_time").alias("on_time_pct"),
     )
 
@@ -272,7 +272,7 @@ def review_score_by_delay(order_perf: DataFrame, limit: int = 20) -> DataFrame:
     ).withColumn("bucket", F.greatest(F.lit(-limit), F.least(F.lit(limit), "days_late")).cast("int"))
     return rows.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("orders"),
-        round_half_up(exact_mean("avg_review_score", scale=2), 2).alias("avg_review_score"),
+        mean_rounded("avg_review_score", 2, scale=2).alias("avg_review_score"),
         pct(F.col("avg_review_score") <= 2).alias("low_review_pct"),
     )
 
@@ -422,7 +422,7 @@ def freight_by_weight_band(raw_items: DataFrame, raw_products: DataFrame) -> Dat
         .groupBy("band")
         .agg(
             F.count(F.lit(1)).alias("items"),
-            round_half_up(exact_mean("freight_value"), 2).alias("avg_freight"),
+            mean_rounded("freight_value", 2).alias("avg_freight"),
             ratio_pct(
                 exact_sum("freight_value"), F.nullif(exact_sum("price"), F.lit(0)), 2
             ).alias("freight_to_price_pct"),
@@ -497,9 +497,9 @@ def delivery_promise_accuracy(enriched: DataFrame) -> DataFrame:
     margin = F.col("estimated_delivery_days") - F.col("actual_delivery_days")
     return delivered.groupBy("state", "order_month").agg(
         F.count_distinct("order_id").alias("delivered_orders"),
-        round_half_up(exact_mean("estimated_delivery_days", scale=0), 1).alias("avg_promised_days"),
-        round_half_up(exact_mean("actual_delivery_days", scale=0), 1).alias("avg_actual_days"),
-        round_half_up(exact_mean(margin, scale=0), 1).alias("avg_margin_days"),
+        mean_rounded("estimated_delivery_days", 1, scale=0).alias("avg_promised_days"),
+        mean_rounded("actual_delivery_days", 1, scale=0).alias("avg_actual_days"),
+        mean_rounded(margin, 1, scale=0).alias("avg_margin_days"),
         pct(~F.col("is_on_time")).alias("late_pct"),
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions import (
     day_diff,
-    exact_mean,
+    mean_rounded,
     exact_sum,
     month_start,
     pct,
@@ -35,7 +35,7 @@ _CANCELLED = ("canceled", "unavailable")
 def order_review_scores(reviews: DataFrame) -> DataFrame:
     """Per order: mean review score, exact, rounded half away from zero to 2 places."""
     return reviews.groupBy("order_id").agg(
-        round_half_up(exact_mean("review_score", scale=0), 2).alias("avg_review_score")
+        mean_rounded("review_score", 2, scale=0).alias("avg_review_score")
     )
 
 

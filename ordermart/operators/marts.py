@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ordermart.functions import exact_mean, exact_sum, month_start, ratio_pct, round_half_up
+from ordermart.functions import (
+    exact_sum,
+    mean_rounded,
+    month_start,
+    ratio_pct,
+    round_half_up,
+    round_quotient,
+)
 from ordermart.operators.enrich import (
     SELLER_KEYS,
     delivery_status_col,
@@ -49,16 +56,14 @@ def monthly_revenue(enriched: DataFrame, items: DataFrame) -> DataFrame:
             F.count_distinct("customer_unique_id").alias("unique_customers"),
             round_half_up(F.coalesce(revenue_sum, F.lit(0).cast(DecimalType(38, 2))), 2)
             .alias("total_revenue"),
-            round_half_up(
-                F.try_divide(
-                    revenue_sum.cast(DecimalType(28, 2)),
-                    F.count("order_revenue").cast(DecimalType(20, 0)),
-                ),
+            round_quotient(
+                revenue_sum * F.lit(100).cast(DecimalType(3, 0)),
+                F.count("order_revenue") * F.lit(100),
                 2,
             ).alias("avg_order_value"),
-            round_half_up(exact_mean("actual_delivery_days", scale=0), 1)
+            mean_rounded("actual_delivery_days", 1, scale=0)
             .alias("avg_delivery_days"),
-            round_half_up(exact_mean("avg_review_score", scale=2), 2)
+            mean_rounded("avg_review_score", 2, scale=2)
             .alias("avg_review_score"),
             on_time_pct().alias("on_time_pct"),
         )
@@ -92,9 +97,9 @@ def seller_performance(seller_order_rows: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("total_orders"),
         F.sum("items_in_order").alias("total_items_sold"),
         round_half_up(exact_sum("order_revenue"), 2).alias("total_revenue"),
-        round_half_up(exact_mean("order_revenue"), 2).alias("avg_order_revenue"),
+        mean_rounded("order_revenue", 2).alias("avg_order_revenue"),
         round_half_up(exact_sum("order_freight"), 2).alias("total_freight"),
-        round_half_up(exact_mean("avg_review_score", scale=2), 2).alias("avg_review_score"),
+        mean_rounded("avg_review_score", 2, scale=2).alias("avg_review_score"),
         on_time_pct().alias("on_time_delivery_pct"),
     )
 
@@ -115,9 +120,9 @@ def category_performance(financials: DataFrame) -> DataFrame:
             F.count_distinct("product_id").alias("unique_products"),
             F.count("order_item_id").alias("total_items_sold"),
             round_half_up(price_sum, 2).alias("total_revenue"),
-            round_half_up(exact_mean("price"), 2).alias("avg_item_price"),
+            mean_rounded("price", 2).alias("avg_item_price"),
             round_half_up(freight_sum, 2).alias("total_freight"),
-            round_half_up(exact_mean("freight_value"), 2).alias("avg_freight"),
+            mean_rounded("freight_value", 2).alias("avg_freight"),
             ratio_pct(freight_sum, F.nullif(price_sum, F.lit(0)), 2)
             .alias("freight_to_revenue_pct"),
         )
@@ -136,7 +141,7 @@ def payment_analysis(payments: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("order_id").alias("order_count"),
             round_half_up(exact_sum("payment_value"), 2).alias("total_value"),
-            round_half_up(exact_mean("payment_value"), 2).alias("avg_value"),
+            mean_rounded("payment_value", 2).alias("avg_value"),
         )
         .orderBy(
             F.asc_nulls_last("payment_type"), F.asc_nulls_last("payment_installments")

@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions import exact_mean, pct, round_half_up
+from ordermart.functions import mean_rounded, pct, round_half_up
 from ordermart.session import work_dir
 
 # Orders purchased before this day train the models; later orders are scored.
@@ -211,12 +211,12 @@ def seller_profiles(items: DataFrame, orders_kpis: DataFrame, review_scores: Dat
     per_seller = rows.groupBy("seller_id").agg(
         F.count_distinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("items"),
-        round_half_up(exact_mean("price"), 2).alias("avg_price"),
+        mean_rounded("price", 2).alias("avg_price"),
         round_half_up(
             F.try_divide(F.sum("freight_value") * 100, F.sum("total_item_value")), 2
         ).alias("freight_share_pct"),
         pct(~F.col("is_on_time")).alias("late_pct"),
-        round_half_up(exact_mean("avg_review_score", scale=2), 2).alias("avg_review_score"),
+        mean_rounded("avg_review_score", 2, scale=2).alias("avg_review_score"),
     )
     places = sellers.select("seller_id", "seller_state")
     return per_seller.join(places, "seller_id", "left")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ordermart.functions import exact_mean, exact_sum, ratio_pct, round_half_up
+from ordermart.functions import exact_sum, mean_rounded, ratio_pct, round_half_up
 
 
 def run_summary(
@@ -52,9 +52,9 @@ def kpi_tiles(monthly: DataFrame) -> DataFrame:
     return monthly.agg(
         round_half_up(exact_sum("total_revenue"), 2).alias("total_revenue"),
         F.sum("total_orders").alias("total_orders"),
-        round_half_up(exact_mean("avg_order_value"), 2).alias("avg_order_value"),
-        round_half_up(exact_mean("on_time_pct"), 2).alias("on_time_pct"),
-        round_half_up(exact_mean("avg_review_score"), 2).alias("avg_review_score"),
+        mean_rounded("avg_order_value", 2).alias("avg_order_value"),
+        mean_rounded("on_time_pct", 2).alias("on_time_pct"),
+        mean_rounded("avg_review_score", 2).alias("avg_review_score"),
     )
 
 
