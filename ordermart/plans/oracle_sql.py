@@ -283,3 +283,109 @@ SELECT n.relation, COUNT(r.child_key) AS orphan_rows, COUNT(DISTINCT r.child_key
 FROM names n LEFT JOIN rel r ON n.relation = r.relation
 GROUP BY n.relation
 """
+
+
+SELLER_MONTHLY_REVENUE_SQL = f"""
+WITH items AS (SELECT DISTINCT * FROM raw_order_items WHERE order_id IS NOT NULL),
+orders AS (SELECT DISTINCT * FROM raw_orders WHERE order_id IS NOT NULL)
+SELECT i.seller_id, CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS order_month,
+       COUNT(DISTINCT i.order_id) AS orders, COUNT(*) AS items,
+       SUM({_cents('i.price')}) / 100.0 AS revenue,
+       SUM({_cents('i.freight_value')}) / 100.0 AS freight
+FROM items i JOIN orders o ON i.order_id = o.order_id
+GROUP BY 1, 2
+"""
+
+CATEGORY_MONTHLY_REVENUE_SQL = f"""
+WITH items AS (SELECT DISTINCT * FROM raw_order_items WHERE order_id IS NOT NULL),
+orders AS (SELECT DISTINCT * FROM raw_orders WHERE order_id IS NOT NULL)
+SELECT COALESCE(t.product_category_name_english, p.product_category_name) AS category,
+       CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS order_month,
+       COUNT(DISTINCT i.order_id) AS orders, COUNT(*) AS items,
+       SUM({_cents('i.price')}) / 100.0 AS revenue
+FROM items i JOIN orders o ON i.order_id = o.order_id
+LEFT JOIN raw_products p ON i.product_id = p.product_id
+LEFT JOIN raw_product_category_translation t ON p.product_category_name = t.product_category_name
+GROUP BY 1, 2
+"""
+
+STATE_DELIVERY_PERFORMANCE_SQL = f"""
+WITH {_ENRICHED}
+SELECT upper(trim(customer_state)) AS state,
+       COUNT(DISTINCT order_id) AS orders,
+       COUNT(DISTINCT CASE WHEN order_status = 'delivered' THEN order_id END) AS delivered_orders,
+       {_round_ratio('SUM(actual_delivery_days)', 'COUNT(actual_delivery_days)', 1)} AS avg_delivery_days,
+       {_round_ratio('SUM(days_late)', 'COUNT(days_late)', 2)} AS avg_days_late,
+       {_round_ratio('100 * COUNT(*) FILTER (WHERE is_on_time)', 'COUNT(is_on_time)', 2)} AS on_time_pct,
+       {_round_ratio(_cents('SUM(avg_review_score)'), '100 * COUNT(avg_review_score)', 2)}
+           AS avg_review_score
+FROM enriched
+GROUP BY 1
+"""
+
+SHIPPING_LIMIT_COMPLIANCE_SQL = f"""
+WITH items AS (SELECT DISTINCT * FROM raw_order_items WHERE order_id IS NOT NULL),
+orders AS (SELECT DISTINCT * FROM raw_orders
+           WHERE order_id IS NOT NULL AND order_delivered_carrier_date IS NOT NULL)
+SELECT i.seller_id, COUNT(*) AS items,
+       COUNT(*) FILTER (WHERE o.order_delivered_carrier_date > i.shipping_limit_date)
+           AS late_handover_items,
+       {_round_ratio('100 * COUNT(*) FILTER (WHERE o.order_delivered_carrier_date > i.shipping_limit_date)', 'COUNT(*)', 2)}
+           AS late_handover_pct
+FROM items i JOIN orders o ON i.order_id = o.order_id
+GROUP BY 1
+"""
+
+FREIGHT_BY_WEIGHT_BAND_SQL = f"""
+WITH items AS (SELECT DISTINCT * FROM raw_order_items WHERE order_id IS NOT NULL)
+SELECT CASE WHEN p.product_weight_g IS NULL THEN 'unknown'
+            WHEN p.product_weight_g <= 250 THEN '0-250'
+            WHEN p.product_weight_g <= 1000 THEN '250-1000'
+            WHEN p.product_weight_g <= 5000 THEN '1000-5000'
+            WHEN p.product_weight_g <= 20000 THEN '5000-20000'
+            ELSE '20000+' END AS band,
+       COUNT(*) AS items,
+       {_round_ratio(f"SUM({_cents('i.freight_value')})", '100 * COUNT(i.freight_value)', 2)} AS avg_freight,
+       {_round_ratio(f"100 * SUM({_cents('i.freight_value')})", f"SUM({_cents('i.price')})", 2)}
+           AS freight_to_price_pct
+FROM items i LEFT JOIN raw_products p ON i.product_id = p.product_id
+GROUP BY 1
+"""
+
+REVIEW_RESPONSE_TIME_SQL = f"""
+WITH r AS (
+    SELECT DISTINCT * FROM raw_order_reviews
+    WHERE review_id IS NOT NULL AND order_id IS NOT NULL AND review_score IS NOT NULL
+), lags AS (
+    SELECT review_score,
+           date_diff('microsecond', review_creation_date, review_answer_timestamp) AS us
+    FROM r
+)
+SELECT review_score, COUNT(*) AS reviews,
+       {_round_ratio('SUM(us)', 'COUNT(us) * 3600000000', 2)} AS avg_response_hours,
+       {_round_ratio('100 * COUNT(*) FILTER (WHERE us <= 24 * 3600000000)', 'COUNT(*)', 2)}
+           AS answered_within_24h_pct
+FROM lags GROUP BY 1
+"""
+
+ORDER_WEEKDAY_HOUR_COUNTS_SQL = """
+SELECT CAST(isodow(order_purchase_timestamp) AS INTEGER) AS weekday,
+       CAST(hour(order_purchase_timestamp) AS INTEGER) AS hour,
+       COUNT(DISTINCT order_id) AS orders
+FROM raw_orders WHERE order_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DAYS_LATE_DISTRIBUTION_SQL = f"""
+WITH {_ENRICHED}
+SELECT days_late, COUNT(*) AS orders FROM enriched
+WHERE days_late IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+RAW_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}"
+    for t in (
+        "raw_orders", "raw_order_items", "raw_order_payments", "raw_order_reviews",
+        "raw_customers", "raw_sellers", "raw_products", "raw_product_category_translation",
+    )
+)

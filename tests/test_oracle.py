@@ -17,6 +17,19 @@ CASES = [
     ("cohort_retention", jobs.cohort_retention_job, sql.COHORT_RETENTION_SQL, False),
     ("referential_integrity_report", jobs.referential_integrity_report_job,
      sql.REFERENTIAL_INTEGRITY_SQL, False),
+    ("seller_monthly_revenue", jobs.seller_monthly_revenue_job, sql.SELLER_MONTHLY_REVENUE_SQL, False),
+    ("category_monthly_revenue", jobs.category_monthly_revenue_job,
+     sql.CATEGORY_MONTHLY_REVENUE_SQL, False),
+    ("state_delivery_performance", jobs.state_delivery_performance_job,
+     sql.STATE_DELIVERY_PERFORMANCE_SQL, False),
+    ("shipping_limit_compliance", jobs.shipping_limit_compliance_job,
+     sql.SHIPPING_LIMIT_COMPLIANCE_SQL, False),
+    ("freight_by_weight_band", jobs.freight_by_weight_band_job, sql.FREIGHT_BY_WEIGHT_BAND_SQL, False),
+    ("review_response_time", jobs.review_response_time_job, sql.REVIEW_RESPONSE_TIME_SQL, False),
+    ("order_weekday_hour_counts", jobs.order_weekday_hour_counts_job,
+     sql.ORDER_WEEKDAY_HOUR_COUNTS_SQL, False),
+    ("days_late_distribution", jobs.days_late_distribution_job, sql.DAYS_LATE_DISTRIBUTION_SQL, True),
+    ("raw_row_counts", jobs.raw_row_counts_job, sql.RAW_ROW_COUNTS_SQL, False),
 ]
 
 
