@@ -389,3 +389,109 @@ RAW_ROW_COUNTS_SQL = " UNION ALL ".join(
         "raw_customers", "raw_sellers", "raw_products", "raw_product_category_translation",
     )
 )
+
+
+ORDER_REVIEW_SCORES_SQL = f"""
+WITH {_STAGED}
+SELECT order_id, {_round_ratio('SUM(review_score)', 'COUNT(review_score)', 2)} AS avg_review_score
+FROM stg_reviews GROUP BY order_id
+"""
+
+ORDER_REVENUE_SQL = f"""
+SELECT order_id, SUM({_cents('price')}) / 100.0 AS order_revenue
+FROM raw_order_items WHERE order_id IS NOT NULL GROUP BY order_id
+"""
+
+KPI_TILES_SQL = f"""
+WITH m AS ({MONTHLY_REVENUE_SQL})
+SELECT SUM({_cents('total_revenue')}) / 100.0 AS total_revenue,
+       CAST(SUM(total_orders) AS BIGINT) AS total_orders,
+       {_round_ratio(f"SUM({_cents('avg_order_value')})", '100 * COUNT(avg_order_value)', 2)}
+           AS avg_order_value,
+       {_round_ratio(f"SUM({_cents('on_time_pct')})", '100 * COUNT(on_time_pct)', 2)} AS on_time_pct,
+       {_round_ratio(f"SUM({_cents('avg_review_score')})", '100 * COUNT(avg_review_score)', 2)}
+           AS avg_review_score
+FROM m
+"""
+
+PAYMENT_MIX_SQL = f"""
+WITH pa AS ({PAYMENT_ANALYSIS_SQL}),
+t AS (SELECT payment_type, CAST(SUM(order_count) AS BIGINT) AS order_count,
+             SUM({_cents('total_value')}) AS c
+      FROM pa GROUP BY payment_type)
+SELECT payment_type, order_count, c / 100.0 AS total_value,
+       {_round_ratio('100 * c', '(SELECT SUM(c) FROM t)', 2)} AS value_share_pct
+FROM t
+"""
+
+TOP_CATEGORIES_SQL = f"""
+WITH c AS ({CATEGORY_PERFORMANCE_SQL})
+SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC, category) AS INTEGER) AS rank,
+       category, total_orders, total_revenue
+FROM c ORDER BY rank LIMIT 20
+"""
+
+TOP_SELLERS_SQL = f"""
+WITH s AS ({SELLER_PERFORMANCE_SQL})
+SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC NULLS LAST, seller_id) AS INTEGER)
+           AS rank,
+       seller_id, seller_state, total_revenue, total_orders, on_time_delivery_pct
+FROM s ORDER BY rank LIMIT 20
+"""
+
+DELIVERY_STATUS_MIX_SQL = f"""
+WITH o AS ({ORDER_PERFORMANCE_SQL})
+SELECT delivery_status, COUNT(*) AS orders,
+       {_round_ratio('100 * COUNT(*)', '(SELECT COUNT(*) FROM o)', 2)} AS share_pct
+FROM o GROUP BY delivery_status
+"""
+
+MONTHLY_REVENUE_GROWTH_SQL = f"""
+WITH m AS (SELECT order_month, total_revenue, {_cents('total_revenue')} AS c
+           FROM ({MONTHLY_REVENUE_SQL})),
+g AS (SELECT order_month, total_revenue, c,
+             lag(c) OVER (ORDER BY order_month) AS pc,
+             SUM(c) OVER (ORDER BY order_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                 AS cum
+      FROM m)
+SELECT order_month, total_revenue, pc / 100.0 AS prev_revenue,
+       {_round_ratio('100 * (c - pc)', 'pc', 2)} AS growth_pct,
+       cum / 100.0 AS cumulative_revenue
+FROM g ORDER BY order_month
+"""
+
+ORDER_TIMELINE_ANOMALIES_SQL = """
+WITH o AS (SELECT * FROM raw_orders WHERE order_id IS NOT NULL),
+flags AS (
+    SELECT order_id,
+           order_approved_at < order_purchase_timestamp AS approved_before_purchase,
+           order_delivered_carrier_date < order_approved_at AS carrier_before_approval,
+           order_delivered_customer_date < order_delivered_carrier_date AS delivered_before_carrier,
+           order_delivered_customer_date < order_purchase_timestamp AS delivered_before_purchase,
+           order_estimated_delivery_date < order_purchase_timestamp AS estimate_before_purchase,
+           order_status IS NOT DISTINCT FROM 'delivered'
+               AND order_delivered_customer_date IS NULL AS delivered_without_date,
+           order_status IS DISTINCT FROM 'delivered'
+               AND order_delivered_customer_date IS NOT NULL AS not_delivered_with_date,
+           order_status IS NULL OR order_status NOT IN ('created', 'approved', 'invoiced',
+               'processing', 'shipped', 'delivered', 'unavailable', 'canceled')
+               AS status_not_canonical
+    FROM o
+)
+SELECT rule, COUNT(DISTINCT CASE WHEN hit THEN order_id END) AS orders
+FROM flags UNPIVOT (hit FOR rule IN (approved_before_purchase, carrier_before_approval,
+    delivered_before_carrier, delivered_before_purchase, estimate_before_purchase,
+    delivered_without_date, not_delivered_with_date, status_not_canonical))
+GROUP BY rule
+"""
+
+REVIEW_SCORE_BY_DELAY_SQL = f"""
+WITH o AS ({ORDER_PERFORMANCE_SQL})
+SELECT CAST(greatest(-20, least(20, days_late)) AS INTEGER) AS bucket, COUNT(*) AS orders,
+       {_round_ratio(_cents('SUM(avg_review_score)'), '100 * COUNT(avg_review_score)', 2)}
+           AS avg_review_score,
+       {_round_ratio('100 * COUNT(*) FILTER (WHERE avg_review_score <= 2)', 'COUNT(avg_review_score)', 2)}
+           AS low_review_pct
+FROM o WHERE order_status = 'delivered' AND days_late IS NOT NULL
+GROUP BY 1
+"""

@@ -30,6 +30,18 @@ CASES = [
      sql.ORDER_WEEKDAY_HOUR_COUNTS_SQL, False),
     ("days_late_distribution", jobs.days_late_distribution_job, sql.DAYS_LATE_DISTRIBUTION_SQL, True),
     ("raw_row_counts", jobs.raw_row_counts_job, sql.RAW_ROW_COUNTS_SQL, False),
+    ("order_review_scores", jobs.order_review_scores_job, sql.ORDER_REVIEW_SCORES_SQL, False),
+    ("order_revenue", jobs.order_revenue_job, sql.ORDER_REVENUE_SQL, False),
+    ("kpi_tiles", jobs.kpi_tiles_job, sql.KPI_TILES_SQL, False),
+    ("payment_mix", jobs.payment_mix_job, sql.PAYMENT_MIX_SQL, False),
+    ("top_categories", jobs.top_categories_job, sql.TOP_CATEGORIES_SQL, True),
+    ("top_sellers", jobs.top_sellers_job, sql.TOP_SELLERS_SQL, True),
+    ("delivery_status_mix", jobs.delivery_status_mix_job, sql.DELIVERY_STATUS_MIX_SQL, False),
+    ("monthly_revenue_growth", jobs.monthly_revenue_growth_job,
+     sql.MONTHLY_REVENUE_GROWTH_SQL, True),
+    ("order_timeline_anomalies", jobs.order_timeline_anomalies_job,
+     sql.ORDER_TIMELINE_ANOMALIES_SQL, False),
+    ("review_score_by_delay", jobs.review_score_by_delay_job, sql.REVIEW_SCORE_BY_DELAY_SQL, False),
 ]
 
 
