@@ -495,3 +495,209 @@ SELECT CAST(greatest(-20, least(20, days_late)) AS INTEGER) AS bucket, COUNT(*)
 FROM o WHERE order_status = 'delivered' AND days_late IS NOT NULL
 GROUP BY 1
 """
+
+
+STAGE_ORDERS_SQL = """
+SELECT order_id, customer_id, order_status,
+       order_purchase_timestamp AS order_purchase_at, order_approved_at,
+       order_delivered_carrier_date AS delivered_carrier_at,
+       order_delivered_customer_date AS delivered_customer_at,
+       order_estimated_delivery_date AS estimated_delivery_at
+FROM raw_orders WHERE order_id IS NOT NULL
+"""
+
+STAGE_ORDER_ITEMS_SQL = """
+SELECT order_id, order_item_id, product_id, seller_id, shipping_limit_date AS shipping_limit_at,
+       price, freight_value, price + freight_value AS total_item_value
+FROM raw_order_items WHERE order_id IS NOT NULL
+"""
+
+STAGE_PAYMENTS_SQL = """
+SELECT order_id, payment_sequential, payment_type, payment_installments, payment_value
+FROM raw_order_payments WHERE order_id IS NOT NULL
+"""
+
+STAGE_REVIEWS_SQL = """
+SELECT review_id, order_id, review_score, review_comment_title, review_comment_message,
+       review_creation_date AS review_created_at, review_answer_timestamp AS review_answered_at
+FROM raw_order_reviews WHERE review_id IS NOT NULL AND order_id IS NOT NULL
+"""
+
+STAGE_CUSTOMERS_SQL = """
+SELECT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state
+FROM raw_customers WHERE customer_id IS NOT NULL
+"""
+
+STAGE_SELLERS_SQL = """
+SELECT seller_id, seller_zip_code_prefix, seller_city, seller_state
+FROM raw_sellers WHERE seller_id IS NOT NULL
+"""
+
+STAGE_PRODUCTS_SQL = """
+SELECT product_id, product_category_name,
+       CAST(ROUND(CAST(product_name_lenght AS DOUBLE)) AS INTEGER) AS product_name_length,
+       CAST(ROUND(CAST(product_description_lenght AS DOUBLE)) AS INTEGER)
+           AS product_description_length,
+       CAST(ROUND(CAST(product_photos_qty AS DOUBLE)) AS INTEGER) AS product_photos_qty,
+       product_weight_g, product_length_cm, product_height_cm, product_width_cm
+FROM raw_products WHERE product_id IS NOT NULL
+"""
+
+STAGE_CATEGORIES_SQL = """
+SELECT product_category_name, product_category_name_english
+FROM raw_product_category_translation
+WHERE product_category_name IS NOT NULL AND product_category_name_english IS NOT NULL
+"""
+
+TRANSLATE_CATEGORIES_SQL = f"""
+WITH p AS ({STAGE_PRODUCTS_SQL}), c AS ({STAGE_CATEGORIES_SQL})
+SELECT p.*, COALESCE(c.product_category_name_english, p.product_category_name)
+           AS product_category_english
+FROM p LEFT JOIN c ON p.product_category_name = c.product_category_name
+"""
+
+ITEM_FINANCIALS_SQL = f"""
+WITH {_ENRICHED}, totals AS ({ORDER_PAYMENT_TOTALS_SQL})
+SELECT f.order_id, f.order_item_id, f.product_id, f.seller_id, f.seller_state, f.seller_city,
+       f.product_category_name, f.product_category_english, f.price, f.freight_value,
+       f.price + f.freight_value AS total_item_value, t.total_payment_value,
+       t.max_installments, t.payment_types_count
+FROM financials f LEFT JOIN totals t ON f.order_id = t.order_id
+"""
+
+SELLER_ORDERS_SQL = f"""
+WITH {_ENRICHED}
+SELECT f.seller_id, f.seller_state, f.seller_city, f.order_id,
+       SUM({_cents('f.price')}) / 100.0 AS order_revenue,
+       SUM({_cents('f.freight_value')}) / 100.0 AS order_freight,
+       COUNT(f.order_item_id) AS items_in_order,
+       MAX(e.avg_review_score) AS avg_review_score, BOOL_OR(e.is_on_time) AS is_on_time
+FROM financials f LEFT JOIN enriched e ON f.order_id = e.order_id
+GROUP BY 1, 2, 3, 4
+"""
+
+ON_TIME_RATE_SQL = f"""
+WITH {_ENRICHED}
+SELECT order_month,
+       {_round_ratio('100 * COUNT(*) FILTER (WHERE is_on_time)', 'COUNT(is_on_time)', 2)}
+           AS on_time_pct
+FROM enriched WHERE purchased IS NOT NULL GROUP BY order_month
+"""
+
+APPROVAL_LAG_SQL = f"""
+WITH first_type AS (
+    SELECT order_id, arg_min(payment_type, payment_sequential) AS payment_type
+    FROM raw_order_payments GROUP BY order_id
+), o AS (
+    SELECT DISTINCT * FROM raw_orders
+    WHERE order_id IS NOT NULL AND order_approved_at IS NOT NULL
+), lags AS (
+    SELECT o.order_id, f.payment_type,
+           date_diff('microsecond', o.order_purchase_timestamp, o.order_approved_at) AS us
+    FROM o JOIN first_type f ON o.order_id = f.order_id
+)
+SELECT payment_type, COUNT(DISTINCT order_id) AS orders,
+       {_round_ratio('SUM(us)', 'COUNT(us) * 3600000000', 2)} AS avg_approval_hours,
+       {_round_ratio('MAX(us)', '3600000000', 2)} AS max_approval_hours
+FROM lags GROUP BY payment_type
+"""
+
+SELLER_CUSTOMER_STATE_FLOWS_SQL = f"""
+WITH {_ENRICHED},
+j AS (
+    SELECT upper(trim(f.seller_state)) AS seller_state, upper(trim(e.customer_state)) AS customer_state,
+           f.order_id, f.freight_value, e.actual_delivery_days, e.is_on_time
+    FROM financials f JOIN enriched e ON f.order_id = e.order_id
+), per_order AS (
+    SELECT seller_state, customer_state, order_id, COUNT(*) AS items,
+           SUM({_cents('freight_value')}) AS fc, COUNT(freight_value) AS fn,
+           MAX(actual_delivery_days) AS days, BOOL_OR(is_on_time) AS on_time
+    FROM j GROUP BY 1, 2, 3
+)
+SELECT seller_state, customer_state, COUNT(*) AS orders, CAST(SUM(items) AS BIGINT) AS items,
+       {_round_ratio('SUM(fc)', '100 * SUM(fn)', 2)} AS avg_freight,
+       {_round_ratio('SUM(days)', 'COUNT(days)', 1)} AS avg_delivery_days,
+       {_round_ratio('100 * COUNT(*) FILTER (WHERE on_time)', 'COUNT(on_time)', 2)} AS on_time_pct
+FROM per_order GROUP BY 1, 2
+"""
+
+SELLER_RANK_BY_STATE_SQL = f"""
+WITH s AS (SELECT seller_state, seller_id, total_revenue, {_cents('total_revenue')} AS c
+           FROM ({SELLER_PERFORMANCE_SQL}))
+SELECT seller_state, seller_id, total_revenue,
+       CAST(row_number() OVER (PARTITION BY seller_state
+                               ORDER BY total_revenue DESC NULLS LAST, seller_id) AS INTEGER)
+           AS state_rank,
+       {_round_ratio('100 * c', 'SUM(c) OVER (PARTITION BY seller_state)', 2)} AS state_share_pct
+FROM s
+"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = f"""
+WITH {_ENRICHED},
+p AS (
+    SELECT product_category_english AS category, product_id,
+           SUM({_cents('price')}) AS c, COUNT(*) AS items
+    FROM financials
+    WHERE product_id IS NOT NULL AND product_category_english IS NOT NULL
+    GROUP BY 1, 2
+), r AS (
+    SELECT *, row_number() OVER (PARTITION BY category ORDER BY c DESC NULLS LAST, product_id)
+        AS rk
+    FROM p
+)
+SELECT category, CAST(rk AS INTEGER) AS rank, product_id, c / 100.0 AS revenue, items
+FROM r WHERE rk <= 5
+"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+WITH per_order AS (
+    SELECT order_id, COUNT(DISTINCT order_item_id) AS basket_size, SUM({_cents('price')}) AS c
+    FROM (SELECT DISTINCT * FROM raw_order_items WHERE order_id IS NOT NULL)
+    GROUP BY order_id
+), sizes AS (
+    SELECT basket_size, COUNT(*) AS orders, SUM(c) AS c FROM per_order GROUP BY basket_size
+)
+SELECT basket_size, orders, c / 100.0 AS revenue,
+       {_round_ratio('100 * c', '(SELECT SUM(c) FROM sizes)', 2)} AS revenue_share_pct
+FROM sizes
+"""
+
+PAYMENT_RECONCILIATION_SQL = f"""
+WITH i AS (
+    SELECT order_id, SUM({_cents('COALESCE(price, 0) + COALESCE(freight_value, 0)')}) AS ic
+    FROM (SELECT DISTINCT * FROM raw_order_items WHERE order_id IS NOT NULL) GROUP BY order_id
+), p AS (
+    SELECT order_id, SUM({_cents('COALESCE(payment_value, 0)')}) AS pc
+    FROM (SELECT DISTINCT * FROM raw_order_payments WHERE order_id IS NOT NULL) GROUP BY order_id
+)
+SELECT i.order_id, ic / 100.0 AS item_total, pc / 100.0 AS paid, (pc - ic) / 100.0 AS difference
+FROM i JOIN p ON i.order_id = p.order_id
+WHERE ABS(pc - ic) > 1
+"""
+
+NEW_VS_RETURNING_SQL = """
+WITH p AS (
+    SELECT DISTINCT o.order_id, c.customer_unique_id AS person,
+           CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS m
+    FROM (SELECT DISTINCT * FROM raw_orders WHERE order_id IS NOT NULL) o
+    JOIN (SELECT DISTINCT customer_id, customer_unique_id FROM raw_customers) c
+      ON o.customer_id = c.customer_id
+), f AS (SELECT person, MIN(m) AS first_m FROM p GROUP BY person)
+SELECT p.m AS order_month,
+       COUNT(DISTINCT CASE WHEN p.m = f.first_m THEN p.person END) AS new_customers,
+       COUNT(DISTINCT CASE WHEN p.m > f.first_m THEN p.person END) AS returning_customers,
+       COUNT(DISTINCT CASE WHEN p.m = f.first_m THEN p.order_id END) AS new_orders,
+       COUNT(DISTINCT CASE WHEN p.m > f.first_m THEN p.order_id END) AS returning_orders
+FROM p JOIN f ON p.person = f.person
+GROUP BY p.m
+"""
+
+PRODUCT_PAIR_COOCCURRENCE_SQL = """
+WITH b AS (
+    SELECT DISTINCT order_id, product_id FROM raw_order_items
+    WHERE order_id IS NOT NULL AND product_id IS NOT NULL
+)
+SELECT a.product_id AS product_a, c.product_id AS product_b, COUNT(*) AS orders
+FROM b a JOIN b c ON a.order_id = c.order_id AND a.product_id < c.product_id
+GROUP BY 1, 2 HAVING COUNT(*) >= 2
+"""

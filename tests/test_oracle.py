@@ -42,6 +42,32 @@ CASES = [
     ("order_timeline_anomalies", jobs.order_timeline_anomalies_job,
      sql.ORDER_TIMELINE_ANOMALIES_SQL, False),
     ("review_score_by_delay", jobs.review_score_by_delay_job, sql.REVIEW_SCORE_BY_DELAY_SQL, False),
+    ("stage_orders", jobs.stage_orders_job, sql.STAGE_ORDERS_SQL, False),
+    ("stage_order_items", jobs.stage_order_items_job, sql.STAGE_ORDER_ITEMS_SQL, False),
+    ("stage_payments", jobs.stage_payments_job, sql.STAGE_PAYMENTS_SQL, False),
+    ("stage_reviews", jobs.stage_reviews_job, sql.STAGE_REVIEWS_SQL, False),
+    ("stage_customers", jobs.stage_customers_job, sql.STAGE_CUSTOMERS_SQL, False),
+    ("stage_sellers", jobs.stage_sellers_job, sql.STAGE_SELLERS_SQL, False),
+    ("stage_products", jobs.stage_products_job, sql.STAGE_PRODUCTS_SQL, False),
+    ("stage_categories", jobs.stage_categories_job, sql.STAGE_CATEGORIES_SQL, False),
+    ("translate_categories", jobs.translate_categories_job, sql.TRANSLATE_CATEGORIES_SQL, False),
+    ("item_financials", jobs.item_financials_job, sql.ITEM_FINANCIALS_SQL, False),
+    ("seller_orders", jobs.seller_orders_job, sql.SELLER_ORDERS_SQL, False),
+    ("on_time_rate", jobs.on_time_rate_job, sql.ON_TIME_RATE_SQL, False),
+    ("approval_lag_by_payment_type", jobs.approval_lag_by_payment_type_job,
+     sql.APPROVAL_LAG_SQL, False),
+    ("seller_customer_state_flows", jobs.seller_customer_state_flows_job,
+     sql.SELLER_CUSTOMER_STATE_FLOWS_SQL, False),
+    ("seller_rank_by_state", jobs.seller_rank_by_state_job, sql.SELLER_RANK_BY_STATE_SQL, False),
+    ("top_products_per_category", jobs.top_products_per_category_job,
+     sql.TOP_PRODUCTS_PER_CATEGORY_SQL, False),
+    ("basket_size_distribution", jobs.basket_size_distribution_job,
+     sql.BASKET_SIZE_DISTRIBUTION_SQL, False),
+    ("payment_reconciliation", jobs.payment_reconciliation_job, sql.PAYMENT_RECONCILIATION_SQL, False),
+    ("new_vs_returning_customers", jobs.new_vs_returning_customers_job,
+     sql.NEW_VS_RETURNING_SQL, False),
+    ("product_pair_cooccurrence", jobs.product_pair_cooccurrence_job,
+     sql.PRODUCT_PAIR_COOCCURRENCE_SQL, False),
 ]
 
 
