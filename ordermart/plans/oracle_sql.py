@@ -701,3 +701,127 @@ SELECT a.product_id AS product_a, c.product_id AS product_b, COUNT(*) AS orders
 FROM b a JOIN b c ON a.order_id = c.order_id AND a.product_id < c.product_id
 GROUP BY 1, 2 HAVING COUNT(*) >= 2
 """
+
+
+DELIVERY_KPIS_SQL = f"""
+WITH o AS ({STAGE_ORDERS_SQL})
+SELECT o.*,
+       date_diff('day', CAST(order_purchase_at AS DATE), CAST(delivered_customer_at AS DATE))
+           AS actual_delivery_days,
+       date_diff('day', CAST(order_purchase_at AS DATE), CAST(estimated_delivery_at AS DATE))
+           AS estimated_delivery_days,
+       delivered_customer_at <= estimated_delivery_at AS is_on_time,
+       date_diff('day', CAST(estimated_delivery_at AS DATE), CAST(delivered_customer_at AS DATE))
+           AS days_late
+FROM o
+"""
+
+ORDERS_ENRICHED_SQL = f"""
+WITH k AS ({DELIVERY_KPIS_SQL}), c AS ({STAGE_CUSTOMERS_SQL}),
+s AS ({ORDER_REVIEW_SCORES_SQL})
+SELECT k.order_id, k.customer_id, c.customer_unique_id, c.customer_state, c.customer_city,
+       k.order_status, k.order_purchase_at, k.order_approved_at, k.delivered_carrier_at,
+       k.delivered_customer_at, k.estimated_delivery_at, s.avg_review_score,
+       k.actual_delivery_days, k.estimated_delivery_days, k.is_on_time, k.days_late
+FROM k LEFT JOIN c ON k.customer_id = c.customer_id LEFT JOIN s ON k.order_id = s.order_id
+"""
+
+DELIVERY_STATUS_SQL = f"""
+SELECT order_id, order_status, is_on_time, delivery_status FROM ({ORDER_PERFORMANCE_SQL})
+"""
+
+RAW_DUPLICATE_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, COUNT(*) AS total_rows,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows,
+       COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) AS repeated_rows,
+       COUNT(*) FILTER (WHERE {' AND '.join(f'{k} IS NOT NULL' for k in keys)})
+         - (SELECT COUNT(*) FROM (SELECT DISTINCT {', '.join(keys)} FROM {t}
+                                  WHERE {' AND '.join(f'{k} IS NOT NULL' for k in keys)}))
+           AS key_repeats
+FROM {t}"""
+    for t, keys in (
+        ("raw_orders", ("order_id",)),
+        ("raw_order_items", ("order_id", "order_item_id")),
+        ("raw_order_payments", ("order_id", "payment_sequential")),
+        ("raw_order_reviews", ("review_id", "order_id")),
+        ("raw_customers", ("customer_id",)),
+        ("raw_sellers", ("seller_id",)),
+        ("raw_products", ("product_id",)),
+        ("raw_product_category_translation", ("product_category_name",)),
+    )
+)
+
+STREAM_DAILY_ORDER_INTAKE_SQL = """
+SELECT CAST(order_purchase_timestamp AS DATE) AS purchase_date, order_status,
+       COUNT(DISTINCT order_id) AS orders
+FROM raw_orders WHERE order_id IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAM_DEDUPE_ORDERS_SQL = "SELECT DISTINCT * FROM raw_orders WHERE order_id IS NOT NULL"
+
+STREAM_SELLER_REVENUE_SQL = f"""
+SELECT seller_id, COUNT(*) AS items, COUNT(DISTINCT order_id) AS orders,
+       SUM({_cents('price')}) / 100.0 AS revenue
+FROM (SELECT DISTINCT * FROM raw_order_items WHERE order_id IS NOT NULL)
+GROUP BY seller_id
+"""
+
+STREAM_REVIEW_ALERTS_SQL = """
+WITH r AS (
+    SELECT review_id, order_id, any_value(review_score) AS review_score,
+           any_value(review_creation_date) AS review_creation_date
+    FROM raw_order_reviews
+    WHERE review_id IS NOT NULL AND order_id IS NOT NULL AND review_score IN (1, 2)
+    GROUP BY review_id, order_id
+)
+SELECT r.review_id, r.order_id, r.review_score, r.review_creation_date, o.order_status
+FROM r LEFT JOIN (SELECT DISTINCT * FROM raw_orders WHERE order_id IS NOT NULL) o
+  ON r.order_id = o.order_id
+"""
+
+STREAM_HOURLY_REVENUE_SQL = f"""
+WITH j AS (
+    SELECT DISTINCT i.*, date_trunc('hour', o.order_purchase_timestamp) AS purchase_hour
+    FROM raw_order_items i
+    JOIN (SELECT DISTINCT * FROM raw_orders WHERE order_id IS NOT NULL) o
+      ON i.order_id = o.order_id
+)
+SELECT purchase_hour, COUNT(DISTINCT order_id) AS orders,
+       SUM({_cents('price')}) / 100.0 AS revenue
+FROM j GROUP BY purchase_hour
+"""
+
+DELIVERY_PROMISE_ACCURACY_SQL = f"""
+WITH e AS (
+    SELECT DISTINCT upper(trim(customer_state)) AS state,
+           CAST(date_trunc('month', order_purchase_at) AS DATE) AS order_month,
+           order_id, estimated_delivery_days, actual_delivery_days, is_on_time
+    FROM ({ORDERS_ENRICHED_SQL})
+    WHERE order_status = 'delivered' AND actual_delivery_days IS NOT NULL
+      AND estimated_delivery_days IS NOT NULL AND is_on_time IS NOT NULL
+)
+SELECT state, order_month, COUNT(DISTINCT order_id) AS delivered_orders,
+       {_round_ratio('SUM(estimated_delivery_days)', 'COUNT(*)', 1)} AS avg_promised_days,
+       {_round_ratio('SUM(actual_delivery_days)', 'COUNT(*)', 1)} AS avg_actual_days,
+       {_round_ratio('SUM(estimated_delivery_days - actual_delivery_days)', 'COUNT(*)', 1)}
+           AS avg_margin_days,
+       {_round_ratio('100 * COUNT(*) FILTER (WHERE NOT is_on_time)', 'COUNT(*)', 2)} AS late_pct
+FROM e GROUP BY 1, 2
+"""
+
+REPEAT_PURCHASE_INTERVAL_SQL = """
+WITH p AS (
+    SELECT DISTINCT o.order_id, o.order_purchase_timestamp AS ts, c.customer_unique_id AS person
+    FROM (SELECT DISTINCT * FROM raw_orders WHERE order_id IS NOT NULL) o
+    JOIN (SELECT DISTINCT customer_id, customer_unique_id FROM raw_customers) c
+      ON o.customer_id = c.customer_id
+), g AS (
+    SELECT person,
+           date_diff('day', CAST(lag(ts) OVER (PARTITION BY person ORDER BY ts, order_id) AS DATE),
+                     CAST(ts AS DATE)) AS gap
+    FROM p
+)
+SELECT CAST(gap AS INTEGER) AS interval_days, COUNT(*) AS gaps,
+       COUNT(DISTINCT person) AS customers
+FROM g WHERE gap IS NOT NULL GROUP BY 1
+"""

@@ -4,6 +4,7 @@ import pytest
 
 from ordermart.plans import jobs
 from ordermart.plans import oracle_sql as sql
+from ordermart.streaming import jobs as streams
 from tests.helpers import duck, rows_of, same_rows, sql_rows
 
 CASES = [
@@ -68,6 +69,22 @@ CASES = [
      sql.NEW_VS_RETURNING_SQL, False),
     ("product_pair_cooccurrence", jobs.product_pair_cooccurrence_job,
      sql.PRODUCT_PAIR_COOCCURRENCE_SQL, False),
+    ("delivery_kpis", jobs.delivery_kpis_job, sql.DELIVERY_KPIS_SQL, False),
+    ("orders_enriched", jobs.orders_enriched_job, sql.ORDERS_ENRICHED_SQL, False),
+    ("delivery_status", jobs.delivery_status_job, sql.DELIVERY_STATUS_SQL, False),
+    ("raw_duplicate_report", jobs.raw_duplicate_report_job, sql.RAW_DUPLICATE_REPORT_SQL, False),
+    ("delivery_promise_accuracy", jobs.delivery_promise_accuracy_job,
+     sql.DELIVERY_PROMISE_ACCURACY_SQL, False),
+    ("repeat_purchase_interval", jobs.repeat_purchase_interval_job,
+     sql.REPEAT_PURCHASE_INTERVAL_SQL, False),
+    ("stream_daily_order_intake", streams.stream_daily_order_intake_job,
+     sql.STREAM_DAILY_ORDER_INTAKE_SQL, False),
+    ("stream_dedupe_orders", streams.stream_dedupe_orders_job, sql.STREAM_DEDUPE_ORDERS_SQL, False),
+    ("stream_seller_revenue", streams.stream_seller_revenue_job,
+     sql.STREAM_SELLER_REVENUE_SQL, False),
+    ("stream_review_alerts", streams.stream_review_alerts_job, sql.STREAM_REVIEW_ALERTS_SQL, False),
+    ("stream_hourly_revenue", streams.stream_hourly_revenue_job,
+     sql.STREAM_HOURLY_REVENUE_SQL, False),
 ]
 
 
