@@ -825,3 +825,83 @@ SELECT CAST(gap AS INTEGER) AS interval_days, COUNT(*) AS gaps,
        COUNT(DISTINCT person) AS customers
 FROM g WHERE gap IS NOT NULL GROUP BY 1
 """
+
+
+_RAW_FIRST_COLUMNS = (
+    ("raw_orders", "order_id"), ("raw_order_items", "order_id"),
+    ("raw_order_payments", "order_id"), ("raw_order_reviews", "review_id"),
+    ("raw_customers", "customer_id"), ("raw_sellers", "seller_id"),
+    ("raw_products", "product_id"),
+    ("raw_product_category_translation", "product_category_name"),
+)
+
+CHECK_UNIQUE_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, 'unique' AS check_name,
+       COUNT(*) AS failures, COUNT(*) = 0 AS passed
+FROM (SELECT {c} FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING COUNT(*) > 1)"""
+    for t, c in _RAW_FIRST_COLUMNS
+)
+
+CHECK_NO_DUPLICATES_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, 'no_duplicates' AS check_name,
+       COUNT(*) - COUNT(DISTINCT {c}) AS failures, COUNT(*) - COUNT(DISTINCT {c}) = 0 AS passed
+FROM {t}"""
+    for t, c in _RAW_FIRST_COLUMNS
+)
+
+CHECK_ACCEPTED_VALUES_SQL = """
+SELECT 'raw_orders' AS table_name, 'order_status' AS column_name,
+       'accepted_values' AS check_name, COUNT(DISTINCT order_status) AS failures,
+       COUNT(DISTINCT order_status) = 0 AS passed
+FROM raw_orders WHERE order_status NOT IN ('created', 'approved', 'invoiced', 'processing',
+                                           'shipped', 'delivered', 'unavailable', 'canceled')
+UNION ALL
+SELECT 'raw_order_payments', 'payment_type', 'accepted_values', COUNT(DISTINCT payment_type),
+       COUNT(DISTINCT payment_type) = 0
+FROM raw_order_payments
+WHERE payment_type NOT IN ('credit_card', 'boleto', 'voucher', 'debit_card', 'not_defined')
+UNION ALL
+SELECT 'raw_order_reviews', 'review_score', 'accepted_values', COUNT(DISTINCT review_score),
+       COUNT(DISTINCT review_score) = 0
+FROM raw_order_reviews WHERE review_score NOT IN (1, 2, 3, 4, 5)
+"""
+
+CHECK_ROW_COUNT_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, COUNT(*) AS row_count, CAST({m} AS BIGINT) AS minimum,
+       {str(inc).lower()} AS inclusive,
+       CAST(CASE WHEN COUNT(*) {'>=' if inc else '>'} {m} THEN 0 ELSE 1 END AS BIGINT) AS failures,
+       COUNT(*) {'>=' if inc else '>'} {m} AS passed
+FROM {t}"""
+    for t, m, inc in (
+        ("raw_orders", 90000, False), ("raw_order_items", 100000, False),
+        ("raw_order_payments", 95000, False), ("raw_order_reviews", 90000, False),
+        ("raw_customers", 90000, False), ("raw_sellers", 2500, False),
+        ("raw_products", 30000, False), ("raw_product_category_translation", 60, True),
+    )
+)
+
+CHECK_REQUIRED_VALUES_SQL = """
+SELECT v.value, v.value IN (SELECT payment_type FROM raw_order_payments
+                            WHERE order_id IS NOT NULL AND payment_type IS NOT NULL) AS present
+FROM (VALUES ('credit_card'), ('boleto'), ('voucher'), ('debit_card')) v(value)
+"""
+
+REVIEW_COMMENT_TERMS_SQL = """
+WITH r AS (
+    SELECT DISTINCT * FROM raw_order_reviews
+    WHERE review_id IS NOT NULL AND order_id IS NOT NULL AND review_score IS NOT NULL
+      AND review_comment_message IS NOT NULL
+), g AS (
+    SELECT review_id, order_id,
+           CASE WHEN review_score IN (1, 2) THEN 'low' WHEN review_score IN (4, 5) THEN 'high' END
+               AS score_group,
+           regexp_extract_all(review_comment_message, '\\p{L}+') AS terms
+    FROM r
+), t AS (
+    SELECT score_group, review_id, order_id, lower(unnest(terms)) AS term
+    FROM g WHERE score_group IS NOT NULL
+)
+SELECT score_group, term, COUNT(*) AS occurrences,
+       COUNT(DISTINCT (review_id, order_id)) AS reviews
+FROM t GROUP BY 1, 2
+"""

@@ -85,6 +85,12 @@ CASES = [
     ("stream_review_alerts", streams.stream_review_alerts_job, sql.STREAM_REVIEW_ALERTS_SQL, False),
     ("stream_hourly_revenue", streams.stream_hourly_revenue_job,
      sql.STREAM_HOURLY_REVENUE_SQL, False),
+    ("check_unique", jobs.check_unique_job, sql.CHECK_UNIQUE_SQL, False),
+    ("check_no_duplicates", jobs.check_no_duplicates_job, sql.CHECK_NO_DUPLICATES_SQL, False),
+    ("check_accepted_values", jobs.check_accepted_values_job, sql.CHECK_ACCEPTED_VALUES_SQL, False),
+    ("check_row_count", jobs.check_row_count_job, sql.CHECK_ROW_COUNT_SQL, False),
+    ("check_required_values", jobs.check_required_values_job, sql.CHECK_REQUIRED_VALUES_SQL, False),
+    ("review_comment_terms", jobs.review_comment_terms_job, sql.REVIEW_COMMENT_TERMS_SQL, False),
 ]
 
 
