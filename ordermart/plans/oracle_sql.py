@@ -905,3 +905,116 @@ SELECT score_group, term, COUNT(*) AS occurrences,
        COUNT(DISTINCT (review_id, order_id)) AS reviews
 FROM t GROUP BY 1, 2
 """
+
+
+# Columns of each raw table, in order.
+_RAW_TABLE_COLUMNS = {
+    "raw_orders": ("order_id", "customer_id", "order_status", "order_purchase_timestamp",
+                   "order_approved_at", "order_delivered_carrier_date",
+                   "order_delivered_customer_date", "order_estimated_delivery_date"),
+    "raw_order_items": ("order_id", "order_item_id", "product_id", "seller_id",
+                        "shipping_limit_date", "price", "freight_value"),
+    "raw_order_payments": ("order_id", "payment_sequential", "payment_type",
+                           "payment_installments", "payment_value"),
+    "raw_order_reviews": ("review_id", "order_id", "review_score", "review_comment_title",
+                          "review_comment_message", "review_creation_date",
+                          "review_answer_timestamp"),
+    "raw_customers": ("customer_id", "customer_unique_id", "customer_zip_code_prefix",
+                      "customer_city", "customer_state"),
+    "raw_sellers": ("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state"),
+    "raw_products": ("product_id", "product_category_name", "product_name_lenght",
+                     "product_description_lenght", "product_photos_qty", "product_weight_g",
+                     "product_length_cm", "product_height_cm", "product_width_cm"),
+    "raw_product_category_translation": ("product_category_name",
+                                         "product_category_name_english"),
+}
+
+CHECK_NOT_NULL_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, 'not_null' AS check_name,
+       COUNT(*) FILTER (WHERE {c} IS NULL) AS failures,
+       COUNT(*) FILTER (WHERE {c} IS NULL) = 0 AS passed FROM {t}"""
+    for t, cols in _RAW_TABLE_COLUMNS.items() for c in cols
+)
+
+CHECK_POSITIVE_SQL = f"""
+SELECT 'raw_order_items' AS table_name, 'price' AS column_name, 'positive' AS check_name,
+       COUNT(*) FILTER (WHERE price <= 0) AS failures,
+       COUNT(*) FILTER (WHERE price <= 0) = 0 AS passed
+FROM raw_order_items
+UNION ALL
+SELECT 'seller_performance', 'total_revenue', 'positive',
+       COUNT(*) FILTER (WHERE total_revenue <= 0), COUNT(*) FILTER (WHERE total_revenue <= 0) = 0
+FROM ({SELLER_PERFORMANCE_SQL})
+UNION ALL
+SELECT 'monthly_revenue', 'total_revenue', 'positive',
+       COUNT(*) FILTER (WHERE total_revenue <= 0), COUNT(*) FILTER (WHERE total_revenue <= 0) = 0
+FROM ({MONTHLY_REVENUE_SQL})
+"""
+
+# Staging rules per raw table: columns that must be filled, and accepted values.
+_STAGING_RULES = {
+    "raw_orders": (("order_id", "customer_id", "order_status", "order_purchase_timestamp"),
+                   {"order_status": "('created', 'approved', 'invoiced', 'processing', "
+                                    "'shipped', 'delivered', 'unavailable', 'canceled')"}),
+    "raw_order_items": (("order_id", "product_id", "seller_id", "price"), {}),
+    "raw_order_payments": (("order_id", "payment_type", "payment_value"),
+                           {"payment_type": "('credit_card', 'boleto', 'voucher', "
+                                            "'debit_card', 'not_defined')"}),
+    "raw_order_reviews": (("review_id", "order_id", "review_score"),
+                          {"review_score": "(1, 2, 3, 4, 5)"}),
+    "raw_customers": (("customer_id", "customer_unique_id", "customer_state"), {}),
+    "raw_sellers": (("seller_id", "seller_state"), {}),
+    "raw_products": (("product_id",), {}),
+    "raw_product_category_translation": (("product_category_name",
+                                          "product_category_name_english"), {}),
+}
+
+
+def _quarantine_sql(table: str) -> str:
+    filled, accepted = _STAGING_RULES[table]
+    rules = [(f"not_null:{c}", f"{c} IS NULL") for c in filled]
+    rules += [(f"accepted_values:{c}", f"({c} IS NOT NULL AND {c} NOT IN {v})")
+              for c, v in accepted.items()]
+    parts = [f"SELECT '{table}' AS table_name, '{name}' AS rule, "
+             f"COUNT(*) FILTER (WHERE {cond}) AS rows FROM {table}" for name, cond in rules]
+    clean = " OR ".join(cond for _, cond in rules)
+    parts.append(f"SELECT '{table}', 'clean', COUNT(*) FILTER (WHERE NOT ({clean})) FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+VALIDATE_AND_QUARANTINE_RAW_SQL = " UNION ALL ".join(_quarantine_sql(t) for t in _STAGING_RULES)
+
+PUBLISH_VIEWS_SQL = " UNION ALL ".join(
+    f"SELECT '{view}' AS view_name, COUNT(*) AS row_count FROM ({statement})"
+    for view, statement in (
+        ("stg_orders", STAGE_ORDERS_SQL), ("stg_order_items", STAGE_ORDER_ITEMS_SQL),
+        ("stg_order_payments", STAGE_PAYMENTS_SQL), ("stg_order_reviews", STAGE_REVIEWS_SQL),
+        ("stg_customers", STAGE_CUSTOMERS_SQL), ("stg_sellers", STAGE_SELLERS_SQL),
+        ("stg_products", STAGE_PRODUCTS_SQL), ("stg_product_categories", STAGE_CATEGORIES_SQL),
+        ("int_orders_enriched", ORDERS_ENRICHED_SQL),
+        ("int_order_financials", ITEM_FINANCIALS_SQL),
+    )
+)
+
+WRITE_MARTS_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, COUNT(*) AS row_count FROM ({statement})"
+    for table, statement in (
+        ("mart_monthly_revenue", MONTHLY_REVENUE_SQL),
+        ("mart_order_performance", ORDER_PERFORMANCE_SQL),
+        ("mart_seller_performance", SELLER_PERFORMANCE_SQL),
+        ("mart_product_performance", CATEGORY_PERFORMANCE_SQL),
+        ("mart_payment_analysis", PAYMENT_ANALYSIS_SQL),
+    )
+)
+
+PARTITIONED_ORDER_MART_WRITE_SQL = f"""
+SELECT order_month, COUNT(*) AS row_count FROM ({ORDER_PERFORMANCE_SQL}) GROUP BY order_month
+"""
+
+RUN_SUMMARY_SQL = f"""
+SELECT (SELECT COUNT(*) FROM ({ORDER_PERFORMANCE_SQL})) AS orders,
+       COALESCE((SELECT SUM({_cents('total_revenue')}) FROM ({MONTHLY_REVENUE_SQL})), 0) / 100.0
+           AS gmv,
+       (SELECT COUNT(*) FROM ({SELLER_PERFORMANCE_SQL})) AS sellers,
+       (SELECT COUNT(*) FROM ({CATEGORY_PERFORMANCE_SQL})) AS categories
+"""

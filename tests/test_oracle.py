@@ -91,6 +91,15 @@ CASES = [
     ("check_row_count", jobs.check_row_count_job, sql.CHECK_ROW_COUNT_SQL, False),
     ("check_required_values", jobs.check_required_values_job, sql.CHECK_REQUIRED_VALUES_SQL, False),
     ("review_comment_terms", jobs.review_comment_terms_job, sql.REVIEW_COMMENT_TERMS_SQL, False),
+    ("check_not_null", jobs.check_not_null_job, sql.CHECK_NOT_NULL_SQL, False),
+    ("check_positive", jobs.check_positive_job, sql.CHECK_POSITIVE_SQL, False),
+    ("validate_and_quarantine_raw", jobs.validate_and_quarantine_raw_job,
+     sql.VALIDATE_AND_QUARANTINE_RAW_SQL, False),
+    ("publish_views", jobs.publish_views_job, sql.PUBLISH_VIEWS_SQL, False),
+    ("write_marts", jobs.write_marts_job, sql.WRITE_MARTS_SQL, False),
+    ("partitioned_order_mart_write", jobs.partitioned_order_mart_write_job,
+     sql.PARTITIONED_ORDER_MART_WRITE_SQL, False),
+    ("run_summary", jobs.run_summary_job, sql.RUN_SUMMARY_SQL, False),
 ]
 
 
