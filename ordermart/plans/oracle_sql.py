@@ -1018,3 +1018,27 @@ SELECT (SELECT COUNT(*) FROM ({ORDER_PERFORMANCE_SQL})) AS orders,
        (SELECT COUNT(*) FROM ({SELLER_PERFORMANCE_SQL})) AS sellers,
        (SELECT COUNT(*) FROM ({CATEGORY_PERFORMANCE_SQL})) AS categories
 """
+
+
+REVIEW_LINKED_ORDER_GROUPS_SQL = """
+WITH RECURSIVE links AS (
+    SELECT DISTINCT review_id, order_id FROM raw_order_reviews
+    WHERE review_id IS NOT NULL AND order_id IS NOT NULL
+), hubs AS (
+    SELECT review_id, MIN(order_id) AS hub FROM links GROUP BY review_id
+), edges AS (
+    SELECT l.order_id AS src, h.hub AS dst FROM links l JOIN hubs h USING (review_id)
+    WHERE l.order_id <> h.hub
+    UNION
+    SELECT h.hub, l.order_id FROM links l JOIN hubs h USING (review_id)
+    WHERE l.order_id <> h.hub
+), reach(node, start) AS (
+    SELECT DISTINCT order_id, order_id FROM links
+    UNION
+    SELECT e.dst, r.start FROM reach r JOIN edges e ON r.node = e.src
+), groups AS (
+    SELECT node AS order_id, MIN(start) AS group_id FROM reach GROUP BY node
+)
+SELECT order_id, group_id, COUNT(*) OVER (PARTITION BY group_id) AS group_size
+FROM groups QUALIFY COUNT(*) OVER (PARTITION BY group_id) >= 2
+"""

@@ -100,6 +100,8 @@ CASES = [
     ("partitioned_order_mart_write", jobs.partitioned_order_mart_write_job,
      sql.PARTITIONED_ORDER_MART_WRITE_SQL, False),
     ("run_summary", jobs.run_summary_job, sql.RUN_SUMMARY_SQL, False),
+    ("review_linked_order_groups", jobs.review_linked_order_groups_job,
+     sql.REVIEW_LINKED_ORDER_GROUPS_SQL, False),
 ]
 
 
