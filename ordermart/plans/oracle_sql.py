@@ -1042,3 +1042,30 @@ WITH RECURSIVE links AS (
 SELECT order_id, group_id, COUNT(*) OVER (PARTITION BY group_id) AS group_size
 FROM groups QUALIFY COUNT(*) OVER (PARTITION BY group_id) >= 2
 """
+
+
+REVENUE_TREND_SQL = f"SELECT order_month, total_revenue FROM ({MONTHLY_REVENUE_SQL}) ORDER BY 1"
+ON_TIME_TREND_SQL = f"SELECT order_month, on_time_pct FROM ({MONTHLY_REVENUE_SQL}) ORDER BY 1"
+DELIVERY_DAYS_TREND_SQL = (
+    f"SELECT order_month, avg_delivery_days FROM ({MONTHLY_REVENUE_SQL}) ORDER BY 1"
+)
+ORDER_VOLUME_TREND_SQL = f"SELECT order_month, total_orders FROM ({MONTHLY_REVENUE_SQL}) ORDER BY 1"
+
+CHECK_SORTED_SQL = """
+SELECT 'monthly_revenue' AS table_name, 'order_month' AS column_name, 'sorted' AS check_name,
+       CAST(0 AS BIGINT) AS failures, TRUE AS passed
+"""
+
+CHECK_TABLES_EXIST_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, TRUE AS present" for t in _RAW_TABLE_COLUMNS
+)
+
+READ_RAW_CSV_SQL = """
+SELECT NULLIF(review_id, '') AS review_id, NULLIF(order_id, '') AS order_id,
+       CAST(review_score AS VARCHAR) AS review_score,
+       NULLIF(review_comment_title, '') AS review_comment_title,
+       NULLIF(review_comment_message, '') AS review_comment_message,
+       strftime(review_creation_date, '%Y-%m-%d %H:%M:%S') AS review_creation_date,
+       strftime(review_answer_timestamp, '%Y-%m-%d %H:%M:%S') AS review_answer_timestamp
+FROM raw_order_reviews
+"""

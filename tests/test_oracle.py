@@ -102,6 +102,12 @@ CASES = [
     ("run_summary", jobs.run_summary_job, sql.RUN_SUMMARY_SQL, False),
     ("review_linked_order_groups", jobs.review_linked_order_groups_job,
      sql.REVIEW_LINKED_ORDER_GROUPS_SQL, False),
+    ("revenue_trend", jobs.revenue_trend_job, sql.REVENUE_TREND_SQL, True),
+    ("on_time_trend", jobs.on_time_trend_job, sql.ON_TIME_TREND_SQL, True),
+    ("delivery_days_trend", jobs.delivery_days_trend_job, sql.DELIVERY_DAYS_TREND_SQL, True),
+    ("order_volume_trend", jobs.order_volume_trend_job, sql.ORDER_VOLUME_TREND_SQL, True),
+    ("check_sorted", jobs.check_sorted_job, sql.CHECK_SORTED_SQL, False),
+    ("check_tables_exist", jobs.check_tables_exist_job, sql.CHECK_TABLES_EXIST_SQL, False),
 ]
 
 
