@@ -190,7 +190,8 @@ def low_review_model(
     ).fillna(0.0, subset=["n_items"])
     numeric = ["days_late_pos", "actual_days", "est_days", "has_items", "n_items",
                "price_log", "freight_log"]
-    categorical = ["order_status", "delivery_status", "late_band", "days_band"]
+    categorical = ["order_status", "delivery_status", "late_band", "days_band", "customer_state",
+                   "seller_state"]
     # The review signal is weak and noisy: regularise more strongly.
     return _train_and_score(labelled, "low", numeric, categorical, "low_probability",
                             cutoff, seed, reg=0.1)
