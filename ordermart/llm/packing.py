@@ -92,7 +92,7 @@ class WordIds:
             self.hashes = np.insert(self.hashes, at, hashes[new])
             self.ids = np.append(self.ids, ids)
         place = np.searchsorted(self.hashes, hashes)[word]
-        return runs(self.ids, self.starts[place], self.sizes[place]), self.sizes[place]
+        return text.runs(self.ids, self.starts[place], self.sizes[place]), self.sizes[place]
 
     def _encode_new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         letters = [w.rstrip(STOPS) for w in words]
@@ -115,13 +115,7 @@ class WordIds:
         starts[plain] = ends - sizes[plain]
         starts[~plain] = len(fast) + np.cumsum(sizes[~plain]) - sizes[~plain]
         both = np.append(fast, np.array([i for ids in slow for i in ids], np.uint32))
-        return runs(both, starts, sizes), sizes
-
-
-def runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The runs of ``values`` that begin at ``starts``, one after the other."""
-    before = np.cumsum(sizes) - sizes
-    return values[np.repeat(starts - before, sizes) + np.arange(sizes.sum())]
+        return text.runs(both, starts, sizes), sizes
 
 
 _word_ids = cache(WordIds)

@@ -93,3 +93,13 @@ def quality_rules(docs: DataFrame) -> DataFrame:
         return map(measure, text.slices(batches))
 
     return docs.select("doc_id", "text").mapInArrow(run, SCHEMA)
+
+
+def accepted(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all columns, that ``quality_rules`` keeps."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text.slices(batches):
+            yield batch.filter(measure(batch).column("kept"))
+
+    return docs.mapInArrow(run, docs.schema)

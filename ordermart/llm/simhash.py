@@ -49,14 +49,8 @@ def fingerprints(batch: pa.RecordBatch, shingle_words: int = SHINGLE_WORDS) -> n
     data, offsets = text.text_bytes(batch.column("text"))
     data = _LOWER[data]
     starts, ends, first_word = text.words(data, offsets)
-    # The words again, each followed by one space, so that a shingle is one slice.
-    sizes = ends - starts + 1
-    to = np.concatenate(([0], np.cumsum(sizes)))
-    joined = np.full(to[-1], 32, np.uint8)
-    inside = np.ones(to[-1], bool)
-    inside[to[1:] - 1] = False
-    joined[inside] = data[~text.IS_SPACE[data]]
-    joined, begin, end = joined.tobytes(), to[:-1].tolist(), (to[1:] - 1).tolist()
+    joined, places = text.joined(data, starts, ends)  # so that a shingle is one slice
+    begin, end = places[:-1].tolist(), (places[1:] - 1).tolist()
     out = np.zeros(batch.num_rows, np.uint64)
     hashed = xxhash.xxh64_intdigest
     for row, (a, b) in enumerate(zip(first_word[:-1].tolist(), first_word[1:].tolist())):

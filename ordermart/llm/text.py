@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 SPACES = " \t\n\v\f\r"
 IS_SPACE = np.zeros(256, bool)
@@ -61,6 +62,20 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keep: np.ndarray | None = None) -> tuple[bytes, np.ndarray]:
+    """The words (or those to keep), each followed by one space, and where each begins, with
+    the end as the last entry."""
+    content, sizes = data[~IS_SPACE[data]], ends - starts
+    if keep is not None:
+        content, sizes = content[np.repeat(keep, sizes)], sizes[keep]
+    places = np.concatenate(([0], np.cumsum(sizes + 1)))
+    out = np.full(places[-1], 32, np.uint8)
+    inside = np.ones(places[-1], bool)
+    inside[places[1:] - 1] = False
+    out[inside] = content
+    return out.tobytes(), places
+
+
 _POWERS: dict[int, np.ndarray] = {}
 
 
@@ -113,3 +128,20 @@ def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     total = np.zeros(len(values) + 1, np.int64)
     np.cumsum(values, out=total[1:])
     return np.diff(total[offsets])
+
+
+def pack(values: np.ndarray) -> bytes:
+    """32-bit numbers, compressed with their first, second, third and fourth bytes apart."""
+    planes = np.ascontiguousarray(values.astype("<i4").view(np.uint8).reshape(-1, 4).T)
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def unpack(value: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(value), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<i4").ravel().astype(np.int64)
+
+
+def runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` that begin at ``starts``, one after the other."""
+    before = np.cumsum(sizes) - sizes
+    return values[np.repeat(starts - before, sizes) + np.arange(sizes.sum())]
