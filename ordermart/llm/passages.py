@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 
 from ordermart.llm import text
 
-#: Text that a shard's pieces come from, about.
-SHARD_BYTES = 16 << 20
+#: Symbols of text that a shard's pieces come from, about.
+SHARD_SYMBOLS = 4 << 20
 
 PLACE_OFF = ~np.uint64(0xFFFF)
 
@@ -87,33 +88,61 @@ def cut(hashes: text.RunHashes, offsets: np.ndarray, window: int, gram: int) ->
     return heads, lasts, least[heads] & PLACE_OFF, least[heads] != least[lasts]
 
 
-def spread(batch: pa.RecordBatch, split: Split, window: int, gram: int, shards: int) -> pa.RecordBatch:
-    """A batch's pieces in one row per shard; equal pieces are sent once, with each of their
-    places."""
+class Found(NamedTuple):
+    """The pieces of a slice: where their text and symbols begin, by row."""
+
+    raw: bytes
+    hashes: np.ndarray
+    begin: np.ndarray
+    end: np.ndarray
+    row: np.ndarray
+    start: np.ndarray
+    anchor: np.ndarray
+    twice: np.ndarray
+    ids: np.ndarray
+    tags: np.ndarray
+
+
+def find(batch: pa.RecordBatch, split: Split, window: int, gram: int) -> Found:
     data, offsets = text.text_bytes(batch.column("text"))
     symbols, starts, ends, first_symbol = split(data, offsets)
     hashes = text.RunHashes(symbols)
     first, last, anchor, twice = cut(hashes, first_symbol, window, gram)
-    stop = last + window
-    _, example, same = np.unique(hashes.of(first, stop), return_index=True, return_inverse=True)
     row = np.searchsorted(first_symbol, first, "right") - 1
+    return Found(
+        data.tobytes(), hashes.of(first, last + window), starts[first], ends[last + window - 1], row,
+        first - first_symbol[row], anchor, twice,
+        batch.column("doc_id").fill_null(-(2**63)).to_numpy(), batch.column("tag").to_numpy(),
+    )
+
+
+def send(found: list[Found], shards: int) -> pa.RecordBatch:
+    """All pieces in one row per shard; equal ones are sent once, with each of their places."""
+    rows = np.cumsum([0] + [len(f.ids) for f in found])
+    texts = np.cumsum([0] + [len(f.raw) for f in found])
+    raw = b"".join(f.raw for f in found)
+    begin, end = (np.concatenate([getattr(f, c) + at for f, at in zip(found, texts)]) for c in ("begin", "end"))
+    row = np.concatenate([f.row + at for f, at in zip(found, rows)])
+    hashes, start, anchor, twice, ids, tags = (
+        np.concatenate([getattr(f, c) for f in found]) for c in ("hashes", "start", "anchor", "twice", "ids", "tags")
+    )
+    _, example, same = np.unique(hashes, return_index=True, return_inverse=True)
     shard = (text.mix(anchor) % np.uint64(shards)).astype(np.int64)
     by_shard, by_place = np.argsort(shard[example], kind="stable"), np.argsort(shard, kind="stable")
     pieces, place_ends = (np.searchsorted(s, np.arange(shards + 1)) for s in (shard[example][by_shard], shard[by_place]))
     number = np.empty(len(example), np.int64)
-    raw, ids, tags = data.tobytes(), batch.column("doc_id").fill_null(-(2**63)).to_numpy(), batch.column("tag").to_numpy()
+    squeeze = zstandard.ZstdCompressor(level=3).compress
     out = []
     for at in np.flatnonzero(np.diff(pieces)).tolist():
         own, places = by_shard[pieces[at]:pieces[at + 1]], by_place[place_ends[at]:place_ends[at + 1]]
         number[own] = np.arange(len(own))
-        begin, end = starts[first[example[own]]], ends[stop[example[own]] - 1]
-        content = b"".join([raw[a:b] for a, b in zip(begin.tolist(), end.tolist())])
+        one = example[own]
+        content = b"".join([raw[a:b] for a, b in zip(begin[one].tolist(), end[one].tolist())])
         docs, n = np.unique(row[places], return_counts=True)
         out.append((
-            at, zstandard.ZstdCompressor(level=1).compress(content), text.pack(end - begin),
-            text.pack((anchor[example[own]] >> np.uint64(34)).astype(np.int64) << 1 | twice[example[own]]), text.pack(number[same[places]]),
-            text.pack(first[places] - first_symbol[row[places]]), text.pack(n),
-            zstandard.ZstdCompressor(level=1).compress(ids[docs].tobytes()), tags[docs].tobytes(),
+            at, squeeze(content), text.pack(end[one] - begin[one]),
+            text.pack((anchor[one] >> np.uint64(34)).astype(np.int64) << 1 | twice[one]), text.pack(number[same[places]]),
+            text.pack(start[places]), text.pack(n), squeeze(ids[docs].tobytes()), tags[docs].tobytes(),
         ))
     return pa.RecordBatch.from_arrays(
         [pa.array([r[i] for r in out], pa.binary() if i else pa.int64()) for i in range(len(COLUMNS))], COLUMNS
@@ -201,7 +230,7 @@ def _spans(ids: np.ndarray, tags: np.ndarray, starts: np.ndarray, ends: np.ndarr
 
 
 def repeated_spans(docs: DataFrame, split: Split, index: Index, window: int, gram: int,
-                   carry: tuple[str, ...] = ()) -> DataFrame:
+                   symbol_bytes: float = 1, carry: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id, text, spans`` and the columns to carry, for all rows: the symbol spans of windows that stand earlier,
     which is in a smaller ``doc_id`` or further up in the same document. ``spans`` is a list
     of pairs of 32-bit numbers, which may overlap, or null.
@@ -211,14 +240,14 @@ def repeated_spans(docs: DataFrame, split: Split, index: Index, window: int, gra
     """
     tagged = docs.select(F.col("doc_id").cast("long"), "text", *carry, F.hash("text").alias("tag"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = size // SHARD_BYTES + 1
+    shards = int(size / symbol_bytes / SHARD_SYMBOLS) + 1
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text.slices(batches):
-            yield spread(batch, split, window, gram, shards)
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in text.packs(batches, lambda batch: find(batch, split, window, gram)):
+            yield send(found, shards)
 
     kinds = ", ".join(f"{c} binary" for c in COLUMNS[1:])
-    found = tagged.select("doc_id", "text", "tag").mapInArrow(send, f"shard long, {kinds}").groupBy("shard").applyInArrow(
+    found = tagged.select("doc_id", "text", "tag").mapInArrow(spread, f"shard long, {kinds}").groupBy("shard").applyInArrow(
         lambda shard: compare(shard, split, index, window), "doc_id long, tag int, spans binary"
     ).groupBy("doc_id", "tag").agg(F.collect_list("spans").alias("spans"))
     found = found.withColumnsRenamed({"doc_id": "_id", "tag": "_tag"}).hint("shuffle_hash")

@@ -23,6 +23,7 @@ from ordermart.llm.suffix import suffix_ranks
 
 WINDOW = 20
 GRAM = 5
+WORD_BYTES = 3  # of text for each symbol; half the usual, as the index takes more room
 
 
 class WaveletTree:
@@ -129,6 +130,6 @@ def remove_substrings(docs: DataFrame, window: int = WINDOW, carry: tuple[str, .
 
     columns = ["doc_id long, n_words long, n_removed long, kept_sha256 string, kept string"]
     columns += [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in carry]
-    return repeated_spans(docs, split_words, stands_earlier, window, min(GRAM, window), carry).mapInArrow(
+    return repeated_spans(docs, split_words, stands_earlier, window, min(GRAM, window), WORD_BYTES, carry).mapInArrow(
         run, ", ".join(columns)
     )

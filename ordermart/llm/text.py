@@ -8,7 +8,7 @@ so the hash of any word or run of words costs two look-ups.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,9 @@ IS_SPACE = np.zeros(256, bool)
 IS_SPACE[list(SPACES.encode())] = True
 
 #: Texts are worked on in slices of about this many bytes, which bounds a task's memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+#: What several slices send to other tasks is packed together after about as much text.
+PACK_BYTES = 24 << 20
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -50,6 +52,19 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa
             start = end
 
 
+def packs(batches: Iterator[pa.RecordBatch], work: Callable, text: str = "text") -> Iterator[list]:
+    """Lists of what ``work`` makes of the slices of about ``PACK_BYTES`` of text each."""
+    waiting, size = [], 0
+    for batch in slices(batches, text):
+        waiting.append(work(batch))
+        size += batch.column(text).nbytes
+        if size >= PACK_BYTES:
+            yield waiting
+            waiting, size = [], 0
+    if waiting:
+        yield waiting
+
+
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Byte starts and ends of all words, and for each row the number of its first word
     (with the number of words as the last entry)."""

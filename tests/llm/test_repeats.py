@@ -31,8 +31,9 @@ def _made(rng, n=60):
 
 @pytest.mark.parametrize("window,seed", [(12, 1), (30, 2), (100, 3)])
 def test_removed_bytes_match_brute_force(spark, monkeypatch, window, seed):
-    monkeypatch.setattr(passages, "SHARD_BYTES", 3000)
+    monkeypatch.setattr(passages, "SHARD_SYMBOLS", 2000)
     monkeypatch.setattr(text, "SLICE_BYTES", 4000)
+    monkeypatch.setattr(text, "PACK_BYTES", 9000)
     rng = random.Random(seed)
     texts = _made(rng)
     docs = list(zip(rng.sample(range(-50, 500), len(texts)), texts))

@@ -24,8 +24,9 @@ def _brute(docs, window):
 
 @pytest.mark.parametrize("window,seed", [(3, 1), (20, 2)])
 def test_removed_words_match_brute_force(spark, monkeypatch, window, seed):
-    monkeypatch.setattr(passages, "SHARD_BYTES", 4000)
+    monkeypatch.setattr(passages, "SHARD_SYMBOLS", 2000)
     monkeypatch.setattr(text, "SLICE_BYTES", 5000)
+    monkeypatch.setattr(text, "PACK_BYTES", 9000)
     rng = random.Random(seed)
     words = ["ab", "é", "c", "A", "ab,", "dd\x1ce"]
     shared = [" ".join(rng.choices(words, k=rng.randrange(5, 70))) for _ in range(9)]
