@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ordermart.llm import text
 
 #: Symbols of text that a shard's pieces come from, about.
-SHARD_SYMBOLS = 4 << 20
+SHARD_SYMBOLS = 5 << 19
 
 PLACE_OFF = ~np.uint64(0xFFFF)
 

@@ -23,7 +23,7 @@ from ordermart.llm.suffix import suffix_ranks
 
 WINDOW = 20
 GRAM = 5
-WORD_BYTES = 3  # of text for each symbol; half the usual, as the index takes more room
+WORD_BYTES = 4  # of text for each symbol; under the usual, as the index takes more room
 
 
 class WaveletTree:

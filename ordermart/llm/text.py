@@ -21,7 +21,7 @@ IS_SPACE[list(SPACES.encode())] = True
 #: Texts are worked on in slices of about this many bytes, which bounds a task's memory.
 SLICE_BYTES = 2 << 20
 #: What several slices send to other tasks is packed together after about as much text.
-PACK_BYTES = 24 << 20
+PACK_BYTES = 16 << 20
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
