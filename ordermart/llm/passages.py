@@ -131,7 +131,7 @@ def send(found: list[Found], shards: int) -> pa.RecordBatch:
     by_shard, by_place = np.argsort(shard[example], kind="stable"), np.argsort(shard, kind="stable")
     pieces, place_ends = (np.searchsorted(s, np.arange(shards + 1)) for s in (shard[example][by_shard], shard[by_place]))
     number = np.empty(len(example), np.int64)
-    squeeze = zstandard.ZstdCompressor(level=3).compress
+    squeeze = zstandard.ZstdCompressor(level=6).compress
     out = []
     for at in np.flatnonzero(np.diff(pieces)).tolist():
         own, places = by_shard[pieces[at]:pieces[at + 1]], by_place[place_ends[at]:place_ends[at + 1]]

@@ -20,7 +20,7 @@ from ordermart.llm import suffix, text
 from ordermart.llm.passages import Pieces, marked, repeated_spans, split_bytes, window_starts
 
 WINDOW = 100
-GRAM = 20
+GRAM = 16
 #: Places are sorted by so many of the bytes after a window before whole suffixes are ranked.
 NEAR = 128
 
