@@ -754,7 +754,7 @@ FROM {t}"""
 STREAM_DAILY_ORDER_INTAKE_SQL = """
 SELECT CAST(order_purchase_timestamp AS DATE) AS purchase_date, order_status,
        COUNT(DISTINCT order_id) AS orders
-FROM raw_orders WHERE order_id IS NOT NULL GROUP BY 1, 2
+FROM raw_orders GROUP BY 1, 2
 """
 
 STREAM_DEDUPE_ORDERS_SQL = "SELECT DISTINCT * FROM raw_orders WHERE order_id IS NOT NULL"

@@ -14,9 +14,11 @@ import sys
 
 import io
 import posixpath
+import re
 import uuid
 import zipfile
 from collections.abc import Iterator
+from urllib.parse import unquote, urlsplit
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -44,12 +46,16 @@ def safe_member_path(name: str) -> str | None:
     return norm
 
 
-def _archive_folder(archive_path: str) -> str:
-    base = posixpath.basename(archive_path.rstrip("/"))
-    return base[:-4] if base.lower().endswith(".zip") else base
+def archive_folder(archive_path: str, zip_glob: str) -> str:
+    """The archive's path without its ending, from the last folder that the pattern fixes,
+    so that archives of one name in several folders stay apart."""
+    fixed = re.split(r"[*?\[{]", urlsplit(zip_glob).path, maxsplit=1)[0]
+    path = unquote(urlsplit(archive_path).path)
+    relative = path.removeprefix(fixed[:fixed.rfind("/") + 1]).strip("/")
+    return relative[:-4] if relative.lower().endswith(".zip") else relative
 
 
-def _unpack_batches(out_dir: str):
+def _unpack_batches(zip_glob: str, out_dir: str):
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
 
@@ -57,7 +63,7 @@ def _unpack_batches(out_dir: str):
         for batch in batches:
             rows = []
             for archive, content in zip(batch["path"], batch["content"]):
-                folder = f"{root.rstrip('/')}/{_archive_folder(archive)}"
+                folder = f"{root.rstrip('/')}/{archive_folder(archive, zip_glob)}"
                 with zipfile.ZipFile(io.BytesIO(content)) as zf:
                     for info in zf.infolist():
                         if info.is_dir():
@@ -89,7 +95,7 @@ def unpack_archives(spark: SparkSession, zip_glob: str, out_dir: str) -> DataFra
     again when it is read twice and no earlier listing is removed.
     """
     archives = spark.read.format("binaryFile").load(zip_glob).select("path", "content")
-    listing = archives.mapInPandas(_unpack_batches(out_dir), UNPACKED_SCHEMA)
+    listing = archives.mapInPandas(_unpack_batches(zip_glob, out_dir), UNPACKED_SCHEMA)
     target = f"{out_dir.rstrip('/')}/_unpacked/run-{uuid.uuid4().hex}"
     listing.write.parquet(target)
     return spark.read.parquet(target)

@@ -191,6 +191,8 @@ def upsert_by_key(
         .checkpoint(eager=True)
     )
     if partition_col:
+        # An overwrite by partition leaves those alone that no row is left in.
+        emptied = touched.join(merged.select(partition_col).distinct(), partition_col, "left_anti").collect()
         mode_key = "spark.sql.sources.partitionOverwriteMode"
         previous = spark.conf.get(mode_key)
         spark.conf.set(mode_key, "dynamic")
@@ -198,6 +200,9 @@ def upsert_by_key(
             merged.write.insertInto(full, overwrite=True)
         finally:
             spark.conf.set(mode_key, previous)
+        for row in emptied:
+            if row[0] is not None:
+                spark.sql(f"ALTER TABLE {full} DROP IF EXISTS PARTITION (`{partition_col}` = '{row[0]}')")
     else:
         merged.write.mode("overwrite").format("parquet").saveAsTable(full)
     rows = merged.select(F.count(F.lit(1))).scalar()

@@ -83,10 +83,10 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
 def daily_order_intake(
     spark: SparkSession, orders_feed: str, out_dir: str, trigger: dict = DEFAULT_TRIGGER
 ) -> DataFrame:
-    """Running count of distinct orders per purchase day and status."""
+    """Running count of distinct orders per purchase day and status. Rows without an order
+    id count nothing, but their day and status still have a row."""
     counts = (
         read_feed(spark, orders_feed)
-        .where(F.col("order_id").isNotNull())
         .select(
             F.to_date("order_purchase_timestamp").alias("purchase_date"),
             "order_status",
@@ -94,7 +94,7 @@ def daily_order_intake(
         )
         .dropDuplicates(["purchase_date", "order_status", "order_id"])
         .groupBy("purchase_date", "order_status")
-        .agg(F.count(F.lit(1)).alias("orders"))
+        .agg(F.count("order_id").alias("orders"))
     )
     result = f"{out_dir}/result"
     query = (

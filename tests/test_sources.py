@@ -131,3 +131,22 @@ def test_upsert_updates_and_inserts(spark):
                  .select("order_id", "status", "month").collect())
     assert got == [("o1", "delivered", 1), ("o2", "shipped", 1), ("o3", "created", 2),
                    ("o4", "approved", 3)]
+
+
+def test_archives_of_one_name_stay_apart(spark, tmp_path):
+    for drop in ("01", "02"):
+        (tmp_path / "drops" / drop).mkdir(parents=True)
+        with zipfile.ZipFile(tmp_path / "drops" / drop / "daily.zip", "w") as archive:
+            archive.writestr("rows.csv", f"drop\n{drop}\n")
+    rows = unpack_archives(spark, f"{tmp_path}/drops/*/*.zip", str(tmp_path / "out")).collect()
+    assert sorted(open(r.path).read() for r in rows) == ["drop\n01\n", "drop\n02\n"]
+
+
+def test_upsert_moves_a_key_out_of_its_last_partition(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS upserttest")
+    spark.sql("DROP TABLE IF EXISTS upserttest.moved")
+    schema = "order_id string, month string, seen int"
+    for rows in ([("a", "2024-01", 1), ("b", "2024-02", 1)], [("a", "2024-02", 2)]):
+        upsert_by_key(spark, spark.createDataFrame(rows, schema), "upserttest", "moved", "order_id", "month", ["seen"])
+    got = sorted(tuple(r) for r in spark.table("upserttest.moved").select("order_id", "month").collect())
+    assert got == [("a", "2024-02"), ("b", "2024-02")]

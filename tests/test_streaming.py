@@ -57,8 +57,7 @@ def test_daily_intake_counts_late_rows(spark, odd_dir):
     _arrive(spark, paths[2:], feed)
     got = streams.daily_order_intake(spark, feed, os.path.join(work, "job"))
     want = (
-        raw.where(F.col("order_id").isNotNull())
-        .groupBy(F.to_date("order_purchase_timestamp").alias("purchase_date"), "order_status")
+        raw.groupBy(F.to_date("order_purchase_timestamp").alias("purchase_date"), "order_status")
         .agg(F.count_distinct("order_id").alias("orders"))
     )
     assert same_rows(rows_of(got), rows_of(want))
