@@ -21,6 +21,8 @@ from ordermart.llm.passages import Pieces, marked, repeated_spans, split_bytes,
 
 WINDOW = 100
 GRAM = 16
+#: Shards hold this share of the usual text, as every byte takes part in the index.
+SHARD_SHARE = 0.6
 #: Places are sorted by so many of the bytes after a window before whole suffixes are ranked.
 NEAR = 128
 
@@ -167,7 +169,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "spans"],
             )
 
-    return repeated_spans(docs, split_bytes, stands_earlier, window, min(GRAM, window)).mapInArrow(
+    return repeated_spans(docs, split_bytes, stands_earlier, window, min(GRAM, window), SHARD_SHARE).mapInArrow(
         run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<array<long>>"
     )
 
