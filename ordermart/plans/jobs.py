@@ -435,7 +435,7 @@ def check_sorted_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def check_tables_exist_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    catalog.register_raw_tables(spark, raw_dir, "raw")
+    """Which raw tables the catalog schema ``raw`` has, as loading or registering left it."""
     return quality.tables_present(spark, "raw", RAW_TABLES)
 
 

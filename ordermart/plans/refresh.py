@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ordermart.operators import quality, reports
 from ordermart.plans.checks import full_suite
 from ordermart.plans.warehouse import Warehouse
-from ordermart.sources.catalog import ensure_schema, register_raw_tables, write_tables
+from ordermart.sources.catalog import register_raw_tables, store_table, write_tables
 from ordermart.sources.csv import load_raw
 from ordermart.sources.raw import RAW_TABLES
 
@@ -54,23 +54,15 @@ def store_intermediate(
     id (seller orders) needs no shuffle. ``buckets`` defaults to the session's shuffle
     partition count.
     """
-    ensure_schema(spark, schema)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def store(item):
         layer, table = item
         # Hash-partitioning by the bucket key first gives each task one bucket, so
         # each bucket is one file instead of one per writing task.
-        (
-            getattr(wh, layer)
-            .repartition(n, "order_id")
-            .write.mode("overwrite")
-            .format("parquet")
-            .bucketBy(n, "order_id")
-            .sortBy("order_id")
-            .saveAsTable(f"{schema}.{table}")
-        )
-        return layer, spark.table(f"{schema}.{table}")
+        rows = getattr(wh, layer).repartition(n, "order_id")
+        writer = rows.write.bucketBy(n, "order_id").sortBy("order_id")
+        return layer, store_table(spark, writer, schema, table)
 
     with ThreadPoolExecutor(max_workers=len(STORED_INTERMEDIATE)) as pool:
         stored = dict(pool.map(store, STORED_INTERMEDIATE.items()))
@@ -108,17 +100,19 @@ def full_refresh(
 ) -> DataFrame:
     """Rebuilds and stores the marts, runs the check suite, returns the run summary.
 
-    ``raw_dir`` holds the raw tables as Parquet datasets, which are registered in
-    the raw schema; with a ``manifest`` (file name -> table name) it holds a drop of
-    header CSV files instead, which is loaded into the raw schema first.
+    ``raw_dir`` holds the raw tables as Parquet datasets, which are read in place and
+    registered in the raw schema where it lacks them; with a ``manifest`` (file name ->
+    table name) it holds a drop of header CSV files instead, which is loaded into the raw
+    schema first.
     Raises ``ChecksFailed`` after storing when any check fails. Running it again
     replaces the stored marts with the same rows.
     """
     if manifest is None:
         register_raw_tables(spark, raw_dir, raw_schema)
+        wh = Warehouse.from_folder(spark, raw_dir)
     else:
         load_raw(spark, raw_dir, manifest, raw_schema)
-    wh = Warehouse({n: spark.table(f"{raw_schema}.{n}") for n in RAW_TABLES})
+        wh = Warehouse({n: spark.table(f"{raw_schema}.{n}") for n in RAW_TABLES})
     wh = store_intermediate(spark, wh)
     write_tables(spark, wh.marts(), marts_schema)
     stored = {

@@ -1,4 +1,4 @@
-"""Spark session and shared working folder."""
+"""Spark session and its shared folders."""
 
 from __future__ import annotations
 
@@ -43,7 +43,7 @@ def build_session(app_name: str = "ordermart", master: str | None = None,
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints, stream progress and job outputs.
+    """The shared folder for checkpoints and other data that one application needs.
 
     It is the session's checkpoint directory (``spark.checkpoint.dir``). Only a local
     session without one gets a fresh temporary folder; a cluster session without one
@@ -63,3 +63,12 @@ def work_dir(spark: SparkSession) -> str:
     raise RuntimeError(
         "set spark.checkpoint.dir to a folder on shared storage for this job"
     )
+
+
+def store_dir(spark: SparkSession) -> str:
+    """The folder of what outlives an application: stored tables and stream progress.
+
+    It is the session's warehouse folder (``spark.sql.warehouse.dir``), the same in every
+    application and apart from the checkpoints, which may be cleaned up at any time.
+    """
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")

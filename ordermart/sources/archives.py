@@ -1,7 +1,7 @@
 """Unpacking zipped CSV drops onto shared storage, on the executors.
 
-Each archive is one row of a ``binaryFile`` scan, so archives unpack in parallel, one
-task per file. Members are written through ``pyarrow.fs`` (local, HDFS, S3, GCS ...)
+Spark lists the archives and deals their paths to tasks, which read each archive in place,
+member by member, so its size is not bound by memory. Members are written through ``pyarrow.fs`` (local, HDFS, S3, GCS ...)
 under ``<out_dir>/<archive name>/``, so two archives never overwrite each other. A
 member whose path is absolute or climbs out of its folder is rejected, not written.
 Each member is written to a temporary name and then moved into place, so a retried
@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import sys
 
-import io
 import posixpath
 import re
 import uuid
@@ -46,6 +45,16 @@ def safe_member_path(name: str) -> str | None:
     return norm
 
 
+def store_uri(path: str) -> str:
+    """A path of Spark's as ``pyarrow.fs`` names it."""
+    scheme, colon, rest = path.partition(":")
+    if scheme in ("s3a", "s3n"):
+        return f"s3:{rest}"
+    if scheme == "file" and colon:
+        return unquote(urlsplit(path).path)
+    return path
+
+
 def archive_folder(archive_path: str, zip_glob: str) -> str:
     """The archive's path without its ending, from the last folder that the pattern fixes,
     so that archives of one name in several folders stay apart."""
@@ -59,12 +68,13 @@ def _unpack_batches(zip_glob: str, out_dir: str):
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
 
-        filesystem, root = fs.FileSystem.from_uri(out_dir)
+        filesystem, root = fs.FileSystem.from_uri(store_uri(out_dir))
         for batch in batches:
             rows = []
-            for archive, content in zip(batch["path"], batch["content"]):
+            for archive in batch["path"]:
                 folder = f"{root.rstrip('/')}/{archive_folder(archive, zip_glob)}"
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                source, place = fs.FileSystem.from_uri(store_uri(archive))
+                with source.open_input_file(place) as file, zipfile.ZipFile(file) as zf:
                     for info in zf.infolist():
                         if info.is_dir():
                             continue
@@ -94,7 +104,8 @@ def unpack_archives(spark: SparkSession, zip_glob: str, out_dir: str) -> DataFra
     ``out_dir/_unpacked`` for each run, so the returned DataFrame does not unpack
     again when it is read twice and no earlier listing is removed.
     """
-    archives = spark.read.format("binaryFile").load(zip_glob).select("path", "content")
+    archives = spark.read.format("binaryFile").load(zip_glob).select("path")
+    archives = archives.repartition(spark.sparkContext.defaultParallelism, "path")
     listing = archives.mapInPandas(_unpack_batches(zip_glob, out_dir), UNPACKED_SCHEMA)
     target = f"{out_dir.rstrip('/')}/_unpacked/run-{uuid.uuid4().hex}"
     listing.write.parquet(target)

@@ -1,7 +1,9 @@
 """Catalog tables and views: register, load, publish and store.
 
-Schemas are created under the session's shared work folder when they do not exist
-yet, so stored tables land on shared storage, never in a driver-local folder.
+Schemas lie in the session's warehouse folder. Each write of a whole table goes to a new
+folder, and the table's name moves there once all rows are written: a stopped write leaves
+the earlier rows readable and never blocks the next one. Folders of replaced rows stay
+until whoever looks after the storage removes them.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.session import work_dir
@@ -19,26 +21,35 @@ from ordermart.sources.raw import RAW_TABLES, raw_path
 
 
 def ensure_schema(spark: SparkSession, schema: str) -> str:
-    """Creates the catalog schema if needed, located under the shared work folder."""
-    if not spark.catalog.databaseExists(schema):
-        location = f"{work_dir(spark)}/warehouse/{schema}.db"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}` LOCATION '{location}'")
+    """Creates the catalog schema in the warehouse folder if needed."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
     return schema
 
 
+def store_table(spark: SparkSession, writer: DataFrameWriter, schema: str, table: str) -> DataFrame:
+    """Writes a whole table to a new folder and then gives it its name, in place of any
+    earlier table of that name."""
+    new = f"{table}_{uuid.uuid4().hex}"
+    folder = spark.catalog.getDatabase(ensure_schema(spark, schema)).locationUri
+    writer.format("parquet").option("path", f"{folder}/{new}").saveAsTable(f"`{schema}`.`{new}`")
+    spark.sql(f"DROP TABLE IF EXISTS `{schema}`.`{table}`")
+    spark.sql(f"ALTER TABLE `{schema}`.`{new}` RENAME TO `{schema}`.`{table}`")
+    return spark.table(f"`{schema}`.`{table}`")
+
+
 def register_raw_tables(
     spark: SparkSession, raw_dir: str, schema: str = "raw", names: Sequence[str] = RAW_TABLES
 ) -> list[str]:
     """Registers the Parquet raw tables of a folder as external tables of a schema.
 
-    Only catalog entries are written; the data stays where it is. Registering again
-    replaces the entries.
+    Only catalog entries are written; the data stays where it is. A table that the schema
+    already has, such as a loaded one, stays as it is.
     """
     ensure_schema(spark, schema)
     for name in names:
-        spark.sql(f"DROP TABLE IF EXISTS `{schema}`.`{name}`")
-        spark.catalog.createTable(f"{schema}.{name}", path=raw_path(raw_dir, name),
-                                  source="parquet")
+        if not spark.catalog.tableExists(f"{schema}.{name}"):
+            spark.catalog.createTable(f"{schema}.{name}", path=raw_path(raw_dir, name),
+                                      source="parquet")
     return list(names)
 
 
@@ -75,15 +86,13 @@ def write_tables(
     The writes are independent Spark jobs submitted together, so the cluster runs
     them side by side instead of idling through each job's last tasks.
     """
-    ensure_schema(spark, schema)
 
     def store(item):
         name, df = item
-        df.write.mode("overwrite").format("parquet").saveAsTable(f"{schema}.{name}")
+        return name, store_table(spark, df.write, schema, name)
 
     with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-        list(pool.map(store, tables.items()))
-    return row_counts({name: spark.table(f"{schema}.{name}") for name in tables})
+        return row_counts(dict(pool.map(store, tables.items())))
 
 
 def write_partitioned(
@@ -102,20 +111,10 @@ def write_partitioned(
     each partition gets few files, while a large partition value (a busy month) is
     still split across many tasks by the ``within`` key.
     """
-    ensure_schema(spark, schema)
     keys = [partition_col] + ([within] if within else [])
-    (
-        df.repartitionByRange(*keys)
-        .write.mode("overwrite")
-        .format("parquet")
-        .partitionBy(partition_col)
-        .saveAsTable(f"{schema}.{table}")
-    )
-    return (
-        spark.table(f"{schema}.{table}")
-        .groupBy(partition_col)
-        .agg(F.count(F.lit(1)).alias("row_count"))
-    )
+    writer = df.repartitionByRange(*keys).write.partitionBy(partition_col)
+    stored = store_table(spark, writer, schema, table)
+    return stored.groupBy(partition_col).agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def read_stored(spark: SparkSession, schema: str, table: str, columns: Sequence[str]) -> DataFrame:
@@ -154,11 +153,8 @@ def upsert_by_key(
         .select("_row.*")
     )
     if not spark.catalog.tableExists(full):
-        writer = incoming.write.mode("overwrite").format("parquet")
-        if partition_col:
-            writer = writer.partitionBy(partition_col)
-        writer.saveAsTable(full)
-        stored = spark.table(full)
+        writer = incoming.write.partitionBy(partition_col) if partition_col else incoming.write
+        stored = store_table(spark, writer, schema, table)
         return stored.agg(
             F.count(F.lit(1)).alias("inserted"),
             F.lit(0).cast("bigint").alias("updated"),
@@ -201,10 +197,10 @@ def upsert_by_key(
         finally:
             spark.conf.set(mode_key, previous)
         for row in emptied:
-            if row[0] is not None:
-                spark.sql(f"ALTER TABLE {full} DROP IF EXISTS PARTITION (`{partition_col}` = '{row[0]}')")
+            value = "NULL" if row[0] is None else f"'{row[0]}'"
+            spark.sql(f"ALTER TABLE {full} DROP IF EXISTS PARTITION (`{partition_col}` = {value})")
     else:
-        merged.write.mode("overwrite").format("parquet").saveAsTable(full)
+        store_table(spark, merged.write, schema, table)
     rows = merged.select(F.count(F.lit(1))).scalar()
     return summary.select(
         "inserted", "updated", "unchanged", rows.alias("rows_in_touched_partitions")

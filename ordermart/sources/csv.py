@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
-from ordermart.sources.catalog import ensure_schema, row_counts
+from ordermart.sources.catalog import write_tables
 
 
 def _reader(spark: SparkSession):
@@ -20,6 +22,7 @@ def _reader(spark: SparkSession):
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "FAILFAST")
+        .option("unescapedQuoteHandling", "RAISE_ERROR")
         .option("nullValue", "")
         .option("emptyValue", None)
         .option("ignoreLeadingWhiteSpace", False)
@@ -29,26 +32,27 @@ def _reader(spark: SparkSession):
     )
 
 
-def line_separator(spark: SparkSession, path: str) -> str:
-    """The record separator of a CSV drop, read from the end of its header line.
+def line_separator(spark: SparkSession, file: str) -> str:
+    """The record separator of a CSV file, read from the end of its header line.
 
     Spark must be told the separator: otherwise a quoted CR-LF inside a field of a
-    CR-LF file is rewritten to LF. Only the first bytes of one file are read.
+    CR-LF file is rewritten to LF.
     """
-    from pyarrow import fs
-
-    files = sorted(spark.read.text(path).inputFiles())
-    if not files:
+    header = spark.read.option("lineSep", "\n").text(file).first()
+    if header is None or "\r" not in header[0]:
         return "\n"
-    filesystem, file_path = fs.FileSystem.from_uri(files[0])
-    with filesystem.open_input_stream(file_path) as stream:
-        head = stream.read(1 << 16)
-    for i, byte in enumerate(head):
-        if byte == 0x0A:
-            return "\n"
-        if byte == 0x0D:
-            return "\r\n" if head[i + 1:i + 2] == b"\n" else "\r"
-    return "\n"
+    return "\r\n" if header[0].endswith("\r") else "\r"
+
+
+def check_quotes(spark: SparkSession, path: str) -> None:
+    """Fails when a file has an odd number of quotes: its last open quote would take all
+    later records into one field. Files are split over many tasks for this count."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.regexp_count("value", F.lit('"')).alias("quotes")
+    )
+    broken = lines.groupBy("file").agg(F.sum("quotes").alias("quotes")).where("quotes % 2 = 1")
+    if first := broken.first():
+        raise ValueError(f"unclosed quote in {first['file']}")
 
 
 def _strip_bom(df: DataFrame) -> DataFrame:
@@ -65,20 +69,28 @@ def read_raw_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFra
     With ``infer=True`` types are inferred; timestamps are read without a zone, so
     their wall-clock values do not depend on the session time zone.
     A multi-line CSV is not splittable: each file is read by one task, so parallelism
-    comes from the number of files.
+    comes from the number of files. Files may differ in their line ends. An unclosed quote
+    fails the read.
     """
-    sep = line_separator(spark, path)
-    if not infer:
-        return _strip_bom(_reader(spark).option("lineSep", sep).csv(path))
-    inferred = _reader(spark).option("lineSep", sep).option("inferSchema", True).csv(path).schema
-    schema = StructType(
-        [
+    check_quotes(spark, path)
+    by_separator: dict[str, list[str]] = {}
+    for file in sorted(spark.read.text(path).inputFiles()):
+        by_separator.setdefault(line_separator(spark, file), []).append(file)
+    parts = [_read_alike(spark, files, sep, infer) for sep, files in by_separator.items()]
+    return reduce(DataFrame.unionByName, parts) if parts else _reader(spark).csv(path)
+
+
+def _read_alike(spark: SparkSession, files: list[str], sep: str, infer: bool) -> DataFrame:
+    """Files with one record separator, as rows."""
+    reader = _reader(spark).option("lineSep", sep)
+    if infer:
+        inferred = reader.option("inferSchema", True).csv(files).schema
+        reader = _reader(spark).option("lineSep", sep).schema(StructType([
             StructField(f.name, TimestampNTZType() if isinstance(f.dataType, TimestampType)
                         else f.dataType, True)
             for f in inferred
-        ]
-    )
-    return _strip_bom(_reader(spark).option("lineSep", sep).schema(schema).csv(path))
+        ]))
+    return _strip_bom(reader.csv(files))
 
 
 def load_raw(
@@ -100,8 +112,7 @@ def load_raw(
         try:
             frames[table] = read_raw_csv(spark, path)
         except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             raise FileNotFoundError(f"manifest file missing: {path}") from exc
-    ensure_schema(spark, schema)
-    for table, df in frames.items():
-        df.write.mode("overwrite").format("parquet").saveAsTable(f"{schema}.{table}")
-    return row_counts({t: spark.table(f"{schema}.{t}") for t in frames})
+    return write_tables(spark, frames, schema)

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.functions import exact_sum, round_half_up
 from ordermart.operators.analytics import distinct_orders
-from ordermart.session import work_dir
+from ordermart.session import store_dir
 from ordermart.sources.raw import raw_path, read_raw
 
 DEFAULT_TRIGGER = {"availableNow": True}
@@ -27,20 +27,24 @@ DEFAULT_TRIGGER = {"availableNow": True}
 MAX_FILES_PER_TRIGGER = 64
 
 
+def file_status(spark: SparkSession, path: str):
+    """What the file system of Spark says about a file or folder."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return place.getFileSystem(settings).getFileStatus(place)
+
+
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet feed as a stream; the schema is taken from the files present.
 
     ``path`` is a folder that receives new files, or a single file, which is then
     watched through its folder with a name filter.
     """
-    from pyarrow import fs
-
     reader = spark.readStream.schema(spark.read.parquet(path).schema).option(
         "maxFilesPerTrigger", MAX_FILES_PER_TRIGGER
     )
     target = path.rstrip("/")
-    filesystem, local = fs.FileSystem.from_uri(target if "://" in target else f"file://{target}")
-    if filesystem.get_file_info(local).type == fs.FileType.File:
+    if file_status(spark, target).isFile():
         folder, name = target.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
@@ -255,44 +259,39 @@ def hourly_revenue(
     )
 
 
-def _stream_dir(spark: SparkSession, job: str, source: str) -> str:
-    """Progress and sink folder of one streaming job over one source folder, on the
-    session's shared work folder; a rerun resumes from it."""
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/streams/{job}/{tag}"
+def _stream_dir(spark: SparkSession, job: str, *feeds: str) -> str:
+    """Progress and sink folder of one streaming job over its feeds. It lies in the
+    warehouse folder, so a later application resumes from it. A feed that is a single file
+    starts anew when the file is replaced; a folder goes on with its new files."""
+    parts = []
+    for feed in feeds:
+        status = file_status(spark, feed)
+        parts.append(f"{status.getPath()} {status.getModificationTime() if status.isFile() else ''}")
+    tag = hashlib.sha1("\n".join(parts).encode()).hexdigest()[:12]
+    return f"{store_dir(spark)}/streams/{job}/{tag}"
 
 
 def stream_daily_order_intake_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return daily_order_intake(
-        spark, raw_path(raw_dir, "raw_orders"), _stream_dir(spark, "daily_order_intake", raw_dir)
-    )
+    feed = raw_path(raw_dir, "raw_orders")
+    return daily_order_intake(spark, feed, _stream_dir(spark, "daily_order_intake", feed))
 
 
 def stream_dedupe_orders_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return dedupe_orders(
-        spark, raw_path(raw_dir, "raw_orders"), _stream_dir(spark, "dedupe_orders", raw_dir)
-    )
+    feed = raw_path(raw_dir, "raw_orders")
+    return dedupe_orders(spark, feed, _stream_dir(spark, "dedupe_orders", feed))
 
 
 def stream_seller_revenue_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return seller_revenue(
-        spark, raw_path(raw_dir, "raw_order_items"), _stream_dir(spark, "seller_revenue", raw_dir)
-    )
+    feed = raw_path(raw_dir, "raw_order_items")
+    return seller_revenue(spark, feed, _stream_dir(spark, "seller_revenue", feed))
 
 
 def stream_review_alerts_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return review_alerts(
-        spark,
-        raw_path(raw_dir, "raw_order_reviews"),
-        read_raw(spark, raw_dir, "raw_orders"),
-        _stream_dir(spark, "review_alerts", raw_dir),
-    )
+    feed = raw_path(raw_dir, "raw_order_reviews")
+    orders = read_raw(spark, raw_dir, "raw_orders")
+    return review_alerts(spark, feed, orders, _stream_dir(spark, "review_alerts", feed))
 
 
 def stream_hourly_revenue_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return hourly_revenue(
-        spark,
-        raw_path(raw_dir, "raw_order_items"),
-        raw_path(raw_dir, "raw_orders"),
-        _stream_dir(spark, "hourly_revenue", raw_dir),
-    )
+    items, orders = raw_path(raw_dir, "raw_order_items"), raw_path(raw_dir, "raw_orders")
+    return hourly_revenue(spark, items, orders, _stream_dir(spark, "hourly_revenue", items, orders))

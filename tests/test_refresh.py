@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermart.plans import refresh
 from ordermart.plans.warehouse import Warehouse
+from ordermart.sources.raw import RAW_TABLES
 
 LOW_FLOORS = {
     "raw_floors": {t: (1, True) for t in (
@@ -113,3 +114,15 @@ def test_invariants(spark, sf01):
     per_item = (wh.financials.join(wh.enriched.groupBy("order_id").count(), "order_id", "left")
                 .agg(F.sum(F.col("price") * F.coalesce("count", F.lit(1)))).first()[0])
     assert abs(seller_total - per_item) < 0.005
+
+
+def test_refresh_from_a_csv_drop(spark):
+    folder, drop = _drop(spark, tempfile.mkdtemp(prefix="drop-")), tempfile.mkdtemp(prefix="csv-")
+    manifest = {f"{name}.csv": name for name in RAW_TABLES}
+    for file, name in manifest.items():
+        rows = spark.read.parquet(f"{folder}/{name}.parquet")
+        rows.select([F.date_format(c, "yyyy-MM-dd HH:mm:ss").alias(c) if t == "timestamp_ntz" else c
+                     for c, t in rows.dtypes]).write.option("header", True).csv(f"{drop}/{file}")
+    summary = refresh.full_refresh(spark, drop, marts_schema="marts_csv", raw_schema="raw_csv",
+                                   manifest=manifest, **LOW_FLOORS)
+    assert [tuple(r) for r in summary.collect()] == [(3, 55.0, 2, 2)]

@@ -150,3 +150,49 @@ def test_upsert_moves_a_key_out_of_its_last_partition(spark):
         upsert_by_key(spark, spark.createDataFrame(rows, schema), "upserttest", "moved", "order_id", "month", ["seen"])
     got = sorted(tuple(r) for r in spark.table("upserttest.moved").select("order_id", "month").collect())
     assert got == [("a", "2024-02"), ("b", "2024-02")]
+
+
+def test_an_unclosed_quote_fails_the_read(spark, tmp_path):
+    # Deliberately broken text, made up for the test.
+    (tmp_path / "last.csv").write_text('a,b\n1,"open\n2,x\n3,y\n')
+    with pytest.raises(ValueError, match="last.csv"):
+        read_raw_csv(spark, str(tmp_path / "last.csv"))
+    (tmp_path / "two.csv").write_text('a,b\n1,"open\n2,"open again\n3,y\n')
+    with pytest.raises(Exception, match="(?i)malformed|quote"):
+        read_raw_csv(spark, str(tmp_path / "two.csv")).collect()
+
+
+def test_files_of_one_drop_may_end_lines_differently(spark, tmp_path):
+    (tmp_path / "unix.csv").write_bytes(b'a,b\n1,"x\ny"\n')
+    (tmp_path / "windows.csv").write_bytes(b'a,b\r\n2,"x\r\ny"\r\n')
+    rows = sorted(tuple(r) for r in read_raw_csv(spark, str(tmp_path)).collect())
+    assert rows == [("1", "x\ny"), ("2", "x\r\ny")]
+
+
+def test_a_stopped_write_keeps_the_table_and_blocks_nothing(spark):
+    good = spark.range(3)
+    write_tables(spark, {"kept": good}, "stoptest")
+    failing = spark.range(5).selectExpr("IF(id = 4, raise_error('stopped'), id) AS id")
+    with pytest.raises(Exception, match="stopped"):
+        write_tables(spark, {"kept": failing}, "stoptest")
+    assert spark.table("stoptest.kept").count() == 3
+    folder = spark.catalog.getDatabase("stoptest").locationUri
+    spark.range(1).write.parquet(f"{folder}/fresh")
+    write_tables(spark, {"kept": spark.range(7), "fresh": good}, "stoptest")
+    assert (spark.table("stoptest.kept").count(), spark.table("stoptest.fresh").count()) == (7, 3)
+
+
+def test_registering_leaves_loaded_tables_alone(spark, sf01):
+    write_tables(spark, {"raw_sellers": spark.createDataFrame([("s1",)], "seller_id string")}, "loadedtest")
+    register_raw_tables(spark, sf01, "loadedtest")
+    assert [r[0] for r in spark.table("loadedtest.raw_sellers").collect()] == ["s1"]
+
+
+def test_upsert_empties_the_partition_of_rows_without_one(spark):
+    schema = "order_id string, month string, seen int"
+    spark.sql("CREATE DATABASE IF NOT EXISTS upserttest")
+    spark.sql("DROP TABLE IF EXISTS upserttest.undated")
+    for rows in ([("a", None, 1), ("b", "2024-02", 1)], [("a", "2024-02", 2)]):
+        upsert_by_key(spark, spark.createDataFrame(rows, schema), "upserttest", "undated", "order_id", "month", ["seen"])
+    got = sorted(tuple(r) for r in spark.table("upserttest.undated").select("order_id", "month").collect())
+    assert got == [("a", "2024-02"), ("b", "2024-02")]
