@@ -558,3 +558,126 @@ def repeat_purchase_interval(raw_orders: DataFrame, raw_customers: DataFrame) ->
         F.count(F.lit(1)).alias("gaps"),
         F.count_distinct("customer_unique_id").alias("customers"),
     )
+
+
+def category_cross_sell_lift(raw_items: DataFrame, products: DataFrame) -> DataFrame:
+    """How much likelier an order holds one category given another, per pair of categories
+    that some order holds together.
+
+    ``products`` carry ``product_category_english``. Each order becomes one sorted set of
+    categories, so pairs are bounded by the number of categories and repeated items add
+    nothing. A category paired with itself counts its orders, an empty pair counts all
+    orders; the windows only see the counted pairs, never orders.
+    """
+    category = F.col("product_category_english")
+    baskets = (
+        raw_items.where(F.col("order_id").isNotNull())
+        .join(products.where(category.isNotNull()), "product_id")
+        .groupBy("order_id")
+        .agg(F.array_sort(F.collect_set(category)).alias("held"))
+    )
+    pairs = F.flatten(F.transform(
+        "held",
+        lambda a: F.transform(
+            F.filter("held", lambda b: b >= a),
+            lambda b: F.struct(a.alias("category_a"), b.alias("category_b")),
+        ),
+    ))
+    everything = F.array(F.struct(F.lit(None).cast("string").alias("category_a"),
+                                  F.lit(None).cast("string").alias("category_b")))
+    counts = (
+        baskets.select(F.explode(F.concat(pairs, everything)).alias("pair"))
+        .groupBy("pair.category_a", "pair.category_b")
+        .agg(F.count(F.lit(1)).alias("orders_both"))
+    )
+    own = F.when(F.col("category_a") == F.col("category_b"), F.col("orders_both"))
+    total = F.when(F.col("category_a").isNull(), F.col("orders_both"))
+    return (
+        counts.withColumn("orders_a", F.max(own).over(Window.partitionBy("category_a")))
+        .withColumn("orders_b", F.max(own).over(Window.partitionBy("category_b")))
+        .withColumn("_all", F.max(total).over(Window.partitionBy()))
+        .where(F.col("category_a") < F.col("category_b"))
+        .select(
+            "category_a", "category_b", "orders_a", "orders_b", "orders_both",
+            (F.col("orders_both").cast("double") * F.col("_all")
+             / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"),
+        )
+    )
+
+
+def daily_open_orders(raw_orders: DataFrame) -> DataFrame:
+    """Orders still open at the end of each day: waiting for hand-over, or in transit.
+
+    Canceled and unavailable orders are left out, and delivered ones without a delivery
+    time. Each order adds to the day it opens and takes away from the day it closes; only
+    these daily changes are summed up in order, one row for each calendar day.
+    """
+    status = F.coalesce(F.lower(F.trim("order_status")), F.lit(""))
+    bought = F.to_date("order_purchase_timestamp")
+    shipped = F.to_date("order_delivered_carrier_date")
+    arrived = F.to_date("order_delivered_customer_date")
+    leaves = F.when(shipped.isNotNull(), F.greatest(bought, shipped))
+
+    def change(day, opened: int, moving: int, purchases: int):
+        return F.struct(day.alias("day"), F.lit(opened).alias("opened"),
+                        F.lit(moving).alias("moving"), F.lit(purchases).alias("purchases"))
+
+    def open_until_arrival(start):
+        return start.isNotNull() & (arrived.isNull() | (arrived > start))
+
+    changes = (
+        raw_orders.distinct()
+        .where(bought.isNotNull() & ~status.isin("canceled", "unavailable"))
+        .where((status != "delivered") | arrived.isNotNull())
+        .select(F.explode(F.array_compact(F.array(
+            change(bought, 0, 0, 1),
+            F.when(open_until_arrival(bought), change(bought, 1, 0, 0)),
+            F.when(open_until_arrival(bought), change(arrived, -1, 0, 0)),
+            F.when(open_until_arrival(leaves), change(leaves, 0, 1, 0)),
+            F.when(open_until_arrival(leaves), change(arrived, 0, -1, 0)),
+        ))).alias("change"))
+        .groupBy("change.day")
+        .agg(*[F.sum(f"change.{c}").alias(c) for c in ("opened", "moving", "purchases")])
+    )
+    days = (
+        changes.where("purchases > 0")
+        .agg(F.min("day").alias("first"), F.max("day").alias("last"))
+        .where(F.col("first").isNotNull())
+        .select(F.explode(F.sequence("first", "last")).alias("day"))
+    )
+    so_far = Window.orderBy("day")
+    return (
+        days.join(changes, "day", "left")
+        .select("day", F.coalesce(F.sum("opened").over(so_far), F.lit(0)).alias("_open"),
+                F.coalesce(F.sum("moving").over(so_far), F.lit(0)).alias("in_transit"))
+        .select("day", (F.col("_open") - F.col("in_transit")).alias("awaiting_handover"), "in_transit")
+    )
+
+
+def customer_place_history(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """Each person's delivery places in time, with the period in which each was in use.
+
+    A period starts where the place differs from that of the person's purchase before, so a
+    return to an earlier place is a new period. Spelling of the city plays no part.
+    """
+    in_order = Window.partitionBy("customer_unique_id").orderBy("_at", "customer_id")
+    place = F.struct("zip_code_prefix", "state")
+    starts = F.when(
+        (F.row_number().over(in_order) == 1) | ~place.eqNullSafe(F.lag(place).over(in_order)), 1
+    ).otherwise(0)
+    periods = (
+        raw_orders.distinct()
+        .select("customer_id", F.col("order_purchase_timestamp").alias("_at"))
+        .join(raw_customers.distinct(), "customer_id")
+        .select("customer_unique_id", "customer_id", "_at",
+                F.col("customer_zip_code_prefix").alias("zip_code_prefix"),
+                F.upper("customer_state").alias("state"))
+        .withColumn("_starts", starts)
+        .withColumn("period", F.sum("_starts").over(in_order).cast("int"))
+        .groupBy("customer_unique_id", "period", "zip_code_prefix", "state")
+        .agg(F.min(F.struct("_at", "customer_id"))["_at"].alias("valid_from"),
+             F.count(F.lit(1)).alias("orders"))
+    )
+    by_period = Window.partitionBy("customer_unique_id").orderBy("period")
+    return periods.select("customer_unique_id", "period", "zip_code_prefix", "state", "valid_from",
+                          F.lead("valid_from").over(by_period).alias("valid_to"), "orders")

@@ -483,3 +483,20 @@ def seller_handover_time_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 def repeat_purchase_interval_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = _wh(spark, raw_dir)
     return analytics.repeat_purchase_interval(wh.raw["raw_orders"], wh.raw["raw_customers"])
+
+
+def category_cross_sell_lift_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return analytics.category_cross_sell_lift(
+        wh.raw["raw_order_items"].select("order_id", "product_id"),
+        wh.translated_products.select("product_id", "product_category_english"),
+    )
+
+
+def daily_open_orders_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.daily_open_orders(_wh(spark, raw_dir).raw["raw_orders"])
+
+
+def customer_place_history_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return analytics.customer_place_history(wh.raw["raw_orders"], wh.raw["raw_customers"])

@@ -1069,3 +1069,57 @@ SELECT NULLIF(review_id, '') AS review_id, NULLIF(order_id, '') AS order_id,
        strftime(review_answer_timestamp, '%Y-%m-%d %H:%M:%S') AS review_answer_timestamp
 FROM raw_order_reviews
 """
+
+CATEGORY_CROSS_SELL_LIFT_SQL = f"""
+WITH held AS (
+    SELECT DISTINCT i.order_id, p.product_category_english AS category
+    FROM raw_order_items i JOIN ({TRANSLATE_CATEGORIES_SQL}) p USING (product_id)
+    WHERE i.order_id IS NOT NULL AND p.product_category_english IS NOT NULL
+), single AS (SELECT category, COUNT(*) AS orders FROM held GROUP BY 1)
+SELECT a.category AS category_a, b.category AS category_b, x.orders AS orders_a, y.orders AS orders_b,
+       COUNT(*) AS orders_both,
+       COUNT(*) * CAST((SELECT COUNT(DISTINCT order_id) FROM held) AS DOUBLE) / (x.orders * y.orders) AS lift
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.category < b.category
+JOIN single x ON x.category = a.category JOIN single y ON y.category = b.category
+GROUP BY a.category, b.category, x.orders, y.orders
+"""
+
+DAILY_OPEN_ORDERS_SQL = """
+WITH o AS (
+    SELECT * FROM (SELECT DISTINCT * FROM raw_orders)
+    WHERE COALESCE(LOWER(TRIM(order_status)), '') NOT IN ('canceled', 'unavailable')
+      AND (COALESCE(LOWER(TRIM(order_status)), '') <> 'delivered' OR order_delivered_customer_date IS NOT NULL)
+), days AS (
+    SELECT CAST(UNNEST(generate_series(MIN(CAST(order_purchase_timestamp AS DATE)),
+           MAX(CAST(order_purchase_timestamp AS DATE)), INTERVAL 1 DAY)) AS DATE) AS day FROM o
+)
+SELECT day,
+       COUNT(order_purchase_timestamp) FILTER (order_delivered_carrier_date IS NULL
+           OR order_delivered_carrier_date >= day + INTERVAL 1 DAY) AS awaiting_handover,
+       COUNT(order_purchase_timestamp) FILTER (order_delivered_carrier_date < day + INTERVAL 1 DAY) AS in_transit
+FROM days LEFT JOIN o ON order_purchase_timestamp < day + INTERVAL 1 DAY
+    AND (order_delivered_customer_date IS NULL OR order_delivered_customer_date >= day + INTERVAL 1 DAY)
+GROUP BY day
+"""
+
+CUSTOMER_PLACE_HISTORY_SQL = """
+WITH bought AS (
+    SELECT c.customer_unique_id AS person, o.customer_id AS key, o.order_purchase_timestamp AS bought_at,
+           c.customer_zip_code_prefix AS zip, UPPER(c.customer_state) AS state
+    FROM (SELECT DISTINCT * FROM raw_orders) o JOIN (SELECT DISTINCT * FROM raw_customers) c USING (customer_id)
+), numbered AS (
+    SELECT *, ROW_NUMBER() OVER w AS n, LAG(zip) OVER w AS zip_before, LAG(state) OVER w AS state_before
+    FROM bought WINDOW w AS (PARTITION BY person ORDER BY bought_at NULLS FIRST, key)
+), marked AS (
+    SELECT *, SUM(CASE WHEN n = 1 OR zip IS DISTINCT FROM zip_before OR state IS DISTINCT FROM state_before
+                       THEN 1 ELSE 0 END) OVER (PARTITION BY person ORDER BY n) AS period
+    FROM numbered
+), periods AS (
+    SELECT person, period, ANY_VALUE(zip) AS zip, ANY_VALUE(state) AS state, ARG_MIN_NULL(bought_at, n) AS since,
+           COUNT(*) AS orders
+    FROM marked GROUP BY person, period
+)
+SELECT person AS customer_unique_id, CAST(period AS INTEGER) AS period, zip AS zip_code_prefix, state,
+       since AS valid_from, LEAD(since) OVER (PARTITION BY person ORDER BY period) AS valid_to, orders
+FROM periods
+"""

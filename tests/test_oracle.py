@@ -107,7 +107,9 @@ CASES = [
     ("delivery_days_trend", jobs.delivery_days_trend_job, sql.DELIVERY_DAYS_TREND_SQL, True),
     ("order_volume_trend", jobs.order_volume_trend_job, sql.ORDER_VOLUME_TREND_SQL, True),
     ("check_sorted", jobs.check_sorted_job, sql.CHECK_SORTED_SQL, False),
-    ("check_tables_exist", jobs.check_tables_exist_job, sql.CHECK_TABLES_EXIST_SQL, False),
+    ("category_cross_sell_lift", jobs.category_cross_sell_lift_job, sql.CATEGORY_CROSS_SELL_LIFT_SQL, False),
+    ("daily_open_orders", jobs.daily_open_orders_job, sql.DAILY_OPEN_ORDERS_SQL, False),
+    ("customer_place_history", jobs.customer_place_history_job, sql.CUSTOMER_PLACE_HISTORY_SQL, False),
 ]
 
 

@@ -12,6 +12,7 @@ EXPECTED = {
     "approx_top_products": "product_id string, approx_items bigint",
     "approx_unique_customers_by_month": "order_month date, approx_customers bigint",
     "basket_size_distribution": "basket_size bigint, orders bigint, revenue double, revenue_share_pct double",
+    "category_cross_sell_lift": "category_a string, category_b string, orders_a bigint, orders_b bigint, orders_both bigint, lift double",
     "category_monthly_revenue": "category string, order_month date, orders bigint, items bigint, revenue double",
     "category_performance": "category string, total_orders bigint, unique_products bigint, total_items_sold bigint, total_revenue double, avg_item_price double, total_freight double, avg_freight double, freight_to_revenue_pct double",
     "check_accepted_values": "table_name string, column_name string, check_name string, failures bigint, passed boolean",
@@ -25,7 +26,9 @@ EXPECTED = {
     "check_unique": "table_name string, column_name string, check_name string, failures bigint, passed boolean",
     "city_spelling_variants": "state string, normal_city string, spellings bigint, rows bigint",
     "cohort_retention": "cohort_month date, months_since int, cohort_size bigint, active_customers bigint, retention_pct double",
+    "customer_place_history": "customer_unique_id string, period int, zip_code_prefix string, state string, valid_from timestamp_ntz, valid_to timestamp_ntz, orders bigint",
     "customer_rfm": "customer_unique_id string, last_purchase_at timestamp_ntz, recency_days int, frequency bigint, monetary double",
+    "daily_open_orders": "day date, awaiting_handover bigint, in_transit bigint",
     "days_late_distribution": "days_late bigint, orders bigint",
     "delivery_days_trend": "order_month date, avg_delivery_days double",
     "delivery_kpis": "order_id string, customer_id string, order_status string, order_purchase_at timestamp_ntz, order_approved_at timestamp_ntz, delivered_carrier_at timestamp_ntz, delivered_customer_at timestamp_ntz, estimated_delivery_at timestamp_ntz, actual_delivery_days bigint, estimated_delivery_days bigint, is_on_time boolean, days_late bigint",

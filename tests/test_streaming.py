@@ -2,7 +2,10 @@
 
 import os
 import shutil
+import subprocess
+import sys
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -124,3 +127,30 @@ def test_review_alerts_fire_once(spark, odd_dir):
     want = low.join(distinct_orders(orders).select("order_id", "order_status"), "order_id", "left")
     cols = ["review_id", "order_id", "review_score", "review_creation_date", "order_status"]
     assert same_rows(rows_of(got.select(*cols)), rows_of(want.select(*cols)))
+
+
+RESUME = """
+import sys
+from pyspark.sql import SparkSession
+from ordermart.streaming import jobs
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "2").config("spark.sql.warehouse.dir", sys.argv[2])
+         .config("spark.checkpoint.dir", sys.argv[3]).getOrCreate())
+print("alerts", jobs.stream_review_alerts_job(spark, sys.argv[1]).count())
+"""
+
+
+def test_alerts_are_not_repeated_by_a_later_application(spark, tmp_path):
+    reviews = "review_id string, order_id string, review_score int, review_creation_date timestamp_ntz"
+    feed = str(tmp_path / "raw")
+    spark.createDataFrame([("o1", "shipped")], "order_id string, order_status string").write.parquet(
+        f"{feed}/raw_orders.parquet")
+    counts = []
+    for review in ("r1", "r2"):
+        spark.createDataFrame([(review, "o1", 1, None)], reviews).coalesce(1).write.mode("append").parquet(
+            f"{feed}/raw_order_reviews.parquet")
+        run = subprocess.run(
+            [sys.executable, "-c", RESUME, feed, str(tmp_path / "warehouse"), str(tmp_path / "checkpoints")],
+            capture_output=True, text=True, check=True, cwd=Path(__file__).resolve().parents[1])
+        counts.append(run.stdout.split("alerts")[-1].strip())
+    assert counts == ["1", "2"]
