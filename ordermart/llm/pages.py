@@ -7,8 +7,8 @@ together, in page order, they are the template, and what lies between them are i
 The article is the text in slots that no menu, header, footer, notice, advert, form or
 comment section encloses.
 
-Occurrence vectors are compared by sums of page hashes, which Spark adds up over any number
-of pages, so a host with a third of all pages costs no task more than another.
+Pages that differ in no token are copies and count once. Occurrence vectors are compared by
+combined page hashes, which Spark adds up over any number of pages, so a host with a third of all pages costs no task more than another.
 """
 
 from __future__ import annotations
@@ -18,12 +18,15 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from html import unescape
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A host with fewer pages shows too little of its template; their tags alone decide there.
+from ordermart.llm.text import mix
+
+#: A host with fewer different pages shows too little of its template; their tags alone decide there.
 MIN_PAGES = 8
 #: Tokens that a class needs to be part of a template.
 MIN_CLASS = 4
@@ -127,37 +130,41 @@ def extract(pages: DataFrame) -> DataFrame:
     results, and an empty table gives an empty one.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1), F.lit("")))
-    hosted = pages.select("page_id", "url", "html", host.alias("host"))
+    hosted = pages.select("page_id", "url", "html", F.xxhash64(host).alias("host"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each page's tokens and how often it has them, in one value that copies share."""
+        for batch in batches:
+            packed = []
+            for html in batch.column("html").to_pylist():
+                seen = Counter(token_hash(*t) for t in tokens(html or "") if t[0] or t[2].strip())
+                seen[0] = 1
+                packed.append(np.array(sorted(seen.items()), np.int64).reshape(-1, 2).T.tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(packed, pa.binary())], ["host", "page"])
+
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, hashes, low, high, words = [], [], [], [], []
-            for name, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                page = xxhash.xxh64_intdigest(html or "")
-                seen = Counter((token_hash(*t), bool(t[2])) for t in tokens(html or "") if t[0] or t[2].strip())
-                for (token, is_text), times in [((0, False), 1), *seen.items()]:
-                    vector = xxhash.xxh64_intdigest(b"%d %d" % (page, times))
-                    hosts.append(name)
-                    hashes.append(token)
-                    low.append(vector & 0xFFFFFFFF)
-                    high.append(vector >> 32)
-                    words.append(is_text)
-            columns = [pa.array(hosts, pa.string()), *(pa.array(c, pa.int64()) for c in (hashes, low, high)), pa.array(words, pa.bool_())]
-            yield pa.RecordBatch.from_arrays(columns, ["host", "token", "low", "high", "is_text"])
-
-    vectors = hosted.select("host", "html").mapInArrow(
-        count, "host string, token long, low long, high long, is_text boolean"
-    ).groupBy("host", "token", "is_text").agg(
-        F.sum("low").alias("low"), F.sum("high").alias("high"), F.count(F.lit(1)).alias("pages")
+            hosts, found, parts = batch.column("host").to_numpy(), [], []
+            for page in batch.column("page").to_pylist():
+                seen, times = np.frombuffer(page, np.int64).reshape(2, -1)
+                found.append(seen)
+                parts.append(mix(np.uint64(xxhash.xxh64_intdigest(page)) + times.astype(np.uint64)).view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(hosts, [len(f) for f in found])), pa.array(np.concatenate(found)), pa.array(np.concatenate(parts))],
+                ["host", "token", "vector"],
+            )
+
+    different = hosted.select("host", "html").mapInArrow(count, "host long, page binary").distinct()
+    vectors = different.mapInArrow(vectors, "host long, token long, vector long").groupBy("host", "token").agg(
+        F.bit_xor("vector").alias("vector"), F.count(F.lit(1)).alias("pages")
     )
     # Token 0 stands once on every page, so its class is that of the page frame.
-    frame = vectors.where((F.col("token") == 0) & (F.col("pages") >= MIN_PAGES)).select("host", "pages", "low", "high")
+    frame = vectors.where((F.col("token") == 0) & (F.col("pages") >= MIN_PAGES)).select("host", "pages", "vector")
     templates = (
-        vectors.join(frame, ["host", "pages", "low", "high"])
+        vectors.join(frame, ["host", "pages", "vector"])
         .groupBy("host")
-        .agg(F.count(F.lit(1)).alias("size"), F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("template"))
-        .where(F.col("size") >= MIN_CLASS)
-        .select("host", "template")
+        .agg(F.collect_list("token").alias("template"))
+        .where(F.size("template") >= MIN_CLASS)
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -40,6 +40,16 @@ def test_words_of_the_template_are_no_slot(spark):
     assert pages.extract(frame.limit(0)).collect() == []
 
 
+def _texts(spark, pages_):
+    rows = [(i, "https://a.example/", html) for i, html in enumerate(pages_)]
+    return [r.text for r in pages.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    html = "<div><h1>Title</h1><p>First</p><i>Second</i><b>Third</b></div><!-- {} -->"
+    assert _texts(spark, [html.format(i) for i in range(12)]) == ["Title First SecondThird"] * 12
+
+
 def test_sample_pages_give_their_paragraphs(spark, data_root):
     frame = spark.read.parquet(os.path.join(data_root, "sf0.01", "pages.parquet"))
     got = {r.page_id: r.text for r in pages.extract(frame).collect()}
