@@ -1,21 +1,22 @@
 """Main text of web pages, by deducing each host's page template.
 
-A page is a row of tokens: tags, and runs of text between them. On pages that one template
-made, its tokens occur equally often on every page, so tokens of a host that share their
-occurrence vector form an equivalence class. Large classes found on every page are valid:
-together, in page order, they are the template, and what lies between them are its slots.
-The article is the text in slots that no menu, header, footer, notice, advert, form or
-comment section encloses.
+A page is a row of tokens: tags, and runs of text between them. Tokens that one template
+made occur equally often on every page, so tokens of a host that share their occurrence
+vector form an equivalence class. Classes of enough tokens on enough different pages are
+templates, of the whole host or of some of its pages. On a page their tokens lie nested, and
+what is between them are slots. The article is the text in slots that no menu, header,
+footer, notice, advert, form or comment section encloses.
 
 Pages that differ in no token are copies and count once. Occurrence vectors are compared by
-combined page hashes, which Spark adds up over any number of pages, so a host with a third of all pages costs no task more than another.
+combined page hashes, which Spark adds up over any number of pages, so a host with a third of
+all pages costs no task more than another.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping
 from html import unescape
 
 import numpy as np
@@ -26,9 +27,9 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.text import mix
 
-#: A host with fewer different pages shows too little of its template; their tags alone decide there.
+#: Different pages that a class needs to be a template; on fewer, it may be chance.
 MIN_PAGES = 8
-#: Tokens that a class needs to be part of a template.
+#: Tokens that a class needs to be a template.
 MIN_CLASS = 4
 
 TOKEN = re.compile(
@@ -74,51 +75,103 @@ def token_hash(tag: str, attributes: str, text: str) -> int:
     return xxhash.xxh64_intdigest(f"{tag}\0{names}\0{' '.join(text.split())}") >> 1
 
 
-def aside(tag: str, attributes: str) -> bool:
-    """Whether an element holds something other than the article."""
-    if tag in ASIDE_TAGS:
-        return True
+def named_aside(attributes: str) -> bool:
+    """Whether an element's names say that it holds something other than the article."""
     names = " ".join("".join(n) for n in NAMES.findall(attributes)) if attributes else ""
     return not ASIDE_NAMES.isdisjoint(re.split(r"[\s_-]+", names.lower()))
 
 
-def main_text(html: str | None, template: Iterable[int] = ()) -> str:
+def enclosed(page: list[tuple[str, str, str]]) -> list[tuple[bool, bool]]:
+    """For each token, whether an aside encloses it and whether an ``article`` or ``main`` does."""
+    elements, home, open_ = [(0, "", "")], [], [0]  # parent, tag, attributes
+    for tag, attributes, _ in page:
+        if tag[:1] == "/":
+            level = next((n for n in range(len(open_) - 1, 0, -1) if elements[open_[n]][1] == tag[1:]), 0)
+            if level:
+                del open_[level:]
+        elif tag and tag not in UNCLOSED and not attributes.endswith("/"):
+            elements.append((open_[-1], tag, attributes))
+            open_.append(len(elements) - 1)
+        home.append(open_[-1])
+
+    state = [(False, False)]
+    for at, (parent, tag, attributes) in enumerate(elements[1:], 1):
+        out, inside = state[parent]
+        out = out or tag in ASIDE_TAGS or named_aside(attributes)
+        state.append((out, inside or tag in ("article", "main")))
+    return [state[at] for at in home]
+
+
+def template_words(page: list[tuple[str, str, str]], aside: list[bool], template: Mapping[int, int]) -> set[int]:
+    """The places of text that belongs to a template, which names the class of each token.
+
+    A class counts on a page if its tokens come in one order each time and cross no larger
+    class. Constant text without a slot between the tokens of its class is itself what fills
+    the slot around it, such as an article that several pages quote.
+    """
+    hashes = [token_hash(*t) if t[0] or t[2].strip() else 0 for t in page]
+    places = defaultdict(list)
+    for at, token in enumerate(hashes):
+        if token in template:
+            places[template[token]].append(at)
+    sizes = {}
+    for name, own in places.items():
+        row = [hashes[at] for at in own]
+        size = len(set(row))
+        if row == row[:size] * (len(row) // size):
+            sizes[name] = size
+    while True:
+        words: set[int] = set()
+        open_: list[list] = [["", 0, False, []]]  # class, tokens to come, has a filled slot, own text
+        for at, token in enumerate(hashes):
+            name = template.get(token)
+            if name not in sizes:
+                open_[-1][2] |= bool(token and page[at][2] and not aside[at])
+                continue
+            if open_[-1][0] != name:
+                crossed = next((n for n in range(len(open_) - 1, 0, -1) if open_[n][0] == name), 0)
+                if crossed:
+                    del sizes[min((o[0] for o in open_[crossed:]), key=lambda c: (sizes[c], c))]
+                    break
+                open_.append([name, sizes[name], False, []])
+            open_[-1][1] -= 1
+            if page[at][2] and not aside[at]:
+                open_[-1][3].append(at)
+            if not open_[-1][1]:
+                _, _, filled, own = open_.pop()
+                if filled:
+                    words.update(own)
+                open_[-1][2] |= filled or bool(own)
+        else:
+            return words
+
+
+def main_text(html: str | None, template: Mapping[int, int] | None = None) -> str:
     """The page's article as blocks joined by one space. Inside an ``article`` or ``main``
     element, if the page has one with text, else in the whole page."""
-    template = frozenset(template)
+    page = list(tokens(html or ""))
+    places = enclosed(page)
+    own = template_words(page, [out for out, _ in places], template) if template else ()
     inner: list[str] = []
     outer: list[str] = []
     block: list[str] = []
-    open_: list[tuple[str, bool, bool]] = [("", False, False)]  # tag, is aside, is in the article
 
-    def end_block() -> None:
+    def end_block(inside: bool) -> None:
         if words := unescape("".join(block)).split():
             outer.append(" ".join(words))
-            if open_[-1][2]:
+            if inside:
                 inner.append(outer[-1])
         block.clear()
 
-    for tag, attributes, text in tokens(html or ""):
+    before = (False, False)
+    for at, ((tag, _, text), place) in enumerate(zip(page, places)):
         if text:
-            # A template's own words stand on every page of the host; the slots are what is left.
-            if not open_[-1][1] and not (template and token_hash("", "", text) in template):
+            if not place[0] and at not in own:
                 block.append(text)
-            continue
-        name = tag.lstrip("/")
-        if name not in INLINE:
-            end_block()
-        if tag[0] == "/":
-            level = next((n for n in range(len(open_) - 1, 0, -1) if open_[n][0] == name), 0)
-            if level:
-                if open_[-1][1]:
-                    end_block()
-                del open_[level:]
-        elif tag not in UNCLOSED and not attributes.endswith("/"):
-            out = open_[-1][1] or aside(tag, attributes)
-            if out and not open_[-1][1]:
-                end_block()
-            open_.append((tag, out, open_[-1][2] or tag in ("article", "main")))
-    end_block()
+        elif tag.lstrip("/") not in INLINE or place != before:
+            end_block(before[1])
+        before = place
+    end_block(before[1])
     return " ".join(inner or outer)
 
 
@@ -138,7 +191,6 @@ def extract(pages: DataFrame) -> DataFrame:
             packed = []
             for html in batch.column("html").to_pylist():
                 seen = Counter(token_hash(*t) for t in tokens(html or "") if t[0] or t[2].strip())
-                seen[0] = 1
                 packed.append(np.array(sorted(seen.items()), np.int64).reshape(-1, 2).T.tobytes())
             yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(packed, pa.binary())], ["host", "page"])
 
@@ -155,26 +207,28 @@ def extract(pages: DataFrame) -> DataFrame:
             )
 
     different = hosted.select("host", "html").mapInArrow(count, "host long, page binary").distinct()
-    vectors = different.mapInArrow(vectors, "host long, token long, vector long").groupBy("host", "token").agg(
-        F.bit_xor("vector").alias("vector"), F.count(F.lit(1)).alias("pages")
-    )
-    # Token 0 stands once on every page, so its class is that of the page frame.
-    frame = vectors.where((F.col("token") == 0) & (F.col("pages") >= MIN_PAGES)).select("host", "pages", "vector")
     templates = (
-        vectors.join(frame, ["host", "pages", "vector"])
-        .groupBy("host")
-        .agg(F.collect_list("token").alias("template"))
-        .where(F.size("template") >= MIN_CLASS)
+        different.mapInArrow(vectors, "host long, token long, vector long")
+        .groupBy("host", "token").agg(F.bit_xor("vector").alias("vector"), F.count(F.lit(1)).alias("pages"))
+        .where(F.col("pages") >= MIN_PAGES)
+        .groupBy("host", "pages", "vector").agg(F.collect_list("token").alias("tokens"))
+        .where(F.size("tokens") >= MIN_CLASS)
+        .groupBy("host").agg(F.collect_list("tokens").alias("template"))
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(h, t or ()) for h, t in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist())]
+            texts, classes = [], batch.column("template")
+            known: dict[int, dict[int, int]] = {}
+            for at, (host, html) in enumerate(zip(batch.column("host").to_pylist(), batch.column("html").to_pylist())):
+                if host not in known:
+                    known[host] = {t: n for n, own in enumerate(classes[at].as_py() or ()) for t in own}
+                texts.append(main_text(html, known[host]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id").cast(pa.int64()), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 ["page_id", "url", "text", "n_chars"],
             )
 
-    return hosted.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
+    return hosted.join(templates, "host", "left").select("page_id", "url", "html", "host", "template").mapInArrow(
         run, "page_id long, url string, text string, n_chars long"
     )

@@ -50,6 +50,20 @@ def test_copies_of_a_page_are_no_template(spark):
     assert _texts(spark, [html.format(i) for i in range(12)]) == ["Title First SecondThird"] * 12
 
 
+def test_odd_pages_leave_the_template_of_the_others(spark):
+    html = "<div><p>Read our terms</p><h1>Title {0}</h1><p>Text {0}</p><i>!</i></div>"
+    other = "<table><caption>Shop</caption><tr><td>Item {0}<tfoot>Prices may change</tfoot></table>"
+    got = _texts(spark, [None, "", "<p>Moved</p>"] + [html.format(i) for i in range(10)] + [other.format(i) for i in range(10)])
+    assert got == ["", "", "Moved"] + [f"Title {i} Text {i}" for i in range(10)] + [f"Item {i}" for i in range(10)]
+
+
+def test_quoted_article_fills_a_slot(spark):
+    html = "<div><p>Read our terms</p><h1>Title {}</h1><section>{}</section><i>!</i></div>"
+    quoted = "<p>One</p><p>Two</p><p>Three</p><p>Four</p>"
+    got = _texts(spark, [html.format(i, quoted if i < 9 else f"<p>Own {i}</p>") for i in range(20)])
+    assert got == [f"Title {i} " + ("One Two Three Four" if i < 9 else f"Own {i}") for i in range(20)]
+
+
 def test_sample_pages_give_their_paragraphs(spark, data_root):
     frame = spark.read.parquet(os.path.join(data_root, "sf0.01", "pages.parquet"))
     got = {r.page_id: r.text for r in pages.extract(frame).collect()}
