@@ -50,6 +50,8 @@ UNCLOSED = frozenset(
     "area base br col dd dt embed hr img input li link meta option p source tbody td th thead tr track wbr".split()
 )
 ASIDE_TAGS = frozenset("head nav header footer aside form button select menu dialog object".split())
+#: Elements made for the page's content, whatever their names say of the page's layout.
+CONTENT_TAGS = frozenset("html body main article".split())
 #: Words in an element's class, id or role that mark it as no part of the article.
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary "
@@ -81,8 +83,12 @@ def named_aside(attributes: str) -> bool:
     return not ASIDE_NAMES.isdisjoint(re.split(r"[\s_-]+", names.lower()))
 
 
-def enclosed(page: list[tuple[str, str, str]]) -> list[tuple[bool, bool]]:
-    """For each token, whether an aside encloses it and whether an ``article`` or ``main`` does."""
+def enclosed(page: list[tuple[str, str, str]], by_name: bool = True) -> list[tuple[bool, bool]]:
+    """For each token, whether an aside encloses it and whether an ``article`` or ``main`` does.
+
+    Names mark no element that holds the page's content: the body, ``main`` or the first
+    article. An article inside another is a comment or the like, so there they count.
+    """
     elements, home, open_ = [(0, "", "")], [], [0]  # parent, tag, attributes
     for tag, attributes, _ in page:
         if tag[:1] == "/":
@@ -94,10 +100,21 @@ def enclosed(page: list[tuple[str, str, str]]) -> list[tuple[bool, bool]]:
             open_.append(len(elements) - 1)
         home.append(open_[-1])
 
+    by_tag, in_article, content, found = [False], [False], {0}, False
+    for at, (parent, tag, _) in enumerate(elements[1:], 1):
+        by_tag.append(by_tag[parent] or tag in ASIDE_TAGS)
+        in_article.append(in_article[parent] or tag == "article")
+        if tag in CONTENT_TAGS and not by_tag[at] and not (tag == "article" and in_article[parent]):
+            content.add(at)
+            if tag != "article" or not found:
+                while parent not in content:
+                    content.add(parent)
+                    parent = elements[parent][0]
+            found |= tag == "article"
     state = [(False, False)]
     for at, (parent, tag, attributes) in enumerate(elements[1:], 1):
         out, inside = state[parent]
-        out = out or tag in ASIDE_TAGS or named_aside(attributes)
+        out = out or by_tag[at] or (by_name and at not in content and named_aside(attributes))
         state.append((out, inside or tag in ("article", "main")))
     return [state[at] for at in home]
 
@@ -148,9 +165,14 @@ def template_words(page: list[tuple[str, str, str]], aside: list[bool], template
 
 def main_text(html: str | None, template: Mapping[int, int] | None = None) -> str:
     """The page's article as blocks joined by one space. Inside an ``article`` or ``main``
-    element, if the page has one with text, else in the whole page."""
+    element, if the page has one with text, else in the whole page. Where the names of
+    elements would leave nothing of a page, they don't count."""
     page = list(tokens(html or ""))
-    places = enclosed(page)
+    return _main_text(page, template, True) or _main_text(page, template, False)
+
+
+def _main_text(page: list[tuple[str, str, str]], template: Mapping[int, int] | None, by_name: bool) -> str:
+    places = enclosed(page, by_name)
     own = template_words(page, [out for out, _ in places], template) if template else ()
     inner: list[str] = []
     outer: list[str] = []

@@ -64,6 +64,17 @@ def test_quoted_article_fills_a_slot(spark):
     assert got == [f"Title {i} " + ("One Two Three Four" if i < 9 else f"Own {i}") for i in range(20)]
 
 
+def test_names_of_the_layout_keep_the_content():
+    for html in (
+        '<body class="has-sidebar"><p>Text</p><div class="sidebar">More</div></body>',
+        '<main class="no-sidebar"><p>Text</p></main>',
+        '<div class="with-menu"><article class="post comments-open">Text<article class="comment">Hi</article></article></div>'
+        '<div id="comments"><article>Hello</article></div>',
+        '<div class="has-sidebar"><p>Text</p></div>',
+    ):
+        assert pages.main_text(html) == "Text"
+
+
 def test_sample_pages_give_their_paragraphs(spark, data_root):
     frame = spark.read.parquet(os.path.join(data_root, "sf0.01", "pages.parquet"))
     got = {r.page_id: r.text for r in pages.extract(frame).collect()}
