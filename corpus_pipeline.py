@@ -34,15 +34,21 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     return cut.withColumn("text", F.col("kept")).withColumn("n_chars", F.length("kept").cast("long")).select(docs.columns)
 
 
+def mixed_order(docs: DataFrame) -> DataFrame:
+    """``doc_id, slot, place`` of each document in an order that mixes the sources evenly."""
+    return mixing.mix(docs).groupBy("doc_id").agg(F.min("slot").alias("slot"), F.min("place").alias("place"))
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, in an order that mixes the sources evenly."""
-    slots = mixing.mix(docs).groupBy("doc_id").agg(F.min("slot").alias("_slot"), F.min("place").alias("_place"))
+    slots = mixed_order(docs).withColumnsRenamed({"slot": "_slot", "place": "_place"})
     return docs.join(slots.hint("shuffle_hash"), "doc_id", "left").orderBy("_slot", "_place").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document's pieces and their places in sequences of 2,048 tokens."""
-    return packing.pack(docs, queries.word_tokenizer())
+    """Each document's pieces and their places in sequences of 2,048 tokens, which are
+    numbered in the mixed order. It is worked out again, as stored rows have no order."""
+    return packing.pack(docs, queries.word_tokenizer(), order=mixed_order(docs))
 
 
 STAGES = [

@@ -183,7 +183,7 @@ def place(lengths: np.ndarray, counts: np.ndarray, limits: Limits) -> np.ndarray
     return np.array(steps, np.int64).reshape(-1, 4)
 
 
-def pack(docs: DataFrame, tokenizer_json: str, limits: Limits = Limits()) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_json: str, limits: Limits = Limits(), order: DataFrame | None = None) -> DataFrame:
     """One row per piece of a document: ``doc_id, piece, start, length, ids_crc32`` and its
     place, ``sequence_id`` and ``offset``.
 
@@ -191,6 +191,10 @@ def pack(docs: DataFrame, tokenizer_json: str, limits: Limits = Limits()) -> Dat
     texts give one piece of one token; only documents over ``max_tokens`` are cut. Repeated
     rows are packed once each, and an empty table gives an empty result. ``tokenizer_json``
     is the path of a word-level tokenizer, read on the driver.
+
+    ``order`` has one row for each ``doc_id``, with its ``slot`` and ``place`` in a wanted
+    order. Pieces of one length are then placed in that order, and sequences are numbered
+    by the place of their first piece, which is their longest.
     """
     spark = docs.sparkSession
     work_dir(spark)
@@ -208,7 +212,14 @@ def pack(docs: DataFrame, tokenizer_json: str, limits: Limits = Limits()) -> Dat
 
     pieces = docs.select("doc_id", "text").mapInArrow(
         run, "doc_id long, piece long, start long, length long, ids_crc32 long, part long, nth long"
-    ).checkpoint()
+    )
+    if order is not None:
+        pieces = pieces.drop("part", "nth").join(order.hint("shuffle_hash"), "doc_id", "left").orderBy(
+            "slot", "place", "doc_id", "piece"
+        ).drop("slot", "place").mapInArrow(
+            number, "doc_id long, piece long, start long, length long, ids_crc32 long, part long, nth long, rank long"
+        )
+    pieces = pieces.checkpoint()
     parts = pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
@@ -229,12 +240,43 @@ def pack(docs: DataFrame, tokenizer_json: str, limits: Limits = Limits()) -> Dat
             columns = [batch.column(c) for c in ("doc_id", "piece", "start", "length", "ids_crc32")]
             columns[1] = columns[1].cast(pa.int32())
             columns += [pa.array(step[:, 2] + among // step[:, 1]), pa.array(step[:, 3] + among % step[:, 1] * length)]
+            columns += map(batch.column, ranks)
             yield pa.RecordBatch.from_arrays(
-                columns, ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+                columns, ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", *ranks]
             )
 
-    return (
+    ranks = [] if order is None else ["part", "rank"]
+    kinds = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+    packed = (
         pieces.join(parts, ["length", "part"])
         .withColumn("nth", F.col("nth") + F.col("before"))
-        .mapInArrow(locate, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+        .mapInArrow(locate, ", ".join([kinds, *(f"{c} long" for c in ranks)]))
+    )
+    return packed if order is None else renumber(packed)
+
+
+def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the task's number, each piece's number among the task's pieces of its length, and
+    among all of them."""
+    part, seen, rank = TaskContext.get().partitionId(), {}, 0
+    for batch in batches:
+        nth = [next(seen.setdefault(length, count())) for length in batch.column("length").to_pylist()]
+        more = [np.full(len(nth), part), np.array(nth, np.int64), np.arange(rank, rank + len(nth))]
+        rank += len(nth)
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, *map(pa.array, more)], [*batch.schema.names, "part", "nth", "rank"]
+        )
+
+
+def renumber(packed: DataFrame) -> DataFrame:
+    """Numbers sequences by the part and rank of the piece they begin with."""
+    first = packed.where(F.col("offset") == 0).select("sequence_id", "part", "rank")
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = first.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+    parts = parts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("part").orderBy("rank"))
+    numbers = first.withColumn("within", within).join(parts, "part").select(
+        "sequence_id", (F.col("before") + F.col("within") - 1).alias("_number")
     )
+    columns = [c for c in packed.columns if c not in ("part", "rank")]
+    return packed.join(numbers.hint("shuffle_hash"), "sequence_id").withColumn("sequence_id", F.col("_number")).select(columns)

@@ -33,6 +33,20 @@ def test_each_stage_has_its_effect(spark):
     assert {r.doc_id for r in packed} == {1, 3, 4}
 
 
+def test_sequences_follow_the_mix_of_sources(spark):
+    # Made-up texts: as much of each source, but in short and in long documents.
+    rows = [(i, "word " * 100, "short") for i in range(4000)] + [(10_000 + i, "word " * 2000, "long") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    packed = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    numbers = {r.sequence_id for r in packed}
+    assert numbers == set(range(len(numbers)))
+    assert len({(r.sequence_id, r.offset) for r in packed}) == len(packed) == 4200
+    for quarter in range(4):
+        own = [r for r in packed if r.sequence_id * 4 // len(numbers) == quarter]
+        share = sum(r.length for r in own if r.doc_id < 10_000) / sum(r.length for r in own)
+        assert 0.4 < share < 0.6
+
+
 @pytest.mark.parametrize("job", [
     queries.substring_dedup, queries.quality_scores, queries.repeated_bytes, queries.packed_sequences,
     queries.repetition_rules, queries.near_duplicates, queries.text_chances, queries.mixed_sources, queries.page_text,
