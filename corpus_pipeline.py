@@ -30,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without runs of 20 words that stand earlier; those left empty go."""
     others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    cut = substrings.remove_substrings(docs, carry=others).where(F.col("n_removed") < F.greatest("n_words", F.lit(1)))
+    cut = substrings.remove_substrings(docs, carry=others, own_spaces=True).where(F.col("n_removed") < F.greatest("n_words", F.lit(1)))
     return cut.withColumn("text", F.col("kept")).withColumn("n_chars", F.length("kept").cast("long")).select(docs.columns)
 
 

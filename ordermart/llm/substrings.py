@@ -103,7 +103,26 @@ def stands_earlier(pieces: Pieces, window: int) -> np.ndarray:
     return out
 
 
-def remove_substrings(docs: DataFrame, window: int = WINDOW, carry: tuple[str, ...] = ()) -> DataFrame:
+def without(data: np.ndarray, offsets: np.ndarray, words: tuple[np.ndarray, ...], gone: np.ndarray) -> list[bytes]:
+    """Each text without its removed words. White space stays as it is; of that around a
+    removed run, the part before it is kept, or the part behind it at the end of a text."""
+    starts, ends, first = words
+    row = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    same = np.append(row[1:] == row[:-1], False)  # as the next word's text
+    again = np.append(False, gone[:-1] & same[:-1])
+    heads = np.flatnonzero(gone & ~again)
+    tails = np.flatnonzero(gone & ~(same & np.append(gone[1:], False)))
+    inner, led = same[tails], heads > first[row[heads]]
+    begin = np.where(~inner & led, ends[heads - 1], starts[heads])
+    end = np.where(inner, starts[(tails + 1) % max(1, len(starts))], ends[tails])
+    edges = np.zeros(len(data) + 1, np.int8)
+    edges[begin] += 1  # one text's run may begin where the last one's ends
+    edges[end] -= 1
+    stays = np.cumsum(edges[:-1], dtype=np.int8) == 0
+    return [data[a:b][stays[a:b]].tobytes() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+
+
+def remove_substrings(docs: DataFrame, window: int = WINDOW, carry: tuple[str, ...] = (), own_spaces: bool = False) -> DataFrame:
     """Removes every word that lies in a run of ``window`` words which also starts earlier:
     in a smaller ``doc_id``, or further up in the same text.
 
@@ -111,6 +130,7 @@ def remove_substrings(docs: DataFrame, window: int = WINDOW, carry: tuple[str, .
     one space, ``kept``, which has them, and the columns to ``carry``. Reads ``doc_id`` and ``text``. Null and empty
     texts have no words; equal rows are one document and get equal results; a null id comes
     before all others; an empty table gives an empty result.
+    With ``own_spaces``, ``kept`` has the white space of the text instead.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,9 +142,12 @@ def remove_substrings(docs: DataFrame, window: int = WINDOW, carry: tuple[str, .
             removed = text.row_sums(gone, first)
             bounds = places[np.append(0, np.cumsum(np.diff(first) - removed))].tolist()
             kept = [raw[a:max(a, b - 1)] for a, b in zip(bounds, bounds[1:])]
+            digests = [hashlib.sha256(k).hexdigest() for k in kept]
+            if own_spaces:
+                kept = without(data, offsets, (starts, ends, first), gone)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(np.diff(first)), pa.array(removed),
-                pa.array([hashlib.sha256(k).hexdigest() for k in kept]), pa.array(kept, pa.binary()).cast(pa.string()),
+                pa.array(digests), pa.array(kept, pa.binary()).cast(pa.string()),
                 *map(batch.column, carry),
             ], ["doc_id", "n_words", "n_removed", "kept_sha256", "kept", *carry])
 

@@ -33,6 +33,16 @@ def test_each_stage_has_its_effect(spark):
     assert {r.doc_id for r in packed} == {1, 3, 4}
 
 
+def test_removed_passages_leave_line_breaks(spark):
+    shared = " ".join(f"w{i}" for i in range(30))
+    rows = [(1, f"  a\n\n  {shared}\n"), (2, "def f():\n    return 1\n"), (3, f"b\n  c\n{shared}\n  d\te\n"),
+            (4, f"\u00e9\n{shared}\n"), (5, f"{shared}\n x\n y")]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    texts = {1: rows[0][1], 2: rows[1][1], 3: "b\n  c\nd\te\n", 4: "\u00e9\n", 5: "x\n y"}
+    assert got == {i: (t, len(t)) for i, t in texts.items()}
+
+
 def test_sequences_follow_the_mix_of_sources(spark):
     # Made-up texts: as much of each source, but in short and in long documents.
     rows = [(i, "word " * 100, "short") for i in range(4000)] + [(10_000 + i, "word " * 2000, "long") for i in range(200)]
