@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm import (
-    language_model, mixing, neighbours, packing, pages, quality_model, quality_rules, repeats, simhash, substrings,
+    alignment, language_model, mixing, neighbours, packing, pages, private_data, quality_model, quality_rules, repeats,
+    simhash, substrings, vector_codes,
 )
 
 
@@ -24,9 +25,13 @@ def one_in(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 1
 
 
+def tokenizer(name: str) -> str:
+    """A tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def word_tokenizer() -> str:
-    """The word-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return tokenizer("word_bpe_49k.json")
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,3 +83,20 @@ def text_chances(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's slot in an order that mixes the sources evenly."""
     return mixing.mix(_table(spark, folder, "documents")).select("doc_id", "source", "block", "slot", "place")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers lie to each other in every document."""
+    return alignment.align_tokens(
+        _table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")
+    )
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as a code of eight entry numbers, with what the code loses."""
+    return vector_codes.compress(_table(spark, folder, "embeddings"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses, card and phone numbers in every document."""
+    return private_data.find_private_data(_table(spark, folder, "documents"))
