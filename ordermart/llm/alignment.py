@@ -31,7 +31,7 @@ from ordermart.session import work_dir
 #: Where texts may be cut: before a space that follows another character and isn't the last.
 CUT = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
 #: Stretches whose alignment a task remembers; it forgets all beyond that.
-REMEMBERED = 100_000
+REMEMBERED = 200_000
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
@@ -51,30 +51,11 @@ def piece_bytes(piece: str) -> bytes:
     return bytes([int(byte[1], 16)]) if byte else piece.replace("▁", " ").encode()
 
 
-def ends(spans: list[tuple[int, int]], tokens: list[bytes]) -> list[int]:
-    """The byte at which each token ends. A span counts where the next one begins at its
-    end; tokens that share a character are told apart by their bytes."""
-    out, at = [], 0
-    for i, token in enumerate(tokens):
-        clean = i + 1 < len(spans) and spans[i][0] == at and spans[i][1] == spans[i + 1][0] > at
-        at = spans[i][1] if clean else at + len(token)
-        out.append(at)
-    return out
-
-
-def align(a: list[int], b: list[int], a_ends: list[int], b_ends: list[int]) -> tuple[list[str], list[int]]:
-    """The groups between common cuts, as ``a1,a2|b1``, and all pairs of overlapping tokens,
-    as one number each."""
-    groups, links, i, j, from_i, from_j = [], [], 0, 0, 0, 0
-    while i < len(a):
-        links.append(a[i] << 32 | b[j])
-        left, right = a_ends[i], b_ends[j]
-        i += left <= right
-        j += right <= left
-        if left == right:
-            groups.append(f"{','.join(map(str, a[from_i:i]))}|{','.join(map(str, b[from_j:j]))}")
-            from_i, from_j = i, j
-    return groups, links
+def ends(reported: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The byte at which each token ends. What the tokenizer reports counts where the tokens
+    on both sides end elsewhere; those that share a character are told apart by their bytes."""
+    moves = np.diff(reported, prepend=0, append=reported[-1] + 1) > 0
+    return np.where(moves[:-1] & moves[1:], reported, np.cumsum(sizes))
 
 
 class Aligner:
@@ -85,41 +66,60 @@ class Aligner:
         self.by_bytes = Tokenizer.from_file(byte_tokenizer)
         self.by_bytes.encode_special_tokens = True
         self.by_pieces = SentencePieceProcessor(model_file=piece_model)
-        pieces = map(self.by_pieces.id_to_piece, range(self.by_pieces.vocab_size()))
+        pieces = [self.by_pieces.id_to_piece(i) for i in range(self.by_pieces.vocab_size())]
         joins = any("▁" in piece.lstrip("▁") for piece in pieces)  # words, so that texts can't be cut
         self.cut = re.compile("(?!)") if joins else CUT
+        tokens = [self.by_bytes.id_to_token(i) or "" for i in range(self.by_bytes.get_vocab_size())]
+        self.raw = [bytes(LETTERS.get(c, 0) for c in t) for t in tokens], [piece_bytes(p) for p in pieces]
+        self.sizes_of = [np.array(list(map(len, raw))) for raw in self.raw]
+        # Each id with the sign behind it: more of its kind, the other kind, the next group.
+        self.spelt = [f"{i}{sign}".encode() for i in range(max(map(len, self.raw))) for sign in ",|;"]
         self.forget()
 
     def forget(self) -> None:
         self.numbers: dict[str, int] = {}
         self.groups = [b""]
-        self.sizes = [(0, 0, 0)]
+        self.sizes = [np.zeros((1, 4), np.int64)]  # tokens of both, groups and links
         self.links = [np.zeros(0, np.int64)]
 
     def learn(self, stretches: list[str]) -> None:
-        """Aligns new stretches, each of which begins with a space."""
-        for one, coarse, pieces in zip(
-            stretches, self.by_bytes.encode_batch(stretches, add_special_tokens=False),
-            self.by_pieces.encode([s[1:] for s in stretches], return_type="proto", num_threads=1),
-        ):
-            raw = one.encode()
-            a_bytes = [bytes(map(LETTERS.__getitem__, t)) for t in coarse.tokens]
-            b_bytes = [piece_bytes(p.piece) for p in pieces.pieces]
-            if b"".join(a_bytes) != raw or b"".join(b_bytes) != raw:
-                self.numbers[one] = 0
-                continue
-            spans = coarse.offsets
-            if len(raw) != len(one):  # from characters to bytes
-                place = np.cumsum([0] + [len(c.encode()) for c in one]).tolist()
-                spans = [(place[x], place[y]) for x, y in spans]
-            # The model adds the leading space itself and doesn't count it.
-            placed = [(p.begin + 1 if i else 0, p.end + 1) for i, p in enumerate(pieces.pieces)]
-            a, b = coarse.ids, [p.id for p in pieces.pieces]
-            groups, links = align(a, b, ends(spans, a_bytes), ends(placed, b_bytes))
-            self.numbers[one] = len(self.groups)
-            self.groups.append(";".join(groups).encode())
-            self.sizes.append((len(a), len(b), len(groups)))
-            self.links.append(np.array(links, np.int64))
+        """Aligns new stretches, each of which begins with a space and ends without one (or
+        stands alone), as one text."""
+        joined = "".join(stretches)
+        raw = joined.encode()
+        coarse, pieces = self.by_bytes.encode(joined, add_special_tokens=False), self.by_pieces.encode(joined[1:], return_type="proto").pieces
+        a, (b, b_to) = np.array(coarse.ids), np.array([x for p in pieces for x in (p.id, p.end)]).reshape(-1, 2).T
+        if any(b"".join(map(own.__getitem__, ids.tolist())) != raw for own, ids in zip(self.raw, (a, b))):
+            if len(stretches) == 1:
+                self.numbers[joined] = 0
+            else:
+                half = len(stretches) // 2
+                self.learn(stretches[:half])
+                self.learn(stretches[half:])
+            return
+
+        place = np.append(np.flatnonzero(np.frombuffer(raw, np.uint8) & 0xC0 != 0x80), len(raw))  # of each character
+        a_to = ends(place[np.array([end for _, end in coarse.offsets])], self.sizes_of[0][a])
+        b_to = ends(b_to + 1, self.sizes_of[1][b])  # the model adds the leading space and doesn't count it
+        a_from, b_from = np.append(0, a_to[:-1]), np.append(0, b_to[:-1])
+        first = np.searchsorted(b_to, a_from, "right")
+        n_links = np.searchsorted(b_from, a_to, "left") - first
+        self.links.append(np.repeat(a << 32, n_links) | text.runs(b, first, n_links))
+
+        cuts = np.intersect1d(a_to, b_to, assume_unique=True)
+        group = np.append(np.searchsorted(cuts, a_to), np.searchsorted(cuts, b_to))
+        second = np.repeat([0, 1], [len(a), len(b)])
+        order = np.lexsort((second, group))
+        last = np.append(np.diff(2 * group[order] + second[order]) != 0, True)
+        spelt = list(map(self.spelt.__getitem__, (3 * np.append(a, b)[order] + last * (1 + second[order])).tolist()))
+
+        bounds = np.cumsum([0] + [len(s.encode()) for s in stretches])
+        counts = [np.searchsorted(to, bounds, "right") for to in (a_to, b_to, cuts)]
+        counts.append(np.append(0, np.cumsum(n_links))[counts[0]])
+        for number, (one, start, end) in enumerate(zip(stretches, *(v.tolist() for v in _ranges(counts[0] + counts[1]))), len(self.groups)):
+            self.numbers[one] = number
+            self.groups.append(b"".join(spelt[start:end]))
+        self.sizes.append(np.diff(counts).T)
 
     def pack(self, ids: pa.Array, texts: list[str | None]) -> dict:
         """The alignment of some documents: a list entry for each in the first columns, and
@@ -128,22 +128,29 @@ class Aligner:
         if len(self.numbers) > REMEMBERED:
             self.forget()
         new = {s for own in stretches for s in own}.difference(self.numbers)
-        if new:
-            self.learn(sorted(new))
+        alone = {s for s in new if s[-1].isspace() or "▁" in s}
+        for some in [sorted(new - alone), *([s] for s in sorted(alone))]:
+            if some:
+                self.learn(some)
         found = [list(map(self.numbers.__getitem__, own)) for own in stretches]
         found = [own if all(own) else [] for own in found]
-        digests = [hashlib.sha256(b";".join([self.groups[n] for n in own])).hexdigest() if own else "" for own in found]
+        digests = [hashlib.sha256(b"".join([self.groups[n] for n in own])[:-1]).hexdigest() if own else "" for own in found]
 
+        self.sizes, self.links = [np.concatenate(self.sizes)], [np.concatenate(self.links)]
         row = np.repeat(np.arange(len(found)), [len(own) for own in found])
-        used, stretch = np.unique(np.array([n for own in found for n in own], np.int64), return_inverse=True)
+        stretch = np.array([n for own in found for n in own], np.int64)
         sizes = np.zeros((len(found), 3), np.int64)
-        np.add.at(sizes, row, np.array([self.sizes[n] for n in used], np.int64).reshape(-1, 3)[stretch])
-        own_links = [self.links[n] for n in used]
-        n_links = np.array([len(x) for x in own_links], np.int64)
-        pairs, pair = np.unique(np.concatenate([*own_links, self.links[0]]), return_inverse=True)
-        linked = text.runs(pair, (np.cumsum(n_links) - n_links)[stretch], n_links[stretch])
-        key, times = np.unique(np.repeat(row, n_links[stretch]) * max(1, len(pairs)) + linked, return_counts=True)
-        holder, linked = np.divmod(key, max(1, len(pairs)))
+        np.add.at(sizes, row, self.sizes[0][stretch, :3])
+        # Pairs are numbered among the different stretches, then counted by document.
+        used, stretch = np.unique(stretch, return_inverse=True)
+        n_links = self.sizes[0][:, 3]
+        starts, n_links = (np.cumsum(n_links) - n_links)[used], n_links[used]
+        pairs, linked = np.unique(text.runs(self.links[0], starts, n_links), return_inverse=True)
+        linked = text.runs(linked, (np.cumsum(n_links) - n_links)[stretch], n_links[stretch])
+        key = np.sort(np.repeat(row, n_links[stretch]) * max(1, len(pairs)) + linked)
+        heads = np.flatnonzero(np.diff(key, prepend=-1))
+        times = np.diff(heads, append=len(key))
+        holder, linked = np.divmod(key[heads], max(1, len(pairs)))
         return {
             "doc_id": ids.to_pylist(), "n_a": sizes[:, 0], "n_b": sizes[:, 1], "n_groups": sizes[:, 2],
             "groups_sha256": digests, "n_pairs": np.bincount(holder, minlength=len(found)),
@@ -152,6 +159,10 @@ class Aligner:
         }
 
 
+def _ranges(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return bounds[:-1], bounds[1:]
+
+
 DOCS = "doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, groups_sha256 array<string>, n_pairs array<long>"
 PACKS = f"pack long, {DOCS}, pair_at binary, times binary, pairs array<long>, held array<long>"
 _LONGS = pa.list_(pa.int64())
