@@ -134,8 +134,15 @@ def byte_codes(data: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word."""
-    return RunHashes(byte_codes(data)).of(starts, ends)
+    """A 64-bit hash of each word, from slices of the text so that no table of powers grows
+    with it."""
+    out, at = np.empty(len(starts), np.uint64), 0
+    while at < len(starts):
+        to = max(at + 1, int(np.searchsorted(ends, starts[at] + SLICE_BYTES, "right")))
+        begin = starts[at]
+        out[at:to] = RunHashes(byte_codes(data[begin:ends[to - 1]])).of(starts[at:to] - begin, ends[at:to] - begin)
+        at = to
+    return out
 
 
 def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
