@@ -4,6 +4,7 @@ from ordermart.functions.money import (
     MONEY,
     exact_mean,
     exact_sum,
+    mean_of,
     mean_rounded,
     money,
     pct,
@@ -18,6 +19,7 @@ __all__ = [
     "day_diff",
     "exact_mean",
     "exact_sum",
+    "mean_of",
     "mean_rounded",
     "money",
     "month_start",

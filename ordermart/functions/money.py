@@ -49,9 +49,14 @@ def mean_rounded(c: Column | str, places: int = 2, scale: int = 2) -> Column:
     rounded half away from zero to ``places`` with integer arithmetic, so the result
     is exact however many rows are averaged; NULL when all are NULL."""
     c = _col(c)
+    return mean_of(F.sum(c.cast(DecimalType(18, scale))), F.count(c), places, scale)
+
+
+def mean_of(total: Column, count: Column, places: int = 2, scale: int = 2) -> Column:
+    """The mean of ``scale``-place values from their exact sum and their number, rounded
+    like ``mean_rounded``."""
     factor = F.lit(10 ** scale).cast(DecimalType(20, 0))
-    total = F.sum(c.cast(DecimalType(18, scale))) * factor
-    return round_quotient(total, F.count(c).cast(DecimalType(20, 0)) * factor, places)
+    return round_quotient(total * factor, count.cast(DecimalType(20, 0)) * factor, places)
 
 
 def round_half_up(c: Column | str, places: int = 2) -> Column:

@@ -32,11 +32,24 @@ def store_table(spark: SparkSession, writer: DataFrameWriter, schema: str, table
     new = f"{table}_{uuid.uuid4().hex}"
     folder = spark.catalog.getDatabase(ensure_schema(spark, schema)).locationUri
     writer.format("parquet").option("path", f"{folder}/{new}").saveAsTable(f"`{schema}`.`{new}`")
-    spark.sql(f"DROP TABLE IF EXISTS `{schema}`.`{table}`")
+    _free_name(spark, schema, table)
     spark.sql(f"ALTER TABLE `{schema}`.`{new}` RENAME TO `{schema}`.`{table}`")
     return spark.table(f"`{schema}`.`{table}`")
 
 
+def _free_name(spark: SparkSession, schema: str, name: str) -> None:
+    if spark.catalog.tableExists(f"{schema}.{name}"):
+        kind = "VIEW" if spark.catalog.getTable(f"{schema}.{name}").tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} IF EXISTS `{schema}`.`{name}`")
+
+
+def publish_query(spark: SparkSession, schema: str, name: str, query: str) -> DataFrame:
+    """Gives a query a name in the catalog, in place of any earlier table or view."""
+    _free_name(spark, ensure_schema(spark, schema), name)
+    spark.sql(f"CREATE VIEW `{schema}`.`{name}` AS {query}")
+    return spark.table(f"`{schema}`.`{name}`")
+
+
 def register_raw_tables(
     spark: SparkSession, raw_dir: str, schema: str = "raw", names: Sequence[str] = RAW_TABLES
 ) -> list[str]:
