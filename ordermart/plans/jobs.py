@@ -21,6 +21,7 @@ from ordermart.operators import (
     models,
     quality,
     reports,
+    timelines,
 )
 from ordermart.operators.quality import Check
 from ordermart.plans import refresh
@@ -500,3 +501,34 @@ def daily_open_orders_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 def customer_place_history_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = _wh(spark, raw_dir)
     return analytics.customer_place_history(wh.raw["raw_orders"], wh.raw["raw_customers"])
+
+
+# moments and periods
+def sale_time_seller_rating_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _wh(spark, raw_dir).raw
+    return timelines.sale_time_seller_rating(raw["raw_order_items"], raw["raw_orders"], raw["raw_order_reviews"])
+
+
+def seller_transit_peaks_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _wh(spark, raw_dir).raw
+    return timelines.seller_transit_peaks(raw["raw_order_items"], raw["raw_orders"])
+
+
+def second_purchase_curve_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _wh(spark, raw_dir).raw
+    return timelines.second_purchase_curve(raw["raw_orders"], raw["raw_customers"])
+
+
+def _categorised_items(raw: dict[str, DataFrame]) -> DataFrame:
+    return timelines.categorised_items(
+        raw["raw_order_items"], raw["raw_orders"], raw["raw_products"], raw["raw_product_category_translation"]
+    )
+
+
+def revenue_cube_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _wh(spark, raw_dir).raw
+    return timelines.revenue_cube(_categorised_items(raw), raw["raw_customers"])
+
+
+def category_demand_forecast_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return timelines.category_demand_forecast(_categorised_items(_wh(spark, raw_dir).raw))

@@ -1123,3 +1123,64 @@ SELECT person AS customer_unique_id, CAST(period AS INTEGER) AS period, zip AS z
        since AS valid_from, LEAD(since) OVER (PARTITION BY person ORDER BY period) AS valid_to, orders
 FROM periods
 """
+
+SALE_TIME_SELLER_RATING_SQL = """
+WITH pairs AS (SELECT DISTINCT order_id, seller_id FROM raw_order_items WHERE order_id IS NOT NULL),
+sales AS (
+    SELECT order_id, seller_id, MIN(order_purchase_timestamp) AS sold_at
+    FROM pairs JOIN raw_orders USING (order_id) GROUP BY ALL
+), reviews AS (
+    SELECT seller_id, review_answer_timestamp AS answered, review_score
+    FROM pairs JOIN (SELECT DISTINCT * FROM raw_order_reviews WHERE review_score IS NOT NULL) USING (order_id)
+)
+SELECT order_id, s.seller_id, sold_at, COUNT(review_score) AS reviews_before, AVG(review_score) AS rating_before
+FROM sales s LEFT JOIN reviews r ON r.seller_id = s.seller_id AND answered < sold_at
+GROUP BY ALL
+"""
+
+SELLER_TRANSIT_PEAKS_SQL = """
+WITH trips AS (
+    SELECT seller_id, order_delivered_carrier_date AS a, order_delivered_customer_date AS b, ROW_NUMBER() OVER () AS trip
+    FROM (SELECT DISTINCT order_id, seller_id FROM raw_order_items) JOIN (SELECT DISTINCT * FROM raw_orders) USING (order_id)
+    WHERE order_delivered_carrier_date < order_delivered_customer_date
+), levels AS (  -- the number under way changes upwards only when a trip starts
+    SELECT t.seller_id, t.a, t.trip, COUNT(*) AS level, COUNT(*) FILTER (o.a < t.a OR o.trip < t.trip) AS earlier
+    FROM trips t JOIN trips o ON o.seller_id = t.seller_id AND o.a <= t.a AND t.a < o.b
+    GROUP BY ALL
+)
+SELECT seller_id, COUNT(*) AS trips, MAX(level) AS peak, MIN_BY(a, (-level, a)) AS peak_at, CAST(SUM(earlier) AS BIGINT) AS overlapping_pairs
+FROM levels GROUP BY seller_id
+"""
+
+SECOND_PURCHASE_CURVE_SQL = """
+WITH bought AS (
+    SELECT customer_unique_id AS person, CAST(order_purchase_timestamp AS DATE) AS day,
+           ROW_NUMBER() OVER (PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp) AS n
+    FROM (SELECT DISTINCT * FROM raw_orders) JOIN (SELECT DISTINCT * FROM raw_customers) USING (customer_id)
+), people AS (
+    SELECT a.day AS first, b.day IS NOT NULL AS back,
+           COALESCE(b.day, (SELECT CAST(MAX(order_purchase_timestamp) AS DATE) FROM raw_orders)) - a.day AS days
+    FROM bought a LEFT JOIN bought b ON a.person = b.person AND b.n = 2 WHERE a.n = 1
+), steps AS (
+    SELECT d.days, (SELECT COUNT(*) FROM people p WHERE p.days >= d.days) AS at_risk, COUNT(*) AS returned
+    FROM people d WHERE back GROUP BY d.days
+)
+SELECT CAST(s.days AS INTEGER) AS days, s.at_risk, s.returned, 1 - PRODUCT(1 - e.returned / e.at_risk) AS returned_share
+FROM steps s JOIN steps e ON e.days <= s.days GROUP BY ALL ORDER BY 1
+"""
+
+# Buyers are exact here; the job's are approximate.
+REVENUE_CUBE_SQL = """
+WITH items AS (
+    SELECT upper(c.customer_state) AS state, COALESCE(t.product_category_name_english, p.product_category_name) AS category,
+           CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS order_month, i.price, c.customer_unique_id
+    FROM (SELECT DISTINCT * FROM raw_order_items WHERE order_id IS NOT NULL) i JOIN (SELECT DISTINCT * FROM raw_orders) o USING (order_id)
+    LEFT JOIN raw_products p USING (product_id) LEFT JOIN raw_product_category_translation t USING (product_category_name)
+    LEFT JOIN (SELECT DISTINCT * FROM raw_customers) c USING (customer_id)
+)
+SELECT CASE GROUPING(state, category, order_month) WHEN 7 THEN 'all' WHEN 3 THEN 'state' WHEN 5 THEN 'category' WHEN 6 THEN 'month'
+           WHEN 1 THEN 'state,category' WHEN 2 THEN 'state,month' WHEN 4 THEN 'category,month' ELSE 'state,category,month' END AS grouped_by,
+       state, category, order_month, COUNT(*) AS items, COALESCE(SUM(CAST(round(price * 100) AS BIGINT)), 0) / 100.0 AS revenue,
+       COUNT(DISTINCT customer_unique_id) AS buyers
+FROM items GROUP BY CUBE (state, category, order_month)
+"""

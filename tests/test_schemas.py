@@ -13,6 +13,11 @@ EXPECTED = {
     "approx_unique_customers_by_month": "order_month date, approx_customers bigint",
     "basket_size_distribution": "basket_size bigint, orders bigint, revenue double, revenue_share_pct double",
     "category_cross_sell_lift": "category_a string, category_b string, orders_a bigint, orders_b bigint, orders_both bigint, lift double",
+    "category_demand_forecast": "category string, week_start date, forecast_items double",
+    "revenue_cube": "grouped_by string, state string, category string, order_month date, items bigint, revenue double, buyers bigint",
+    "sale_time_seller_rating": "order_id string, seller_id string, sold_at timestamp_ntz, reviews_before bigint, rating_before double",
+    "second_purchase_curve": "days int, at_risk bigint, returned bigint, returned_share double",
+    "seller_transit_peaks": "seller_id string, trips bigint, peak bigint, peak_at timestamp_ntz, overlapping_pairs bigint",
     "category_monthly_revenue": "category string, order_month date, orders bigint, items bigint, revenue double",
     "category_performance": "category string, total_orders bigint, unique_products bigint, total_items_sold bigint, total_revenue double, avg_item_price double, total_freight double, avg_freight double, freight_to_revenue_pct double",
     "check_accepted_values": "table_name string, column_name string, check_name string, failures bigint, passed boolean",
