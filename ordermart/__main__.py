@@ -14,13 +14,14 @@ import inspect
 
 from ordermart.plans import jobs
 from ordermart.session import build_session
+from ordermart.streaming import handover
 from ordermart.streaming import jobs as stream_jobs
 
 
 def available_jobs() -> dict:
     """Every job of the form ``<name>_job(spark, raw_dir)``, by name."""
     found = {}
-    for module in (jobs, stream_jobs):
+    for module in (jobs, stream_jobs, handover):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.endswith("_job") and fn.__module__ == module.__name__:
                 found[name[: -len("_job")]] = fn

@@ -1184,3 +1184,11 @@ SELECT CASE GROUPING(state, category, order_month) WHEN 7 THEN 'all' WHEN 3 THEN
        COUNT(DISTINCT customer_unique_id) AS buyers
 FROM items GROUP BY CUBE (state, category, order_month)
 """
+
+STREAM_HANDOVER_ALERTS_SQL = """
+SELECT DISTINCT customer_id, o.order_id, order_delivered_carrier_date AS handed_over_at
+FROM raw_orders o JOIN raw_order_items i ON i.order_id = o.order_id
+WHERE COALESCE(lower(trim(order_status)), '') NOT IN ('canceled', 'unavailable')
+  AND shipping_limit_date < (SELECT MAX(order_purchase_timestamp) FROM raw_orders)
+  AND (order_delivered_carrier_date IS NULL OR order_delivered_carrier_date > shipping_limit_date)
+"""

@@ -90,6 +90,7 @@ EXPECTED = {
     "state_delivery_performance": "state string, orders bigint, delivered_orders bigint, avg_delivery_days double, avg_days_late double, on_time_pct double, avg_review_score double",
     "stream_daily_order_intake": "purchase_date date, order_status string, orders bigint",
     "stream_dedupe_orders": "order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp_ntz, order_approved_at timestamp_ntz, order_delivered_carrier_date timestamp_ntz, order_delivered_customer_date timestamp_ntz, order_estimated_delivery_date timestamp_ntz",
+    "stream_handover_alerts": "customer_id string, order_id string, handed_over_at timestamp_ntz",
     "stream_hourly_revenue": "purchase_hour timestamp_ntz, orders bigint, revenue double",
     "stream_review_alerts": "review_id string, order_id string, review_score int, review_creation_date timestamp_ntz, order_status string",
     "stream_seller_revenue": "seller_id string, items bigint, orders bigint, revenue double",
