@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_CHARS = 65_536
-PERIOD = 1_000
+PERIOD = 10_000
 #: Without given weights, a source weighs as its size to this power: small ones count more.
 EXPONENT = 0.5
 #: Each source is summed up in this many parts, so that no source is held in one task.
@@ -30,14 +30,16 @@ PARTS = 4_096
 
 
 def shares(weights: list[float], period: int) -> list[int]:
-    """The period's slots dealt out by weight, one at least for each source."""
-    period = max(period, len(weights))
-    total = sum(weights)
-    exact = [w / total * (period - len(weights)) for w in weights]
-    out = [1 + int(x) for x in exact]
-    by_rest = sorted(range(len(weights)), key=lambda s: int(exact[s]) - exact[s])
-    for s in by_rest[:period - sum(out)]:
-        out[s] += 1
+    """The period's slots dealt out by weight, each within one slot of its exact part. Only a
+    source whose part is less than one slot gets more, namely one."""
+    period, total = max(period, 2 * len(weights)), sum(weights)
+    exact = [w / total * period for w in weights]
+    out = [max(1, int(x + 1e-9)) for x in exact]
+    while (rest := period - sum(out)) != 0:
+        step = 1 if rest > 0 else -1
+        by_gap = sorted((s for s in range(len(out)) if out[s] + step > 0), key=lambda s: step * (out[s] - exact[s]))
+        for s in by_gap[:abs(rest)]:
+            out[s] += step
     return out
 
 

@@ -19,6 +19,16 @@ def test_every_source_stays_within_one_block_of_its_share(weights):
             assert abs(sum(s < time for s in own) - part * time / sum(parts)) < 1
 
 
+@pytest.mark.parametrize("weights", [[0.9, 0.1], [5, 3, 2], [0.0625, 0.9375], [0.25, 0.25, 0.0001, 0.4999]])
+def test_shares_that_fit_the_period_hold_exactly_over_many_periods(weights):
+    blocks = [int(100_000 * w / sum(weights)) + 50 for w in weights]
+    for source, own in enumerate(mixing.schedule(blocks, weights)):
+        (_, _, length, slots), part = own[0], weights[source] / sum(weights)
+        for k in range(0, int(99_000 * part), 7):
+            time = (k // len(slots)) * length + slots[k % len(slots)]
+            assert abs(k - part * time) < 1 and abs(k + 1 - part * (time + 1)) < 1
+
+
 def test_schedule_places_every_block_once():
     rng = random.Random(1)
     for _ in range(60):

@@ -71,3 +71,18 @@ def test_jobs_return_a_row_for_each_input(spark, data_root, job):
 
 def test_whole_pipeline(spark, data_root):
     assert corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001")).count() > 0
+
+
+def test_stages_on_clashing_names_repeated_rows_and_no_rows(spark):
+    # Made-up columns that carry the names of the operators' own.
+    names = ["tag", "spans", "kept", "n_words", "n_removed", "kept_sha256", "slot", "place", "source"]
+    words = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, words, *names), (1, words, *names), (2, f"other {words[::-1]}", *names)]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id long", "text string", *(f"{n} string" for n in names)]))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        none = stage(spark, docs.limit(0), "")
+        assert none.columns == docs.columns and none.count() == 0
+        docs = spark.createDataFrame(stage(spark, docs, "").collect(), docs.schema)
+    assert sorted(map(tuple, docs.collect())) == sorted(rows[1:])
+    assert {r.doc_id for r in corpus_pipeline.pack_sequences(spark, docs, "").collect()} == {1, 2}
+    assert corpus_pipeline.pack_sequences(spark, docs.limit(0), "").count() == 0
