@@ -6,12 +6,13 @@ of several bytes is shared between tokens, or is spelt out in bytes, the tokens'
 tell where they part.
 
 Neither tokenizer joins what stands before a space with what follows from there on. Texts are
-therefore cut at such spaces, and each different stretch is aligned once per task, however
-often it occurs.
+therefore cut at such spaces, and each different stretch is aligned once by each Python worker,
+however often it occurs.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import re
 from collections.abc import Iterator
@@ -30,8 +31,9 @@ from ordermart.session import work_dir
 
 #: Where texts may be cut: before a space that follows another character and isn't the last.
 CUT = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
-#: Stretches whose alignment a task remembers; it forgets all beyond that.
-REMEMBERED = 200_000
+#: Stretches whose alignment a Python worker remembers, also from one task to the next; it
+#: forgets all beyond that.
+REMEMBERED = 400_000
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
@@ -163,6 +165,11 @@ def _ranges(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bounds[:-1], bounds[1:]
 
 
+@functools.cache
+def aligner_of(byte_tokenizer: str, piece_model: str) -> Aligner:
+    return Aligner(byte_tokenizer, piece_model)
+
+
 DOCS = "doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, groups_sha256 array<string>, n_pairs array<long>"
 PACKS = f"pack long, {DOCS}, pair_at binary, times binary, pairs array<long>, held array<long>"
 _LONGS = pa.list_(pa.int64())
@@ -210,7 +217,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> Data
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, pack = Aligner(byte_tokenizer, piece_model), TaskContext.get().partitionId() << 32
+        aligner, pack = aligner_of(byte_tokenizer, piece_model), TaskContext.get().partitionId() << 32
         for batch in text.slices(batches):
             found = aligner.pack(batch.column("doc_id"), batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
