@@ -1,5 +1,5 @@
 """What was known or under way at a moment: ratings at the time of sale, parcels on the road
-together, returning customers, and forecasts from past weeks.
+together, returning customers, forecasts from past weeks, and weeks in which revenue moved.
 
 Running totals along a group's time are worked out in two steps, within each day and over the
 days' sums. A group that holds a large share of all rows is thus spread over its days, and no
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import exact_sum, month_start, round_half_up
+from ordermart.operators.analytics import distinct_items, distinct_orders
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -180,3 +181,57 @@ def category_demand_forecast(items: DataFrame, as_of: dt.date = dt.date(2024, 9,
         })
 
     return weekly.groupBy("category").applyInPandas(forecast, "category string, week_start date, forecast_items double")
+
+
+def level_breaks(weeks: np.ndarray, shortest: int = 8) -> list[int]:
+    """Where to cut a series into runs of at least ``shortest`` weeks so that the squared
+    differences from the runs' means, plus a price for each cut, are least.
+
+    The price grows with the series' length and with how much neighbouring weeks differ, so
+    ups and downs that don't last aren't worth a cut. Of equally good cuts the fewest are
+    taken, then those with the earliest first cut, and so on.
+    """
+    n = len(weeks)
+    if n < 2 * shortest or (weeks == weeks[0]).all():
+        return []
+    x = weeks - weeks.mean()
+    x = x / np.abs(x).max()
+    price = 3 * np.log(n) * (np.diff(x) ** 2).mean() / 2
+    sums, squares = np.append(0, x.cumsum()), np.append(0, (x * x).cumsum())
+    least, cuts = np.full(n + 1, np.inf), [()] * (n + 1)
+    least[0] = -price
+    for end in range(shortest, n + 1):
+        starts = np.arange(end - shortest + 1)
+        run = squares[end] - squares[starts] - (sums[end] - sums[starts]) ** 2 / (end - starts)
+        total = least[starts] + price + run
+        # Sums of floats differ in their last digits where the exact ones are equal.
+        equal = np.flatnonzero(total <= total.min() + 1e-11 * squares[-1])
+        least[end] = total.min()
+        cuts[end] = min((cuts[s] + ((int(s),) if s else ()) for s in equal), key=lambda c: (len(c), c))
+    return list(cuts[n])
+
+
+def seller_revenue_breaks(raw_items: DataFrame, raw_orders: DataFrame) -> DataFrame:
+    """Weeks in which a seller's revenue moved to a lasting new level, with the mean weekly
+    revenue of the stretches before and after. Weeks without sales count as 0.
+
+    Revenue is summed up by week first, so a seller is as many rows as there are weeks.
+    """
+    bought = distinct_orders(raw_orders).select("order_id", F.date_trunc("week", "order_purchase_timestamp").cast("date").alias("week"))
+    cents = F.coalesce(exact_sum("price") * 100, F.lit(0)).cast("bigint")
+    weekly = distinct_items(raw_items).join(bought.where("week IS NOT NULL"), "order_id").groupBy("seller_id", "week").agg(cents.alias("cents"))
+
+    def breaks(rows: pd.DataFrame) -> pd.DataFrame:
+        first = rows["week"].min()
+        place = np.array([(w - first).days // 7 for w in rows["week"]])
+        series = np.zeros(place.max() + 1)
+        series[place] = rows["cents"]
+        cuts = level_breaks(series)
+        edges = [0, *cuts, len(series)]
+        levels = [float(series[a:b].sum() / (b - a) / 100) for a, b in zip(edges, edges[1:])]
+        return pd.DataFrame({
+            "seller_id": [rows["seller_id"].iloc[0]] * len(cuts), "break_week": [first + dt.timedelta(weeks=c) for c in cuts],
+            "level_before": levels[:-1], "level_after": levels[1:],
+        }, dtype=object)
+
+    return weekly.groupBy("seller_id").applyInPandas(breaks, "seller_id string, break_week date, level_before double, level_after double")

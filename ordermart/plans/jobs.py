@@ -532,3 +532,8 @@ def revenue_cube_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def category_demand_forecast_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return timelines.category_demand_forecast(_categorised_items(_wh(spark, raw_dir).raw))
+
+
+def seller_revenue_breaks_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _wh(spark, raw_dir).raw
+    return timelines.seller_revenue_breaks(raw["raw_order_items"], raw["raw_orders"])
