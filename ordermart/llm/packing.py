@@ -96,7 +96,10 @@ class WordIds:
 
     def _encode_new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         letters = [w.rstrip(STOPS) for w in words]
-        plain = np.array([w.isalpha() and "\u03a3" not in w and is_normalized("NFC", w) for w in letters])
+        # Some letters, such as the capital dotted I, get a mark beside them in lower case.
+        plain = np.array([
+            w.isalpha() and w.lower().isalpha() and "\u03a3" not in w and is_normalized("NFC", w) for w in letters
+        ])
         parts, units = [], []
         for at in np.flatnonzero(plain).tolist():
             stops = words[at][len(letters[at]):]

@@ -7,23 +7,21 @@ import numpy as np
 from ordermart.llm.text import RunHashes
 
 
-def suffix_ranks(symbols: np.ndarray, known: int = 1, first: np.ndarray | None = None) -> np.ndarray:
+def suffix_ranks(symbols: np.ndarray) -> np.ndarray:
     """The place of every suffix in suffix order.
 
-    ``first`` orders the suffixes by their first ``known`` symbols (by default by the
-    symbol itself); equal values mean equal beginnings. Each pass doubles the length
-    that is compared, and only suffixes that are tied so far take part, so text that
-    rarely repeats costs little more than one sort. A suffix that ends sorts first.
+    Each pass doubles the length that is compared, and only suffixes that are tied so far
+    take part, so text that rarely repeats costs little more than one sort. A suffix that
+    ends sorts first.
     """
     n = len(symbols)
     ranks = np.zeros(n + 1, np.int64)
     ranks[n] = -1
     if not n:
         return ranks[:0]
-    keys = symbols if first is None else first
-    tied = np.argsort(keys)
-    tied = _rank(tied, keys[tied], np.zeros(n, np.int64), ranks)
-    length = known
+    tied = np.argsort(symbols)
+    tied = _rank(tied, symbols[tied], np.zeros(n, np.int64), ranks)
+    length = 1
     while len(tied):
         after = ranks[np.minimum(tied + length, n)]
         group = ranks[tied]
@@ -77,14 +75,11 @@ def repeated_suffixes(symbols: np.ndarray, least: int) -> tuple[np.ndarray, np.n
     repeated = np.zeros(len(order), bool)
     repeated[1:] |= same
     repeated[:-1] |= same
-    # The last suffixes are shorter than a window; a value of their own keeps them apart.
-    first = np.zeros(len(symbols), np.int64)
-    first[order] = np.concatenate(([0], np.cumsum(~same)))
-    first[len(windows):] = len(order) + np.arange(len(symbols) - len(windows))
-    ranks = suffix_ranks(symbols, least, first)
-    found = np.sort(order[repeated])
-    found = found[np.argsort(ranks[found])]
+    found = order[repeated]
+    if not len(found):
+        return found, found
+    found = found[np.argsort(suffix_ranks(symbols)[found])]
     shared = np.zeros(len(found), np.int64)
-    linked = np.flatnonzero(first[found][1:] == first[found][:-1]) + 1
+    linked = np.flatnonzero(windows[found][1:] == windows[found][:-1]) + 1
     shared[linked] = common_prefixes(hashes, found[linked - 1], found[linked])
     return found, shared

@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -78,3 +79,12 @@ def test_every_capacity_holds(score):
 def test_empty_table(spark, tokenizer_json):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack(docs, tokenizer_json).collect() == []
+
+
+def test_every_letter_gets_the_ids_of_the_whole_tokenizer(tokenizer_json):
+    """Some letters change their length or gain marks in lower case."""
+    tokenizer = Tokenizer.from_file(tokenizer_json)
+    letters = [c for c in map(chr, range(0x30000)) if c.isalpha()]
+    texts = [" ".join(f"{c}b {c} a{c}" for c in letters[i:i + 500]) for i in range(0, len(letters), 500)]
+    ids = [np.frombuffer(x, "<u4").tolist() for x in packing.encode(pa.array(texts), open(tokenizer_json).read())]
+    assert ids == [[*e.ids, 0] for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
