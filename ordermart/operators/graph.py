@@ -43,7 +43,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     it a component of its own.
     """
     work_dir(edges.sparkSession)
-    ends = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    # Finding the edges may cost far more than keeping them, and both steps below read them.
+    ends = edges.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL").distinct().checkpoint(eager=True)
     nodes = ends.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     links = (
         ends.where(F.col("src") != F.col("dst"))

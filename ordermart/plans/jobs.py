@@ -9,6 +9,8 @@ tables as ``<table>.parquet``. Query jobs return a lazy DataFrame; storing jobs
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -441,10 +443,22 @@ def check_tables_exist_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def run_checks_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """All 76 checks over freshly computed layers (nothing stored but catalog entries
-    of the raw tables, which the table-existence check reads)."""
+    """All 76 checks over freshly computed layers.
+
+    Each layer with joins is computed once and stored for the run, since several groups of
+    checks and later layers read it. The raw tables get catalog entries, which the
+    table-existence check reads."""
     catalog.register_raw_tables(spark, raw_dir, "raw")
     wh = _wh(spark, raw_dir)
+    folder = f"{work_dir(spark)}/layers-{uuid4().hex}"
+
+    def store(layer: str) -> DataFrame:
+        getattr(wh, layer).write.parquet(f"{folder}/{layer}")
+        return spark.read.parquet(f"{folder}/{layer}")
+
+    layers = ("enriched", "financials")
+    with ThreadPoolExecutor(max_workers=len(layers)) as pool:
+        wh = wh.with_layers(**dict(zip(layers, pool.map(store, layers))))
     return refresh.run_suite(spark, wh)
 
 

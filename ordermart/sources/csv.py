@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -32,27 +33,26 @@ def _reader(spark: SparkSession):
     )
 
 
-def line_separator(spark: SparkSession, file: str) -> str:
-    """The record separator of a CSV file, read from the end of its header line.
+def line_separators(spark: SparkSession, path: str) -> dict[str, str]:
+    """The record separator of each CSV file under a path, read from the end of its header
+    line, in one job for any number of files.
 
     Spark must be told the separator: otherwise a quoted CR-LF inside a field of a
-    CR-LF file is rewritten to LF.
+    CR-LF file is rewritten to LF. Fails when a file has an odd number of quotes: its last
+    open quote would take all later records into one field.
     """
-    header = spark.read.option("lineSep", "\n").text(file).first()
-    if header is None or "\r" not in header[0]:
-        return "\n"
-    return "\r\n" if header[0].endswith("\r") else "\r"
-
-
-def check_quotes(spark: SparkSession, path: str) -> None:
-    """Fails when a file has an odd number of quotes: its last open quote would take all
-    later records into one field. Files are split over many tasks for this count."""
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.regexp_count("value", F.lit('"')).alias("quotes")
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.regexp_count("value", F.lit('"')).alias("quotes"),
+        F.when(F.endswith("value", F.lit("\r")), "\r\n").when(F.contains("value", F.lit("\r")), "\r")
+        .otherwise("\n").alias("separator"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
     )
-    broken = lines.groupBy("file").agg(F.sum("quotes").alias("quotes")).where("quotes % 2 = 1")
-    if first := broken.first():
-        raise ValueError(f"unclosed quote in {first['file']}")
+    files = lines.groupBy("file").agg(
+        (F.sum("quotes") % 2 == 1).alias("unclosed"), F.min_by("separator", "place").alias("separator")
+    ).collect()
+    if unclosed := [r.file for r in files if r.unclosed]:
+        raise ValueError(f"unclosed quote in {min(unclosed)}")
+    return {unquote(r.file): r.separator for r in files}
 
 
 def _strip_bom(df: DataFrame) -> DataFrame:
@@ -72,10 +72,9 @@ def read_raw_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFra
     comes from the number of files. Files may differ in their line ends. An unclosed quote
     fails the read.
     """
-    check_quotes(spark, path)
     by_separator: dict[str, list[str]] = {}
-    for file in sorted(spark.read.text(path).inputFiles()):
-        by_separator.setdefault(line_separator(spark, file), []).append(file)
+    for file, separator in sorted(line_separators(spark, path).items()):
+        by_separator.setdefault(separator, []).append(file)
     parts = [_read_alike(spark, files, sep, infer) for sep, files in by_separator.items()]
     return reduce(DataFrame.unionByName, parts) if parts else _reader(spark).csv(path)
 
