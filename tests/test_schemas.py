@@ -17,6 +17,7 @@ EXPECTED = {
     "revenue_cube": "grouped_by string, state string, category string, order_month date, items bigint, revenue double, buyers bigint",
     "sale_time_seller_rating": "order_id string, seller_id string, sold_at timestamp_ntz, reviews_before bigint, rating_before double",
     "second_purchase_curve": "days int, at_risk bigint, returned bigint, returned_share double",
+    "seller_revenue_breaks": "seller_id string, break_week date, level_before double, level_after double",
     "seller_transit_peaks": "seller_id string, trips bigint, peak bigint, peak_at timestamp_ntz, overlapping_pairs bigint",
     "category_monthly_revenue": "category string, order_month date, orders bigint, items bigint, revenue double",
     "category_performance": "category string, total_orders bigint, unique_products bigint, total_items_sold bigint, total_revenue double, avg_item_price double, total_freight double, avg_freight double, freight_to_revenue_pct double",
