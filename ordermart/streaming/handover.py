@@ -1,60 +1,45 @@
 """Alerts for orders that weren't handed to the carrier by the shipping limit.
 
-Both feeds are brought together by order id in keyed state. The clock is the latest purchase
-among all orders so far, as the stream's watermark: an order whose limit lies ahead sets a
-timer for it and alerts when the clock has passed. Rows of the feeds carry no time of their
-own, so none is dropped for being late; each order sends a second row that only moves the
-clock.
+A first query joins both feeds and finds the orders that missed a limit. The clock is the latest
+purchase among all orders so far. Missed limits that the clock has passed are due; the others wait
+in a folder of their batch, together with the clock, and the next batch takes them up. A second
+query reads what is due and lets each order alert once. Nothing is dropped for being late.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.sources.raw import raw_path
 from ordermart.streaming.jobs import DEFAULT_TRIGGER, _run, _stream_dir, read_feed
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 #: Orders that nobody has to hand over.
 CLOSED = ("canceled", "unavailable")
-NEVER = 2**62
-ROWS = "order_id string, customer_id string, handed_over long, limit long"
+ALERT = "customer_id string, order_id string, handed_over_at timestamp_ntz"
+#: A missed limit, or the clock alone.
+MISSED = f"{ALERT}, limit timestamp_ntz, clock timestamp_ntz"
 
 
-def micros(time: str) -> Column:
-    """A zone-less time as microseconds since 1970, whatever the session's zone."""
-    c = F.col(time)
-    minutes = F.datediff(F.to_date(c), F.lit("1970-01-01")).cast("long") * 1440 + F.hour(c) * 60 + F.minute(c)
-    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")
+def _deal_out(folder: str):
+    """foreachBatch sink that parts missed limits into due and waiting ones. A batch that is
+    replayed after a restart rewrites only its own folders, with the same rows."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = batch.sparkSession.read.schema(MISSED).parquet(f"{folder}/waiting/batch_id={batch_id - 1}")
+        # An order waits for the earliest limit that it missed; the clock is the group without one.
+        rows = before.unionByName(batch).groupBy("customer_id", "order_id").agg(
+            F.min("handed_over_at").alias("handed_over_at"), F.min("limit").alias("limit"), F.max("clock").alias("clock")
+        ).persist()
+        try:
+            passed = F.col("limit") < F.lit(rows.agg(F.max("clock")).first()[0]).cast("timestamp_ntz")
+            due = F.coalesce(passed, F.lit(False))
+            rows.where(due).drop("limit", "clock").write.mode("overwrite").parquet(f"{folder}/due/batch_id={batch_id}")
+            rows.where(~due).write.mode("overwrite").parquet(f"{folder}/waiting/batch_id={batch_id}")
+        finally:
+            rows.unpersist()
 
-def _alerts(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keeps an order's earliest limit, its customer keys with their hand-over, and those that
-    have alerted."""
-    limit, customers, handed, done = state.get if state.exists else (NEVER, [], [], [])
-    known = dict(zip(customers, handed))
-    done = set(done)
-    for rows in batches:
-        limit = min([limit, *rows["limit"].tolist()])
-        own = rows[rows["customer_id"].notna()]
-        known |= {c: h for c, h in zip(own["customer_id"], own["handed_over"].tolist())}
-    clock, at = state.getCurrentWatermarkMs(), limit // 1000
-    due = sorted(c for c, h in known.items() if h > limit and c not in done)
-    late = due if at < clock else []
-    state.update((limit, list(known), list(known.values()), sorted(done.union(late))))
-    if due and not late:
-        state.setTimeoutTimestamp(max(at, clock + 1))
-    yield pd.DataFrame({
-        "customer_id": pd.Series(late, dtype="object"), "order_id": key[0],
-        "handed_over": pd.Series([known[c] if known[c] < NEVER else None for c in late], dtype="Int64"),
-    })
+    return write
 
 
 def handover_alerts(spark: SparkSession, items_feed: str, orders_feed: str, out_dir: str, trigger: dict = DEFAULT_TRIGGER) -> DataFrame:
@@ -63,34 +48,34 @@ def handover_alerts(spark: SparkSession, items_feed: str, orders_feed: str, out_
 
     Canceled and unavailable orders never alert. Repeated rows count once, rows may come in any
     order, and the file sink commits each batch once, so no alert is repeated after a restart.
-    Limits and the clock are compared in milliseconds.
     """
-    items = read_feed(spark, items_feed).where("order_id IS NOT NULL").select(
-        "order_id", F.lit(None).cast("string").alias("customer_id"), F.lit(NEVER).alias("handed_over"),
-        micros("shipping_limit_date").alias("limit"), F.lit(None).cast("timestamp").alias("clock"),
+    limits = read_feed(spark, items_feed).where("order_id IS NOT NULL").select(
+        F.col("order_id").alias("_order"), F.col("shipping_limit_date").alias("limit")
     )
-    orders = read_feed(spark, orders_feed).withColumn("_tick", F.explode(F.array(F.lit(False), F.lit(True))))
+    orders = read_feed(spark, orders_feed)
     closed = F.coalesce(F.lower(F.trim("order_status")).isin(*CLOSED), F.lit(False))
-    orders = orders.select(
-        F.coalesce("order_id", F.lit("")).alias("order_id"),
-        F.when(~F.col("_tick") & F.col("order_id").isNotNull() & ~closed, F.col("customer_id")).alias("customer_id"),
-        F.coalesce(micros("order_delivered_carrier_date"), F.lit(NEVER)).alias("handed_over"), F.lit(NEVER).alias("limit"),
-        F.when(F.col("_tick"), F.timestamp_micros(micros("order_purchase_timestamp"))).alias("clock"),
+    open_orders = orders.where(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull() & ~closed).select(
+        "customer_id", "order_id", F.col("order_delivered_carrier_date").alias("handed_over_at")
     )
-    alerts = items.unionByName(orders).withWatermark("clock", "0 seconds").groupBy("order_id").applyInPandasWithState(
-        _alerts, "customer_id string, order_id string, handed_over long",
-        "limit long, customers array<string>, handed array<long>, done array<string>", "append", "EventTimeTimeout",
+    late = F.col("handed_over_at").isNull() | (F.col("handed_over_at") > F.col("limit"))
+    missed = open_orders.join(limits, (F.col("order_id") == F.col("_order")) & late).drop("_order")
+    clock = orders.select(F.col("order_purchase_timestamp").alias("clock"))
+    for part, columns in (("waiting", MISSED), ("due", ALERT)):
+        spark.createDataFrame([], columns).write.mode("ignore").parquet(f"{out_dir}/{part}/batch_id=-1")
+    sorting = (
+        missed.unionByName(clock, allowMissingColumns=True).writeStream.outputMode("append")
+        .option("checkpointLocation", f"{out_dir}/checkpoint_missed").foreachBatch(_deal_out(out_dir)).trigger(**trigger).start()
     )
+    _run(sorting, trigger)
+    # A replayed batch may replace files that were listed before; its new ones have the same rows.
+    due = spark.readStream.schema(ALERT).option("recursiveFileLookup", True).option("ignoreMissingFiles", True).parquet(f"{out_dir}/due")
     sink = f"{out_dir}/alerts"
     query = (
-        alerts.writeStream.outputMode("append").format("parquet").option("path", sink)
+        due.dropDuplicates(["customer_id", "order_id"]).writeStream.outputMode("append").format("parquet").option("path", sink)
         .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(**trigger).start()
     )
     _run(query, trigger)
-    since = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, CAST(handed_over AS DECIMAL(20, 0)) / 1000000)")
-    return spark.read.schema("customer_id string, order_id string, handed_over long").parquet(sink).select(
-        "customer_id", "order_id", since.alias("handed_over_at")
-    )
+    return spark.read.schema(ALERT).parquet(sink)
 
 
 def stream_handover_alerts_job(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -43,3 +43,12 @@ def test_timers_fire_when_the_clock_passes(spark, tmp_path):
     assert rows_of(handover_alerts(spark, *feeds, str(tmp_path / "out"))) == []
     order(3, 6).write.mode("append").parquet(feeds[1])
     assert rows_of(handover_alerts(spark, *feeds, str(tmp_path / "out"))) == [("c1", "o1", None)]
+
+
+def test_a_limit_passes_by_a_microsecond(spark, tmp_path):
+    feeds = [str(tmp_path / "items"), str(tmp_path / "orders")]
+    time = "TIMESTAMP_NTZ'2024-01-05 00:00:00.000{}'"
+    spark.sql(f"SELECT 'o1' AS order_id, {time.format('001')} AS shipping_limit_date").write.parquet(feeds[0])
+    spark.sql(f"SELECT 'o1' AS order_id, 'c1' AS customer_id, 'shipped' AS order_status, {time.format('002')} AS order_purchase_timestamp, "
+              "CAST(NULL AS TIMESTAMP_NTZ) AS order_delivered_carrier_date").write.parquet(feeds[1])
+    assert rows_of(handover_alerts(spark, *feeds, str(tmp_path / "out"))) == [("c1", "o1", None)]
