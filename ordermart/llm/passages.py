@@ -117,7 +117,8 @@ def find(batch: pa.RecordBatch, split: Split, window: int, gram: int) -> Found:
 
 
 def send(found: list[Found], shards: int) -> pa.RecordBatch:
-    """All pieces in one row per shard; equal ones are sent once, with each of their places."""
+    """All pieces in one row per shard; equal ones are sent once, with each of their places.
+    Empties the list, as the pieces are put together in new arrays."""
     rows = np.cumsum([0] + [len(f.ids) for f in found])
     texts = np.cumsum([0] + [len(f.raw) for f in found])
     raw = b"".join(f.raw for f in found)
@@ -126,6 +127,7 @@ def send(found: list[Found], shards: int) -> pa.RecordBatch:
     hashes, start, anchor, twice, ids, tags = (
         np.concatenate([getattr(f, c) for f in found]) for c in ("hashes", "start", "anchor", "twice", "ids", "tags")
     )
+    found.clear()
     _, example, same = np.unique(hashes, return_index=True, return_inverse=True)
     shard = (text.mix(anchor) % np.uint64(shards)).astype(np.int64)
     by_shard, by_place = np.argsort(shard[example], kind="stable"), np.argsort(shard, kind="stable")
@@ -154,6 +156,7 @@ COLUMNS = ["shard", "content", "sizes", "anchors", "piece", "start", "n", "ids",
 
 def compare(shard: pa.Table, split: Split, index: Index, window: int) -> pa.Table:
     """The spans of all windows in a shard that stand earlier, a row for each document."""
+    text.release_memory()
     rows, pieces, base = shard.to_pylist(), [], 0
     for r in rows:
         r |= {c: text.unpack(r[c]) for c in ("sizes", "anchors", "piece", "start", "n")}

@@ -8,6 +8,7 @@ so the hash of any word or run of words costs two look-ups.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -52,6 +53,15 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa
             start = end
 
 
+def release_memory() -> None:
+    """Gives memory that is free again back to the system. A Python worker lives on between
+    tasks and stages, and would hold it beside what the next one needs."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some systems keep it back
+    if trim:
+        trim(0)
+
+
 def packs(batches: Iterator[pa.RecordBatch], work: Callable, text: str = "text") -> Iterator[list]:
     """Lists of what ``work`` makes of the slices of about ``PACK_BYTES`` of text each."""
     waiting, size = [], 0
@@ -59,6 +69,7 @@ def packs(batches: Iterator[pa.RecordBatch], work: Callable, text: str = "text")
         waiting.append(work(batch))
         size += batch.column(text).nbytes
         if size >= PACK_BYTES:
+            release_memory()
             yield waiting
             waiting, size = [], 0
     if waiting:

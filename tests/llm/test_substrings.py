@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ordermart.llm import passages, substrings, text
@@ -54,3 +55,9 @@ def test_index_counts_every_run():
 
 def test_empty_table(spark):
     assert substrings.remove_substrings(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_sent_pieces_are_not_held_twice():
+    batch = pa.record_batch({"doc_id": [1], "text": ["a b c " * 20], "tag": pa.array([0], pa.int32())})
+    found = [passages.find(batch, passages.split_words, 20, 5)]
+    assert passages.send(found, 1).num_rows == 1 and not found
