@@ -33,9 +33,9 @@ def _reader(spark: SparkSession):
     )
 
 
-def line_separators(spark: SparkSession, path: str) -> dict[str, str]:
+def file_layouts(spark: SparkSession, path: str) -> dict[str, tuple[str, bool]]:
     """The record separator of each CSV file under a path, read from the end of its header
-    line, in one job for any number of files.
+    line, and whether any record may run over several lines, in one job for any number of files.
 
     Spark must be told the separator: otherwise a quoted CR-LF inside a field of a
     CR-LF file is rewritten to LF. Fails when a file has an odd number of quotes: its last
@@ -43,16 +43,19 @@ def line_separators(spark: SparkSession, path: str) -> dict[str, str]:
     """
     lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file"), F.regexp_count("value", F.lit('"')).alias("quotes"),
+        F.contains(F.rtrim("value", F.lit("\r")), F.lit("\r")).alias("returns"),
         F.when(F.endswith("value", F.lit("\r")), "\r\n").when(F.contains("value", F.lit("\r")), "\r")
         .otherwise("\n").alias("separator"),
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
     )
     files = lines.groupBy("file").agg(
-        (F.sum("quotes") % 2 == 1).alias("unclosed"), F.min_by("separator", "place").alias("separator")
+        (F.sum("quotes") % 2 == 1).alias("unclosed"), F.min_by("separator", "place").alias("separator"),
+        # Where each line closes its quotes, none breaks inside a field.
+        F.bool_or((F.col("quotes") % 2 == 1) | F.col("returns")).alias("broken"),
     ).collect()
     if unclosed := [r.file for r in files if r.unclosed]:
         raise ValueError(f"unclosed quote in {min(unclosed)}")
-    return {unquote(r.file): r.separator for r in files}
+    return {unquote(r.file): (r.separator, r.broken) for r in files}
 
 
 def _strip_bom(df: DataFrame) -> DataFrame:
@@ -68,23 +71,23 @@ def read_raw_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFra
     With ``infer=False`` every column is text exactly as written after unquoting.
     With ``infer=True`` types are inferred; timestamps are read without a zone, so
     their wall-clock values do not depend on the session time zone.
-    A multi-line CSV is not splittable: each file is read by one task, so parallelism
-    comes from the number of files. Files may differ in their line ends. An unclosed quote
-    fails the read.
+    Many tasks share a large file, unless a quoted field in it has a line break: such a file
+    is read by one task, so parallelism comes from the number of files. Files may differ in
+    their line ends. An unclosed quote fails the read.
     """
-    by_separator: dict[str, list[str]] = {}
-    for file, separator in sorted(line_separators(spark, path).items()):
-        by_separator.setdefault(separator, []).append(file)
-    parts = [_read_alike(spark, files, sep, infer) for sep, files in by_separator.items()]
+    alike: dict[tuple[str, bool], list[str]] = {}
+    for file, layout in sorted(file_layouts(spark, path).items()):
+        alike.setdefault(layout, []).append(file)
+    parts = [_read_alike(spark, files, *layout, infer) for layout, files in alike.items()]
     return reduce(DataFrame.unionByName, parts) if parts else _reader(spark).csv(path)
 
 
-def _read_alike(spark: SparkSession, files: list[str], sep: str, infer: bool) -> DataFrame:
+def _read_alike(spark: SparkSession, files: list[str], sep: str, broken: bool, infer: bool) -> DataFrame:
     """Files with one record separator, as rows."""
-    reader = _reader(spark).option("lineSep", sep)
+    reader = _reader(spark).option("lineSep", sep).option("multiLine", broken)
     if infer:
         inferred = reader.option("inferSchema", True).csv(files).schema
-        reader = _reader(spark).option("lineSep", sep).schema(StructType([
+        reader = reader.schema(StructType([
             StructField(f.name, TimestampNTZType() if isinstance(f.dataType, TimestampType)
                         else f.dataType, True)
             for f in inferred

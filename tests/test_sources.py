@@ -196,3 +196,20 @@ def test_upsert_empties_the_partition_of_rows_without_one(spark):
         upsert_by_key(spark, spark.createDataFrame(rows, schema), "upserttest", "undated", "order_id", "month", ["seen"])
     got = sorted(tuple(r) for r in spark.table("upserttest.undated").select("order_id", "month").collect())
     assert got == [("a", "2024-02"), ("b", "2024-02")]
+
+
+def test_tasks_share_a_large_csv_file(spark, tmp_path):
+    rows = [(str(n), f'a "quoted", {n}') for n in range(5000)]
+    plain, broken = tmp_path / "plain.csv", tmp_path / "broken.csv"
+    body = "".join('{},"{}"\r\n'.format(k, v.replace('"', '""')) for k, v in rows)
+    plain.write_bytes(f"k,v\r\n{body}".encode())
+    broken.write_bytes(f'k,v\r\n{body}x,"two\r\nlines"\r\n'.encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        shared = read_raw_csv(spark, str(plain))
+        assert shared.rdd.getNumPartitions() > 1
+        assert sorted(map(tuple, shared.collect())) == sorted(rows)
+        assert sorted(map(tuple, read_raw_csv(spark, str(broken)).collect())) == sorted([*rows, ("x", "two\r\nlines")])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
