@@ -4,19 +4,22 @@ A word after a known one has its pair count, discounted as Good and Turing estim
 the discounts free goes to the words never seen there, in proportion to their own chance.
 Both parts of every distribution sum to one exactly.
 
-* Single words: the most frequent ones are a table of bounded size that every task holds.
-  All others, and words never seen, share what is left equally.
+* Single words: every word of the training texts has its own discounted count; words never
+  seen share what is left. The most frequent ones are a table of bounded size that every task
+  holds, and the counts of all others are joined to the shards that need them.
 * Pairs: tokens are sent to shards by their first word, several thousand packed in one row.
-  A shard counts its pairs, fits its discounts to them and scores its tokens, so the text's
-  pairs travel once. Shards hold about equally many tokens: a word with too many of them is
-  split by classes of the next word, and then the class is predicted first.
+  The shards first count their pairs, to which one set of discounts is fitted, and then score
+  their tokens. Shards hold about equally many tokens: the pairs of a word with too many of
+  them are dealt out by the next word, and what they add up to is put together in between.
+
+Scores don't depend on the size of the table or of the shards.
 
 A text starts after, and ends with, an end token.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 from ordermart.llm import text
 from ordermart.session import work_dir
 
-#: Words in the table at most, and pair tokens in a shard, about.
+#: Words in the table at most, and pair tokens in a shard, about. They bound a task's memory.
 TABLE_WORDS = 1_000_000
 SHARD_TOKENS = 1_000_000
 #: Counts above this are trusted as they are.
@@ -44,27 +47,49 @@ class Words(NamedTuple):
     hashes: np.ndarray  # sorted
     codes: np.ndarray  # place in the table of each hash
     counts: np.ndarray  # by place
-    chances: np.ndarray  # by place, and last that of any word outside the table
+    chances: np.ndarray  # by place, and last that of a word never seen
     tokens: int
     types: int
+    weights: np.ndarray = np.zeros(DISCOUNTED + 2)  # chance for each time a word occurs, by its count
+
+    def code(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's place in the table, or beyond it that in the second array returned, which
+        has the hashes of all other words."""
+        known = np.zeros(len(hashes), bool)
+        codes = np.empty(len(hashes), np.int64)
+        if len(self.hashes):
+            at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            known = self.hashes[at] == hashes
+            codes[known] = self.codes[at[known]]
+        others, place = np.unique(hashes[~known], return_inverse=True)
+        codes[~known] = len(self.hashes) + place
+        return codes, others
+
+    def chance(self, counts: np.ndarray) -> np.ndarray:
+        """The chance of single words from their counts."""
+        return np.where(counts > 0, discounted(counts, self.weights), self.chances[-1])
+
+
+class Pairs(NamedTuple):
+    """What the pairs of all shards add up to: the discounts, and for each word whose pairs are
+    dealt out over several shards its tokens, discounted tokens and next words' own chances."""
 
-    def code(self, hashes: np.ndarray) -> np.ndarray:
-        """A word's place in the table, or beyond it a number made of its hash."""
-        if not len(self.hashes):
-            return self._outside(hashes)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, self.codes[at], self._outside(hashes))
+    share: np.ndarray
+    first: np.ndarray
+    total: np.ndarray
+    kept: np.ndarray
+    seen: np.ndarray
 
-    def _outside(self, hashes: np.ndarray) -> np.ndarray:
-        size = len(self.hashes)
-        return (size + hashes % np.uint64(2**31 - 1 - size)).astype(np.int64)
 
+def frequencies(counts: np.ndarray, words: np.ndarray | None = None) -> np.ndarray:
+    """How often each count up to ``DISCOUNTED + 1`` occurs, and last all larger ones."""
+    return np.bincount(np.minimum(counts, DISCOUNTED + 2), words, DISCOUNTED + 3).astype(float)
 
-def discounts(counts: np.ndarray) -> np.ndarray:
+
+def discounts(of: np.ndarray) -> np.ndarray:
     """The share that stays of each count up to ``DISCOUNTED`` (and all of larger ones), by
-    Good and Turing's estimate as Katz scales it. Where too few counts make that fall
-    outside 0 to 1, half a count is taken off."""
-    of = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3).astype(float)
+    Good and Turing's estimate as Katz scales it, from the counts' frequencies. Where too few
+    counts make that fall outside 0 to 1, half a count is taken off."""
     r = np.arange(1, DISCOUNTED + 1)
     with np.errstate(all="ignore"):
         tail = (DISCOUNTED + 1) * of[DISCOUNTED + 1] / of[1]
@@ -111,60 +136,67 @@ def learn_words(training: DataFrame) -> tuple[Words, DataFrame]:
     order = np.lexsort((hashes, -n))
     hashes, n = hashes[order], n[order]
     by_hash = np.argsort(hashes)
-    share = discounts(np.repeat(*np.array([(min(c, DISCOUNTED + 2), w) for c, w in sizes], np.int64).reshape(-1, 2).T))
-    chances = discounted(n, share) / max(1, tokens)
+    each, of = np.array(sizes, np.int64).reshape(-1, 2).T
+    weights = discounts(frequencies(each, of)) / max(1, tokens)
     # The end of a text alone may be all there is; something is always left for other words.
-    chances *= min(1.0, (1 - 1 / (tokens + 1)) / max(chances.sum(), 1e-300))
-    rest = (1 - chances.sum()) / (types - len(n) + 1)
-    return Words(hashes[by_hash], by_hash, n, np.append(chances, rest), tokens, types), counts.where(F.col("n") < least)
+    weights *= min(1.0, (1 - 1 / (tokens + 1)) / max((discounted(each, weights) * of).sum(), 1e-300))
+    rest = 1 - (discounted(each, weights) * of).sum()
+    chances = np.append(discounted(n, weights), rest)
+    return Words(hashes[by_hash], by_hash, n, chances, tokens, types, weights), counts.where(F.col("n") < least)
 
 
-def classes(first: np.ndarray, second: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """How many classes of next words the first word has, and the class of the second."""
-    size = len(words.counts)
-    split = np.ones(len(first), np.int64)
-    known = first < size
-    split[known] = -(-words.counts[first[known]] // SHARD_TOKENS)
-    return split, np.where(second < size, second % split, 0)
+def split(first: np.ndarray, words: Words) -> np.ndarray:
+    """Over how many parts the pairs of each first word, given by its code, are dealt out."""
+    parts = np.ones(len(first), np.int64)
+    known = first < len(words.counts)
+    parts[known] = -(-words.counts[first[known]] // SHARD_TOKENS)
+    return parts
 
 
-def score_shard(first: np.ndarray, second: np.ndarray, learned: np.ndarray, words: Words) -> np.ndarray:
-    """The log10 chance of each second word after its first, from the pairs marked as
-    learned. All pairs of a first word and a class are in the same shard."""
-    size = len(words.counts)
-    split, group = classes(first, second, words)
-    context, pair = first * (int(split.max()) + 1) + group, first << 32 | second
-    types, example, n = np.unique(pair[learned], return_index=True, return_counts=True)
-    example = np.flatnonzero(learned)[example]
-    contexts, of = np.unique(context[example], return_inverse=True)
-    total = np.bincount(of, n, len(contexts))
-    chance = discounted(n, discounts(n)) / total[of]
+def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    at = np.minimum(np.searchsorted(keys, wanted), max(0, len(keys) - 1))
+    return at, (keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool))
+
+
+def count_pairs(pair: np.ndarray, alone: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The different pairs, their counts, and the second word's own chance in each."""
+    types, example, n = np.unique(pair, return_index=True, return_counts=True)
+    return types, n, alone[example]
+
+
+def score_shard(
+    first: np.ndarray, second: np.ndarray, learned: np.ndarray, words: Words,
+    alone: np.ndarray | None = None, pairs: Pairs | None = None,
+) -> np.ndarray:
+    """The log10 chance of each second word after its first, from the pairs marked as learned.
+
+    ``alone`` has the second words' own chances, by default those of the table. All pairs of a
+    first word are in the same shard, but for those that ``pairs`` has the sums of; without it,
+    this is the only shard.
+    """
+    if alone is None:
+        alone = words.chances[np.minimum(second, len(words.counts))]
+    pair = first << 32 | second
+    types, n, chance = count_pairs(pair[learned], alone[learned])
+    if pairs is None:
+        pairs = Pairs(discounts(frequencies(n)), *4 * [np.zeros(0, np.int64)])
+    kept = discounted(n, pairs.share)
+    contexts, of = np.unique(types >> 32, return_inverse=True)
+    own = ~np.isin(contexts, pairs.first)
+    contexts, total, mass, seen = (
+        np.append(here[own], everywhere) for here, everywhere in zip(
+            (contexts, *(np.bincount(of, x, len(contexts)) for x in (n, kept, chance))), pairs[1:]
+        )
+    )
+    order = np.argsort(contexts)
+    contexts, total, mass, seen = contexts[order], total[order], mass[order], seen[order]
     # A context whose counts are all trusted still leaves one part for new words.
-    chance *= np.minimum(1, total / (total + 1) / np.bincount(of, chance, len(contexts)))[of]
-    alone = words.chances[np.minimum(second, size)]
-    mass = np.ones(len(first))
-    for parts in np.unique(split[split > 1]).tolist():
-        by_class = np.bincount(np.arange(size) % parts, words.chances[:size], parts)
-        by_class[0] += 1 - words.chances[:size].sum()
-        mass[split == parts] = by_class[group[split == parts]]
-    freed = 1 - np.bincount(of, chance, len(contexts))
-    left = np.zeros(len(contexts))
-    left[of] = mass[example]
-    left -= np.bincount(of, alone[example], len(contexts))
-
-    def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(keys, wanted), max(0, len(keys) - 1))
-        return at, (keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool))
-
-    at, known = look_up(contexts, context)
-    out = alone / mass
-    out[known] = (alone[known] * freed[at[known]]) / left[at[known]]
-    seen_in = np.zeros(len(first))
-    seen_in[known] = total[at[known]]
-    at, known = look_up(types, pair)
-    out[known] = chance[at[known]]
-    parts = np.flatnonzero(split > 1)
-    out[parts] *= (seen_in[parts] + 1) / (words.counts[first[parts]] + split[parts])
+    unit = np.minimum(1 / total, 1 / (total + 1) * total / mass)
+    out = alone.copy()
+    at, known = look_up(contexts, first)
+    out[known] *= ((1 - unit * mass) / (1 - seen))[at[known]]
+    place, known = look_up(types, pair)
+    out[known] = kept[place[known]] * unit[at[known]]
     return np.log10(out)
 
 
@@ -188,49 +220,136 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     shards = words.tokens // SHARD_TOKENS + 1
     floor = words.tokens + 0.5 * (words.types + 1)
 
+    size = len(words.counts)
+
     def pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        """Tokens and the ones before them, each text's row and length, and their shards."""
+        """Codes of tokens and of the ones before them, their shards, each text's row and
+        length, and the words outside the table."""
         table = shared.value
-        end = table.code(np.array([END]))[0]
         hashes, starts = doc_tokens(batch)
-        second = table.code(hashes)
-        first = np.append(end, second[:-1])
-        first[starts[:-1]] = end
-        _, group = classes(first, second, table)
-        shard = text.mix((first << 20 ^ group).astype(np.uint64)) % np.uint64(shards)
+        second, rare = table.code(hashes)
+
+        def before(values: np.ndarray) -> np.ndarray:
+            out = np.roll(values, 1)
+            out[starts[:-1]] = values[-1]  # an end token, as at the end of every text
+            return out
+
+        first = before(second)
+        shard = text.mix(before(hashes) ^ hashes % split(first, table).astype(np.uint64)) % np.uint64(shards)
         keys, held = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("row", "held_out"))
-        return *(x.astype(np.int32) for x in (first, second, shard)), keys, held, np.diff(starts)
+        return *(x.astype(np.int32) for x in (first, second, shard)), keys, held, np.diff(starts), rare
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in text.packs(batches, pairs):
-            first, second, shard, keys, held, sizes = map(np.concatenate, zip(*found))
+            before = 0
+            for first, second, *_, rare in found:
+                for codes in (first, second):
+                    codes[codes >= size] += before
+                before += len(rare)
+            first, second, shard, keys, held, sizes, rare = map(np.concatenate, zip(*found))
             order = np.argsort(shard, kind="stable")
             first, second, row = first[order], second[order], np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order]
             bounds = np.searchsorted(shard[order], np.arange(shards + 1))
             # The rows' keys travel once, and come back with the scores of all shards.
             number = int((keys.view(np.uint64) * text.powers(len(keys))).sum() >> np.uint64(1))
-            packed = [(number % shards, number, None, None, keys.tobytes(), None)]
+            packed = [(number % shards, number, None, None, None, keys.tobytes(), None)]
             for at in np.flatnonzero(np.diff(bounds)).tolist():
                 own = slice(bounds[at], bounds[at + 1])
+                both = np.concatenate([first[own], second[own]])
+                outside = both >= size
+                used, place = np.unique(both[outside], return_inverse=True)
+                both[outside] = size + place
                 here, n = np.unique(row[own], return_counts=True)
                 n = np.where(held[here], -n, n)  # below zero for texts that are held out
-                packed.append((at, number, text.pack(first[own]), text.pack(second[own]), text.pack(here), text.pack(n)))
+                packed.append((at, number, *map(text.pack, np.split(both, 2)), rare[used - size].tobytes(), text.pack(here), text.pack(n)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*packed), 2 * [pa.int64()] + 4 * [pa.binary()])],
-                ["shard", "pack", "first", "second", "rows", "n"],
+                [pa.array(c, t) for c, t in zip(zip(*packed), 2 * [pa.int64()] + 5 * [pa.binary()])],
+                ["shard", "pack", "first", "second", "words", "rows", "n"],
             )
 
-    def score(shard: pa.Table) -> pa.Table:
+    def wanted(all_pairs: bool) -> Callable:
+        """Finds the words outside the table that come second in each shard, or only those after
+        first words whose pairs are dealt out."""
+
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in text.slices(batches):
+                first, second, shard, *_, rare = pairs(batch)
+                use = second >= size
+                if not all_pairs:
+                    use &= split(first, shared.value) > 1
+                found = np.unique(shard[use].astype(np.int64) << 32 | second[use] - size)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found >> 32), pa.array(rare[found & 0xFFFFFFFF].view(np.int64))], ["shard", "word"]
+                )
+
+        return find
+
+    def by_shard(texts: DataFrame, all_pairs: bool, work: Callable, schema: str) -> DataFrame:
+        """Calls ``work`` with the tokens of each shard and its words outside the table."""
+        texts = texts.select("row", "text", "held_out")
+        tokens = texts.mapInArrow(
+            spread, "shard long, pack long, first binary, second binary, words binary, rows binary, n binary"
+        )
+        counts = texts.mapInArrow(wanted(all_pairs), "shard long, word long").join(others, "word")
+        return tokens.groupBy("shard").cogroup(counts.groupBy("shard")).applyInArrow(work, schema)
+
+    def unpacked(shard: pa.Table, counts: pa.Table) -> tuple[np.ndarray, ...]:
+        """First and second words of a shard, and the second ones' own chances."""
+        own = [np.frombuffer(v, np.uint64) for v in shard.column("words").to_pylist()]
+        rare, place = np.unique(np.concatenate([np.zeros(0, np.uint64), *own]), return_inverse=True)
+        codes = []
+        for column in ("first", "second"):
+            before, parts = 0, []
+            for value, known in zip(shard.column(column).to_pylist(), own):
+                part = text.unpack(value)
+                outside = part >= size
+                part[outside] = size + place[part[outside] - size + before]
+                before += len(known)
+                parts.append(part)
+            codes.append(np.concatenate([np.zeros(0, np.int64), *parts]))
+        word, example = np.unique(counts.column("word").to_numpy().view(np.uint64), return_index=True)
+        at, known = look_up(word, rare)
+        n = np.zeros(len(rare), np.int64)
+        n[known] = counts.column("n").to_numpy()[example][at[known]]
+        table = shared.value
+        return *codes, np.append(table.chances[:size], table.chance(n))[codes[1]]
+
+    def learn(shard: pa.Table, counts: pa.Table) -> pa.Table:
+        """How often each count of a pair occurs in the shard, and then the same, and the next
+        words' own chances, for each first word whose pairs are dealt out."""
+        first, second, alone = unpacked(shard.filter(shard.column("n").is_valid()), counts)
+        types, n, chance = count_pairs(first << 32 | second, alone)
+        context = types >> 32
+        out = [(-1, int(n.sum()), frequencies(n).tolist(), 0.0)]
+        for word in np.unique(context[split(context, shared.value) > 1]).tolist():
+            own = context == word
+            out.append((word, int(n[own].sum()), frequencies(n[own]).tolist(), float(chance[own].sum())))
+        return pa.table(dict(zip(("first", "total", "times", "seen"), map(pa.array, zip(*out)))))
+
+    found = by_shard(
+        rows.where(~F.col("held_out")), False, learn, "first long, total long, times array<double>, seen double"
+    ).collect()  # a row for each shard, and for each part of a word that is dealt out
+    times = np.array([r.times for r in found if r.first < 0]).reshape(-1, DISCOUNTED + 3).sum(axis=0)
+    share = discounts(times)
+    dealt = [r for r in found if r.first >= 0]
+    firsts, of = np.unique(np.array([r.first for r in dealt], np.int64), return_inverse=True)
+    off = np.append(np.arange(DISCOUNTED + 1) * (1 - share[:-1]), [0, 0])  # what is taken off each count
+    total, kept, seen = (np.bincount(of, np.array(x, float), len(firsts)) for x in (
+        [r.total for r in dealt], [r.total - off @ r.times for r in dealt], [r.seen for r in dealt]
+    ))
+    learned = spark.sparkContext.broadcast(Pairs(share, firsts, total, kept, seen))
+
+    def score(shard: pa.Table, counts: pa.Table) -> pa.Table:
         keys = shard.filter(shard.column("n").is_null()).select(["pack", "rows"])
         shard = shard.filter(shard.column("n").is_valid())
         out = [(p, r, None) for p, r in zip(*(keys.column(c).to_pylist() for c in ("pack", "rows")))]
         if len(shard):
-            first, second = (np.concatenate([text.unpack(v) for v in shard.column(c).to_pylist()]) for c in ("first", "second"))
-            counts = [text.unpack(v) for v in shard.column("n").to_pylist()]
-            n = np.concatenate(counts)
-            logs = score_shard(first, second, np.repeat(n > 0, np.abs(n)), shared.value)
+            first, second, alone = unpacked(shard, counts)
+            sizes = [text.unpack(v) for v in shard.column("n").to_pylist()]
+            n = np.concatenate(sizes)
+            logs = score_shard(first, second, np.repeat(n > 0, np.abs(n)), shared.value, alone, learned.value)
             sums = np.add.reduceat(logs, np.cumsum(np.abs(n)) - np.abs(n)).astype(np.float32)
-            parts = np.split(sums, np.cumsum([len(c) for c in counts])[:-1])
+            parts = np.split(sums, np.cumsum([len(c) for c in sizes])[:-1])
             out += zip(shard.column("pack").to_pylist(), shard.column("rows").to_pylist(), (p.tobytes() for p in parts))
         return pa.table({c: pa.array(v, t) for c, v, t in zip(("pack", "rows", "sums"), zip(*out), (pa.int64(), pa.binary(), pa.binary()))})
 
@@ -246,9 +365,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         total = np.bincount(np.concatenate(rows), np.concatenate(sums), len(keys))
         return pa.table({"row": keys, "score": total})
 
-    scores = rows.select("row", "text", "held_out").mapInArrow(
-        spread, "shard long, pack long, first binary, second binary, rows binary, n binary"
-    ).groupBy("shard").applyInArrow(score, "pack long, rows binary, sums binary").groupBy("pack").applyInArrow(
+    scores = by_shard(rows, True, score, "pack long, rows binary, sums binary").groupBy("pack").applyInArrow(
         add, "row long, score double"
     )
 
@@ -258,7 +375,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         logs = np.append(np.log10((table.counts + 0.5) / floor), 0)
         for batch in text.slices(batches):
             hashes, starts = doc_tokens(batch)
-            code = np.minimum(table.code(hashes), len(table.counts))
+            code = np.minimum(table.code(hashes)[0], len(table.counts))
             known = code < len(table.counts)
             row = np.repeat(np.arange(batch.num_rows), np.diff(starts))
             keys = batch.column("row").to_numpy()

@@ -61,6 +61,53 @@ def test_distributions_sum_to_one(monkeypatch, shard):
     assert np.allclose((10**scores).reshape(size, -1).sum(axis=1), 1)
 
 
+def _plain_scores(texts, held):
+    """A Katz model of word pairs over all texts at once, with plain dictionaries."""
+
+    def kept(counts):
+        of, top = Counter(counts), language_model.DISCOUNTED + 1
+        tail = top * of[top] / of[1]
+        share = {r: ((r + 1) * of[r + 1] / (r * of[r]) - tail) / (1 - tail) for r in range(1, top)}
+        return lambda n: n * (share[n] if 0 < share[n] < 1 else 1 - 0.5 / n) if n < top else n
+
+    learned = [own for i, own in texts if not held[i]]
+    single = Counter(t for own in learned for t in own)
+    pairs = Counter(p for own in learned for p in zip([None, *own], own))
+    of_one, of_two, tokens = kept(single.values()), kept(pairs.values()), sum(single.values())
+    rest = 1 - sum(map(of_one, single.values())) / tokens
+    after = {}
+    for (first, second), n in pairs.items():
+        after.setdefault(first, {})[second] = n
+
+    def alone(word):
+        return of_one(single[word]) / tokens if word in single else rest
+
+    back = {}
+    for first, seen in after.items():
+        total, mass = sum(seen.values()), sum(map(of_two, seen.values()))
+        unit = min(1 / total, total / (total + 1) / mass)
+        back[first] = unit, (1 - unit * mass) / (1 - sum(map(alone, seen)))
+
+    def chance(first, second):
+        if first not in after:
+            return alone(second)
+        unit, left = back[first]
+        return of_two(after[first][second]) * unit if second in after[first] else alone(second) * left
+
+    return {i: sum(math.log10(chance(*p)) for p in zip([None, *own], own)) for i, own in texts}
+
+
+@pytest.mark.parametrize("table,shard", [(1_000_000, 2_000_000), (500, 3000)])
+def test_scores_are_those_of_one_model_at_any_size(spark, data_root, monkeypatch, table, shard):
+    monkeypatch.setattr(language_model, "TABLE_WORDS", table)
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", shard)
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet")).select("doc_id", "text")
+    texts = [(r.doc_id, _tokens(r.text)) for r in docs.collect()]
+    expected = _plain_scores(texts, {i: zlib.crc32(str(i).encode()) % 5 == 1 for i, _ in texts})
+    got = {r.doc_id: r.score for r in language_model.score_texts(docs, _held_out()).collect()}
+    assert got == pytest.approx(expected, rel=1e-6)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert language_model.score_texts(docs, _held_out()).collect() == []
