@@ -25,8 +25,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ordermart.functions import exact_sum, mean_of, month_start, ratio_pct, round_half_up
 from ordermart.operators import marts
 from ordermart.operators.enrich import SELLER_KEYS
+from ordermart.plans.refresh import store_intermediate
 from ordermart.plans.warehouse import Warehouse
-from ordermart.sources.catalog import publish_query, write_tables
+from ordermart.sources.catalog import publish_query, store_table, write_tables
 from ordermart.sources.raw import RAW_TABLES
 
 #: Tables whose rows belong to an order, and short lists that any order may refer to.
@@ -56,7 +57,7 @@ class MartState:
     def __init__(self, spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]):
         self.spark, self.folder = spark, folder.rstrip("/")
         # A part without rows has no file to take its columns from.
-        parts = derived_parts(tables, first_months(with_month(tables["raw_orders"])))
+        parts = derived_parts(Warehouse(dict(tables)), first_months(with_month(tables["raw_orders"])))
         self.schemas = {name: df.drop("month").schema for name, df in {**tables, **parts}.items()}
 
     def ledger(self) -> list:
@@ -68,8 +69,9 @@ class MartState:
         return rows.orderBy("number").collect()
 
     def write(self, part: str, attempt: str, rows: DataFrame) -> None:
-        """Stores rows by their column ``month``."""
-        rows.repartition("month").write.partitionBy("month").parquet(f"{self.folder}/{part}/attempt={attempt}")
+        """Stores rows by their column ``month``. Each task writes its own files for the months
+        that it has, so the rows aren't moved once more."""
+        rows.write.partitionBy("month").parquet(f"{self.folder}/{part}/attempt={attempt}")
 
     def _read(self, part: str, attempts: list[str]) -> DataFrame:
         paths = [f"{self.folder}/{part}/attempt={a}" for a in attempts]
@@ -146,13 +148,16 @@ def payment_analysis(monthly: DataFrame) -> DataFrame:
     ).orderBy(*map(F.asc_nulls_last, keys))
 
 
-def _receive(state: MartState, attempt: str, earlier: list[str], tables: Mapping[str, DataFrame]) -> tuple[DataFrame, set[str]]:
+def _receive(
+    state: MartState, attempt: str, earlier: list[str], tables: Mapping[str, DataFrame], schema: str
+) -> tuple[DataFrame, set[str]]:
     """Stores a drop's rows by month. Returns the first month of each order id received so
-    far, and the months that the drop affects."""
+    far, stored in ``schema`` in buckets by order id, and the months that the drop affects."""
     state.write("raw_orders", attempt, with_month(tables["raw_orders"]))
     known = state.received("raw_orders", [*earlier, attempt]).where("order_id IS NOT NULL")
-    first_months(known).write.parquet(f"{state.folder}/order_months/{attempt}")
-    homes = state.spark.read.schema("order_id string, month string").parquet(f"{state.folder}/order_months/{attempt}")
+    buckets = int(state.spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = first_months(known).write.bucketBy(buckets, "order_id").sortBy("order_id")
+    homes = store_table(state.spark, writer, schema, "order_months")
 
     def store(table: str) -> None:
         rows = tables[table]
@@ -178,7 +183,7 @@ def _receive(state: MartState, attempt: str, earlier: list[str], tables: Mapping
     return homes, joined_months(affected, [tuple(r) for r in pairs.distinct().collect()])
 
 
-def derived_parts(raw: Mapping[str, DataFrame], homes: DataFrame) -> dict[str, DataFrame]:
+def derived_parts(wh: Warehouse, homes: DataFrame) -> dict[str, DataFrame]:
     """What is kept for each month: its rows of the monthly and the order mart, and the sums
     that the other marts are put together from."""
 
@@ -188,7 +193,6 @@ def derived_parts(raw: Mapping[str, DataFrame], homes: DataFrame) -> dict[str, D
     def own_month(rows: DataFrame) -> DataFrame:
         return rows.withColumn("month", month_key(F.col("order_month")))
 
-    wh = Warehouse(dict(raw))
     items = by_month(wh.financials).withColumnRenamed("product_category_english", "category").where("category IS NOT NULL")
     return {
         "monthly_revenue": own_month(wh.monthly_revenue),
@@ -204,18 +208,23 @@ def derived_parts(raw: Mapping[str, DataFrame], homes: DataFrame) -> dict[str, D
     }
 
 
-def _derive(state: MartState, attempt: str, attempts: list[str], homes: DataFrame, months: set[str]) -> None:
-    """Derives everything for the affected months from the rows received for them."""
+def _derive(
+    state: MartState, attempt: str, attempts: list[str], homes: DataFrame, months: set[str], schema: str
+) -> None:
+    """Derives everything for the affected months from the rows received for them. Their
+    enriched orders and item financials are stored once, in ``schema``, for all parts."""
     raw = {}
     for table in RAW_TABLES:
         rows = state.received(table, attempts)
         if table == "raw_orders":
             rows = rows.where(F.col("month").isin(*months))
-        elif table in ORDER_FACTS:  # some were stored before their order arrived
-            rows = rows.where(F.col("month").isin(*months)).drop("month").join(homes, "order_id", "left")
-            rows = rows.where(F.coalesce("month", F.lit(NO_MONTH)).isin(*months))
+        elif table in ORDER_FACTS:
+            # Some were stored before their order arrived, which may be in a month that isn't affected.
+            early = rows.where(F.col("month") == NO_MONTH)
+            elsewhere = homes.where(~F.col("month").isin(*months)).join(early, "order_id", "left_semi").select("order_id")
+            rows = rows.where(F.col("month").isin(*months - {NO_MONTH})).unionByName(early.join(elsewhere, "order_id", "left_anti"))
         raw[table] = rows.drop("month")
-    parts = derived_parts(raw, homes)
+    parts = derived_parts(store_intermediate(state.spark, Warehouse(raw), schema), homes)
     with ThreadPoolExecutor(max_workers=len(parts)) as pool:
         list(pool.map(lambda part: state.write(part[0], attempt, part[1]), parts.items()))
 
@@ -249,15 +258,17 @@ def apply_drop(spark: SparkSession, folder: str, drop: str, tables: Mapping[str,
     ``folder`` keeps received rows, derived rows and the ledger between applications; ``drop``
     names the drop, and ``tables`` has all eight raw tables, some of which may be empty. A drop
     that was applied before changes nothing and returns the monthly mart as it was after it.
-    New sellers, products or categories affect all months.
+    New sellers, products or categories affect all months. What a drop needs only while it is
+    applied is stored in the schema ``<schema>_update``, and replaced by the next drop.
     """
     state = MartState(spark, folder, tables)
     ledger = state.ledger()
     if drop not in {r.drop for r in ledger}:
         attempt = f"a{uuid4().hex}"
         earlier = list(dict.fromkeys(r.attempt for r in ledger))
-        homes, months = _receive(state, attempt, earlier, tables)
-        _derive(state, attempt, [*earlier, attempt], homes, months)
+        working = f"{schema}_update"
+        homes, months = _receive(state, attempt, earlier, tables, working)
+        _derive(state, attempt, [*earlier, attempt], homes, months, working)
         number = max((r.number for r in ledger), default=0) + 1
         entry = spark.createDataFrame([(number, drop, attempt, m) for m in sorted(months)], LEDGER)
         entry.coalesce(1).write.mode("append").parquet(f"{state.folder}/ledger")

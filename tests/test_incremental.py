@@ -59,3 +59,32 @@ def test_marts_follow_drops_through_a_stop_and_a_repeat(spark, drops, tmp_path,
 
     assert rows_of(apply_drop(spark, folder, "one", first, "updated")) == before
     assert agrees(raw)
+
+
+def test_order_mart_is_written_without_moving_rows_again(spark, drops, tmp_path, monkeypatch, capsys):
+    write, plans = DataFrameWriter.parquet, {}
+
+    def explain(self, path, *args, **kwargs):
+        capsys.readouterr()
+        self._df.explain()
+        plans[path.split("/")[-2]] = capsys.readouterr().out
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain)
+    monkeypatch.setattr("ordermart.plans.incremental.ThreadPoolExecutor", OneByOne)
+    apply_drop(spark, str(tmp_path / "state"), "one", drops[0], "updated")
+    assert "Scan" in plans["order_performance"] and "Exchange" not in plans["order_performance"]
+    assert "Exchange" not in plans["raw_customers"]
+
+
+class OneByOne:
+    """Does the work of a thread pool in the calling thread, so that its output can be told apart."""
+
+    def __init__(self, max_workers):
+        self.map = map
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *_):
+        return None
