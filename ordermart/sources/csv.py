@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
+from itertools import groupby
+from operator import add, itemgetter
 from urllib.parse import unquote
 
+from pyspark import RDD
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from ordermart.sources.catalog import write_tables
 
@@ -71,9 +74,9 @@ def read_raw_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFra
     With ``infer=False`` every column is text exactly as written after unquoting.
     With ``infer=True`` types are inferred; timestamps are read without a zone, so
     their wall-clock values do not depend on the session time zone.
-    Many tasks share a large file, unless a quoted field in it has a line break: such a file
-    is read by one task, so parallelism comes from the number of files. Files may differ in
-    their line ends. An unclosed quote fails the read.
+    Many tasks share a large file, also when quoted fields in it have line breaks; only a file
+    whose lines end in a lone CR is read by one task. Files may differ in their line ends. An
+    unclosed quote fails the read.
     """
     alike: dict[tuple[str, bool], list[str]] = {}
     for file, layout in sorted(file_layouts(spark, path).items()):
@@ -85,14 +88,78 @@ def read_raw_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFra
 def _read_alike(spark: SparkSession, files: list[str], sep: str, broken: bool, infer: bool) -> DataFrame:
     """Files with one record separator, as rows."""
     reader = _reader(spark).option("lineSep", sep).option("multiLine", broken)
+    source: list[str] | RDD[str] = files
+    names = None
+    if broken and sep != "\r":
+        names = reader.csv(files).columns
+        source = _records(spark, files, sep)
+        reader = reader.option("header", False).schema(StructType([StructField(n, StringType()) for n in names]))
     if infer:
-        inferred = reader.option("inferSchema", True).csv(files).schema
+        typed = _reader(spark).option("lineSep", sep).option("multiLine", broken).option("inferSchema", True)
+        inferred = typed.option("header", names is None).csv(source).schema
         reader = reader.schema(StructType([
-            StructField(f.name, TimestampNTZType() if isinstance(f.dataType, TimestampType)
+            StructField(name, TimestampNTZType() if isinstance(f.dataType, TimestampType)
                         else f.dataType, True)
-            for f in inferred
+            for name, f in zip(names or inferred.names, inferred)
         ]))
-    return _strip_bom(reader.csv(files))
+    return _strip_bom(reader.csv(source))
+
+
+def _records(spark: SparkSession, files: list[str], sep: str) -> RDD[str]:
+    """The text of each record below the header, for files whose quoted fields may hold line breaks.
+
+    Tasks share a large file. Whether a part of it begins inside a quoted field follows from the
+    quotes before it, which are counted first; the task that has a record's first line also gets
+    the lines that the next parts hold of it.
+    """
+    # Both passes must see the same parts, so they share one RDD.
+    lines = spark.read.option("lineSep", "\n").text(files).select(
+        "_metadata.file_path", "_metadata.file_block_start", "value"
+    ).rdd
+    part = itemgetter(0, 1)
+    quotes = lines.map(lambda line: (part(line), line[2].count('"'))).reduceByKey(add).collect()
+    begun, inside = set(), False  # the parts that begin inside a quoted field
+    for key, count in sorted(quotes):
+        if inside:
+            begun.add(key)
+        inside ^= count % 2 == 1
+
+    def heads(rows):
+        """Of each part begun inside a field: the lines up to the one that closes it, if any does."""
+        for key, block in groupby(rows, part):
+            if key in begun:
+                text, closed = [], False
+                while not closed and (line := next(block, None)):
+                    text.append(line[2])
+                    closed = line[2].count('"') % 2 == 1
+                yield key, (text, closed)
+
+    found = dict(lines.mapPartitions(heads).collect()) if begun else {}
+    rest, following = {}, []  # the lines that later parts hold of the last record of each part
+    for key, _ in sorted(quotes, reverse=True):
+        rest[key] = following
+        text, closed = found.get(key, ([], True))
+        following = text if closed else text + following
+
+    def records(rows):
+        for key, block in groupby(rows, part):
+            skipped, below, opened, text = key not in begun, key[1] > 0, False, []
+            for line in block:
+                odd = line[2].count('"') % 2 == 1
+                if not skipped:
+                    skipped = odd
+                    continue
+                text.append(line[2])
+                opened ^= odd
+                if not opened:
+                    record, text = "\n".join(text), []
+                    if below:
+                        yield record.removesuffix(sep[:-1])
+                    below = below or bool(record.strip())
+            if text:
+                yield "\n".join(text + rest[key]).removesuffix(sep[:-1])
+
+    return lines.mapPartitions(records)
 
 
 def load_raw(

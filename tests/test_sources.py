@@ -213,3 +213,23 @@ def test_tasks_share_a_large_csv_file(spark, tmp_path):
         assert sorted(map(tuple, read_raw_csv(spark, str(broken)).collect())) == sorted([*rows, ("x", "two\r\nlines")])
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_tasks_share_a_csv_file_with_line_breaks_in_fields(spark, tmp_path):
+    # Made up for the test: fields of one to many lines, some longer than the part of a task.
+    rows = [(str(n), "\r\n".join(f'line {i}, "{n}"' for i in range(n % 7 + 1))) for n in range(3000)]
+    rows[1500] = ("1500", "a\r\n" * 12000 + "z")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        for end in ("\n", "\r\n"):
+            path = tmp_path / f"lines{len(end)}.csv"
+            body = "".join('{},"{}"{}'.format(k, v.replace('"', '""'), end) for k, v in rows)
+            path.write_bytes(f"k,v{end}{body}".encode())
+            shared = read_raw_csv(spark, str(path))
+            assert shared.rdd.getNumPartitions() > 10
+            assert sorted(map(tuple, shared.collect())) == sorted(rows)
+            typed = read_raw_csv(spark, str(path), infer=True)
+            assert typed.dtypes == [("k", "int"), ("v", "string")] and typed.count() == len(rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
