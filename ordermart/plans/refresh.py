@@ -114,15 +114,19 @@ def full_refresh(
         load_raw(spark, raw_dir, manifest, raw_schema)
         wh = Warehouse({n: spark.table(f"{raw_schema}.{n}") for n in RAW_TABLES})
     wh = store_intermediate(spark, wh)
-    write_tables(spark, wh.marts(), marts_schema)
-    stored = {
-        result: spark.table(f"{marts_schema}.{table}")
-        for result, table in STORED_MARTS.items()
-    }
-    # Order is a property of the delivered result, not of a stored table.
-    checked = {**stored, "monthly_revenue": wh.monthly_revenue}
-    verdicts = run_suite(spark, wh, checked, raw_schema, **floors)
-    failed = [r.asDict() for r in verdicts.where(~F.col("passed")).collect()]
+    # Order is a property of the delivered result, not of a stored table, so the months are
+    # kept as delivered until they are checked.
+    monthly = wh.monthly_revenue.persist()
+    try:
+        write_tables(spark, wh.marts(), marts_schema)
+        stored = {
+            result: spark.table(f"{marts_schema}.{table}")
+            for result, table in STORED_MARTS.items()
+        }
+        verdicts = run_suite(spark, wh, {**stored, "monthly_revenue": monthly}, raw_schema, **floors)
+        failed = [r.asDict() for r in verdicts.where(~F.col("passed")).collect()]
+    finally:
+        monthly.unpersist()
     if failed:
         raise ChecksFailed(failed)
     return reports.run_summary(

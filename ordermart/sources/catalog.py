@@ -28,10 +28,11 @@ def ensure_schema(spark: SparkSession, schema: str) -> str:
 
 def store_table(spark: SparkSession, writer: DataFrameWriter, schema: str, table: str) -> DataFrame:
     """Writes a whole table to a new folder and then gives it its name, in place of any
-    earlier table of that name."""
+    earlier table of that name. Zstandard halves the many ids, which Snappy leaves as they are."""
     new = f"{table}_{uuid.uuid4().hex}"
     folder = spark.catalog.getDatabase(ensure_schema(spark, schema)).locationUri
-    writer.format("parquet").option("path", f"{folder}/{new}").saveAsTable(f"`{schema}`.`{new}`")
+    writer = writer.format("parquet").option("compression", "zstd")
+    writer.option("path", f"{folder}/{new}").saveAsTable(f"`{schema}`.`{new}`")
     _free_name(spark, schema, table)
     spark.sql(f"ALTER TABLE `{schema}`.`{new}` RENAME TO `{schema}`.`{table}`")
     return spark.table(f"`{schema}`.`{table}`")

@@ -126,3 +126,19 @@ def test_refresh_from_a_csv_drop(spark):
     summary = refresh.full_refresh(spark, drop, marts_schema="marts_csv", raw_schema="raw_csv",
                                    manifest=manifest, **LOW_FLOORS)
     assert [tuple(r) for r in summary.collect()] == [(3, 55.0, 2, 2)]
+
+
+def test_refresh_computes_the_months_once(spark, monkeypatch):
+    folder = _drop(spark, tempfile.mkdtemp(prefix="drop-"))
+    seen = []
+
+    def suite(spark, wh, marts, raw_schema, **floors):
+        seen.append(marts["monthly_revenue"]._jdf.queryExecution().executedPlan().toString())
+        return run_suite(spark, wh, marts, raw_schema, **floors)
+
+    run_suite = refresh.run_suite
+    monkeypatch.setattr(refresh, "run_suite", suite)
+    refresh.full_refresh(spark, folder, marts_schema="marts_once", raw_schema="raw_once", **LOW_FLOORS)
+    assert "InMemoryTableScan" in seen[0]
+    files = spark.table("marts_once.mart_order_performance").inputFiles()
+    assert files and all(".zstd." in f for f in files)
